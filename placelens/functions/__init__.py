@@ -5,20 +5,25 @@ from placelens.functions.places import is_city, place_key, region_code, state_co
 from placelens.functions.text import (
     ascii_lower,
     ascii_only,
-    grade_tenths,
+    grade_from_counts,
     has_non_ascii,
     hashtags,
     stop_word_pattern,
     term_chunks,
     run_lengths,
     run_starts,
+    sentence_count,
+    syllable_total,
     text_length,
     word_count,
+    word_total,
+    words_only,
 )
 
 __all__ = [
-    "ascii_lower", "ascii_only", "first_url", "grade_tenths",
+    "ascii_lower", "ascii_only", "first_url", "grade_from_counts",
     "has_non_ascii", "hashtags", "is_city", "is_whole_host", "place_key",
     "region_code", "state_code", "run_lengths", "run_starts", "stop_word_pattern", "term_chunks",
-    "text_length", "url_host", "word_count",
+    "sentence_count", "syllable_total", "text_length", "url_host", "word_count",
+    "word_total", "words_only",
 ]

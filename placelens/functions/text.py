@@ -52,7 +52,8 @@ def text_length(c: Column) -> Column:
     return F.length(ascii_only(c))
 
 
-def _words_only(lower_text: Column) -> Column:
+def words_only(lower_text: Column) -> Column:
+    """Lower-case ASCII text with everything but a-z, 0-9 and white space deleted."""
     return F.regexp_replace(lower_text, NOT_WORD_OR_SPACE, "")
 
 
@@ -62,23 +63,36 @@ def _count(c: Column, pattern: str) -> Column:
 
 def word_count(lower_text: Column) -> Column:
     """Number of a-z0-9 runs after every other non-space character is deleted."""
-    return _count(_words_only(lower_text), WORD).cast("int")
+    return _count(words_only(lower_text), WORD).cast("int")
 
 
-def grade_tenths(lower_text: Column) -> Column:
-    """Flesch-Kincaid grade in whole tenths, on long integers.
+def sentence_count(lower_text: Column) -> Column:
+    """Sentence ends in the text, at least 1."""
+    return F.greatest(_count(lower_text, SENTENCE_END), F.lit(1).cast("long"))
+
+
+def word_total(words: Column) -> Column:
+    """W: the number of words in a ``words_only`` string."""
+    return _count(words, WORD)
+
+
+def syllable_total(words: Column) -> Column:
+    """Y: syllables summed over the words of a ``words_only`` string.
 
-    W words, S sentences (at least 1) and Y syllables give
-    ``floor((39*W*W + 1180*Y*S - 1554*S*W) / (10*S*W))``; NULL when W = 0.
     A word's syllables are its vowel runs, minus one for a silent final 'e',
     and at least one, so Y is summed over the whole text with four counts
     instead of a per-word loop.
     """
-    words = _words_only(lower_text)
-    w = _count(words, WORD)
-    s = F.greatest(_count(lower_text, SENTENCE_END), F.lit(1).cast("long"))
-    y = (_count(words, VOWEL_RUN) - _count(words, SILENT_E)
-         + _count(words, NO_VOWEL_WORD) + _count(words, ONLY_SILENT_E_WORD))
+    return (_count(words, VOWEL_RUN) - _count(words, SILENT_E)
+            + _count(words, NO_VOWEL_WORD) + _count(words, ONLY_SILENT_E_WORD))
+
+
+def grade_from_counts(w: Column, s: Column, y: Column) -> Column:
+    """Flesch-Kincaid grade in whole tenths from W words, S sentences, Y syllables.
+
+    ``floor((39*W*W + 1180*Y*S - 1554*S*W) / (10*S*W))`` on long integers;
+    NULL when W = 0.
+    """
     num = F.lit(39) * w * w + F.lit(1180) * y * s - F.lit(1554) * s * w
     den = F.lit(10) * s * w
     return F.when(w > 0, F.floor(num / den).cast("long"))

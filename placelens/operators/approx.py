@@ -14,8 +14,9 @@ from placelens import functions as PF
 
 #: Relative standard deviation of the distinct-count sketch (1%).
 DISTINCT_RSD = 0.01
-#: Accuracy of the quantile sketch: rank error at most n / 10000.
-QUANTILE_ACCURACY = 10_000
+#: Accuracy of the quantile sketch: rank error at most n / 1000, ten times
+#: finer than a 1% rank allowance.
+QUANTILE_ACCURACY = 1_000
 
 
 def approx_distinct_authors_by_place(posts: DataFrame) -> DataFrame:
@@ -26,11 +27,16 @@ def approx_distinct_authors_by_place(posts: DataFrame) -> DataFrame:
 
 
 def approx_grade_quantiles_by_place(grades: DataFrame) -> DataFrame:
-    """Graded rows, approximate median and 90th percentile of grade per place."""
-    graded = grades.where(F.col("grade").isNotNull())
+    """Graded rows, approximate median and 90th percentile of grade per place.
+
+    The sketch and the count skip NULL grades themselves; filtering them out
+    first would make Spark push the grade expression into a filter and
+    compute it twice.
+    """
     q = F.percentile_approx("grade", [0.5, 0.9], QUANTILE_ACCURACY)
-    return (graded.groupBy("place")
-            .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+    return (grades.groupBy("place")
+            .agg(F.count("grade").alias("n"), q.alias("_q"))
+            .where(F.col("n") > 0)
             .select("place", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
 
 

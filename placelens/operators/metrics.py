@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placelens import functions as PF
+from placelens.operators.text import with_grade
 
 METRIC_COLUMNS = ["avg_grade", "avg_tweet_length", "avg_followers", "avg_statuses"]
 
@@ -23,9 +24,7 @@ PARTIAL_COLUMNS = ["grade_sum", "grade_n", "length_sum", "length_n",
 
 def with_post_measures(posts: DataFrame) -> DataFrame:
     """Add ``grade_tenths`` and ``text_length`` to US post rows."""
-    lower = PF.ascii_lower(F.col("text"))
-    return (posts.withColumn("grade_tenths", PF.grade_tenths(lower))
-            .withColumn("text_length", PF.text_length(F.col("text"))))
+    return with_grade(posts).withColumn("text_length", PF.text_length(F.col("text")))
 
 
 def partial_sums() -> list[Column]:

@@ -44,15 +44,18 @@ def income_from_post_metrics(compared: DataFrame) -> DataFrame:
         usable = usable.where(F.col(c).isNotNull())
     spark = compared.sparkSession
     schema = "term string, value double"
-    n = usable.count()
-    if n < MIN_MODEL_ROWS:
-        return spark.createDataFrame([], schema)
-    data = VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features").transform(
-        usable.select(*MODEL_FEATURES, F.col("income").cast("double").alias("income")))
-    model = LinearRegression(featuresCol="features", labelCol="income", solver="normal",
-                             regParam=0.0, elasticNetParam=0.0, standardization=False,
-                             fitIntercept=True).fit(data)
-    rows = [("intercept", float(model.intercept))]
-    rows += [(name, float(v)) for name, v in zip(MODEL_FEATURES, model.coefficients.toArray())]
-    rows.append(("r2", float(model.summary.r2)))
+    # One row per city: small, and read by the count, the fit and the summary.
+    usable = usable.select(*MODEL_FEATURES, F.col("income").cast("double").alias("income")).persist()
+    try:
+        if usable.count() < MIN_MODEL_ROWS:
+            return spark.createDataFrame([], schema)
+        data = VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features").transform(usable)
+        model = LinearRegression(featuresCol="features", labelCol="income", solver="normal",
+                                 regParam=0.0, elasticNetParam=0.0, standardization=False,
+                                 fitIntercept=True).fit(data)
+        rows = [("intercept", float(model.intercept))]
+        rows += [(name, float(v)) for name, v in zip(MODEL_FEATURES, model.coefficients.toArray())]
+        rows.append(("r2", float(model.summary.r2)))
+    finally:
+        usable.unpersist()
     return spark.createDataFrame(rows, schema)

@@ -58,11 +58,10 @@ def measured_posts(raw: DataFrame, stop_pattern: str | None,
     host = PF.url_host(PF.first_url(F.col("urls")))
     measured = posts.select(
         *(keep or []), "place", "followers_count", "statuses_count", "text",
-        PF.grade_tenths(lower).alias("grade_tenths"),
         PF.text_length(F.col("text")).alias("text_length"),
         PF.hashtags(lower).alias("tags"),
         F.when(F.size("urls") > 0, host).alias("host"))
-    return TX.with_terms(measured, stop_pattern).drop("text")
+    return TX.with_terms(TX.with_grade(measured), stop_pattern).drop("text")
 
 
 def place_tables(measured: DataFrame, stop_terms: DataFrame, rules: DataFrame,
