@@ -77,8 +77,14 @@ def _post_columns(doc: Column, is_post: Column) -> list[Column]:
         return F.try_variant_get(doc, path, type_name)
 
     def count(name: str) -> Column:
-        text = field(name)
-        return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
+        # An integer token, or a quoted string of decimal digits; 2.0, "1.5"
+        # and anything else give NULL.
+        path, _ = POST_FIELDS[name]
+        value = F.try_variant_get(doc, path, "variant")
+        kind = F.schema_of_variant(value)
+        text = F.try_variant_get(value, "$", "string")
+        return (F.when(kind == "BIGINT", F.try_variant_get(value, "$", "bigint"))
+                .when((kind == "STRING") & text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint")))
 
     created = field("created_at")
     created_at = F.try_to_timestamp(F.substring(created, 5, 1 << 20),
