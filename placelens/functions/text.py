@@ -7,6 +7,8 @@ where Spark supports it.  Every function takes and returns a ``Column``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -142,22 +144,50 @@ def term_chunks(lower_text: Column, stop_pattern: str | None) -> Column:
 
     Links, apostrophes, every run of characters other than a-z, 0-9 and space,
     and every whole stop word split the text; chunks are trimmed, inner spaces
-    collapsed and empty chunks dropped.
+    collapsed and empty chunks dropped.  The clean-up runs once over the whole
+    text rather than once per chunk.
     """
     t = F.regexp_replace(lower_text, LINK, CHUNK_MARK)
-    t = F.regexp_replace(t, "'", "")
+    t = F.translate(t, "'", "")
     t = F.regexp_replace(t, TERM_BREAK, CHUNK_MARK)
     if stop_pattern:
         t = F.regexp_replace(t, stop_pattern, CHUNK_MARK)
-    chunks = F.transform(F.split(t, r"\|"),
-                         lambda c: F.regexp_replace(F.trim(c), " +", " "))
-    return F.filter(chunks, lambda c: c != "")
+    t = F.regexp_replace(t, r"[ |]*\|[ |]*", CHUNK_MARK)
+    t = F.regexp_replace(t, " {2,}", " ")
+    t = F.btrim(t, F.lit(" |"))
+    return F.filter(F.split(t, r"\|"), lambda c: c != "")
+
+
+def _trie_pattern(words: list[str]) -> str:
+    """An alternation of ``words`` factored by common prefixes.
+
+    Java's regex engine tries alternatives one by one; factoring makes the
+    match at a word start proportional to the word's length instead of the
+    list's.
+    """
+    trie: dict = {}
+    for w in words:
+        node = trie
+        for ch in w:
+            node = node.setdefault(ch, {})
+        node[""] = {}
+
+    def emit(node: dict) -> str:
+        ends = "" in node
+        branches = [re.escape(ch) + emit(child) for ch, child in sorted(node.items()) if ch]
+        if not branches:
+            return ""
+        body = branches[0] if len(branches) == 1 else "(?:" + "|".join(branches) + ")"
+        if ends:
+            return "(?:" + body + ")?"
+        return body
+
+    return emit(trie)
 
 
 def stop_word_pattern(words: list[str]) -> str | None:
     """A regex that matches any of ``words`` as a whole a-z0-9 word."""
-    clean = sorted({w for w in words if w and w.isascii() and w.isalnum() and w == w.lower()},
-                   key=lambda w: (-len(w), w))
+    clean = sorted({w for w in words if w and w.isascii() and w.isalnum() and w == w.lower()})
     if not clean:
         return None
-    return r"(?<![a-z0-9])(?:" + "|".join(clean) + r")(?![a-z0-9])"
+    return r"(?<![a-z0-9])" + _trie_pattern(clean) + r"(?![a-z0-9])"

@@ -107,9 +107,12 @@ def wide_place_tables(tables: dict[str, DataFrame], keys: list[str] | None = Non
     ht = tables[HASHTAGS].select(*keys, "hashlist", F.col("freqlist").alias("hashtag_freqs"))
     dm = tables[DOMAINS].select(*keys, F.col("wordlist").alias("domainlist"),
                                 F.col("freqlist").alias("domain_freqs"))
-    wide = tables["avggradebycity"]
-    for name in ["avgtweetlengthbycity", "avgfollowersbycity", "avgstatusesbycity"]:
-        wide = wide.join(tables[name], keys, "full")
+    if PLACE_METRICS in tables:
+        wide = tables[PLACE_METRICS].select(*keys, *M.METRIC_COLUMNS)
+    else:
+        wide = tables["avggradebycity"]
+        for name in ["avgtweetlengthbycity", "avgfollowersbycity", "avgstatusesbycity"]:
+            wide = wide.join(tables[name], keys, "full")
     wide = wide.join(kw, keys, "left").join(ht, keys, "left").join(dm, keys, "left")
     return wide.select(*keys, *WIDE_COLUMNS[1:])
 

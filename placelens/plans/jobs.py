@@ -32,7 +32,7 @@ from placelens.sources.store import TableStore, read_latest_version as _read_lat
 # --- inputs ------------------------------------------------------------------
 
 def _raw(spark: SparkSession, d: str) -> DataFrame:
-    return T.read_table(spark, d, T.POSTS)
+    return T.read_posts_table(spark, d)
 
 
 def _us(spark: SparkSession, d: str, extra: list[str] | None = None) -> DataFrame:
@@ -52,7 +52,7 @@ def _tracts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, d: str) -> DataFrame:
-    return T.read_table(spark, d, T.POST_LINES)
+    return T.spread_small_scan(T.read_table(spark, d, T.POST_LINES))
 
 
 # --- scans and selections ------------------------------------------------------
