@@ -5,11 +5,12 @@ A link's domain is the label just left of its public suffix: for
 rule table (plain, wildcard and exception rules), by the longest matching
 ending in labels.
 
-The work is done once per distinct host, not per post: the hosts are made
-distinct (a partially aggregated shuffle), each host's endings are exploded
-and joined with the small rule table, and the best rule is picked per host.
-The rows stay partitioned by host between those steps, so the pick needs no
-extra shuffle.  Posts then join the (host, domain) map.
+The work is done on counts, not posts: linked posts are first counted per
+(place, host), partially aggregated before the shuffle; each count row's
+host endings are exploded and joined with the small rule table, and the
+best rule is picked per row.  The rows stay partitioned by (place, host)
+throughout, so the pick needs no extra shuffle.  Per-post output joins the
+posts with a (host, domain) map built the same way from distinct hosts.
 """
 
 from __future__ import annotations
@@ -40,42 +41,51 @@ def suffix_rules(raw_rules: DataFrame) -> DataFrame:
             .withColumn("labels", F.size(F.split("suffix", r"\.")).cast("int")))
 
 
-def host_domains(hosts: DataFrame, rules: DataFrame) -> DataFrame:
-    """Map each distinct host (column ``host``) to its domain label.
+def resolve_domains(df: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add ``domain`` to rows that carry a ``host``; rows without a domain drop.
 
     Per matching rule, an ending of k labels gives: plain, a suffix of k
     labels; wildcard, k + 1 labels when the host has more than k; exception,
     k - 1 labels and precedence over a wildcard of the same length.  Without a
     match the suffix is the last label.  IPv4 and one-label hosts are their
     own domain; a host that is all suffix has none.
+
+    The rows' endings are exploded, joined with the small rule table and
+    grouped back on all of the rows' columns.  When ``df`` is an aggregate
+    keyed by host (such as counts per place and host) it is already
+    partitioned that way, so the regrouping needs no shuffle.
     """
-    distinct = hosts.select("host").where(F.col("host") != "").distinct()
+    cols = df.columns
     labels = F.split(F.col("host"), r"\.")
     n = F.size(labels)
-    endings = distinct.select(
-        "host", n.alias("n"),
+    endings = df.select(
+        *cols, n.alias("_n"),
         F.posexplode(F.transform(F.sequence(F.lit(1), n),
                                  lambda k: F.array_join(F.slice(labels, n - k + 1, k), ".")))
-        .alias("k0", "ending"))
-    matched = endings.join(
-        rules.select(F.col("suffix").alias("ending"), "kind").distinct(), "ending", "left")
-    k = F.col("k0") + 1
-    match_len = (F.when(F.col("kind") == "wildcard", k + 1)
-                 .when(F.col("kind").isNotNull(), k))
-    applies = F.col("kind").isNotNull() & ((F.col("kind") != "wildcard") | (F.col("n") > k))
-    suffix_len = (F.when(F.col("kind") == "exception", k - 1)
-                  .when(F.col("kind") == "wildcard", k + 1)
+        .alias("_k0", "_ending"))
+    table = rules.select(F.col("suffix").alias("_ending"), F.col("kind").alias("_kind")).distinct()
+    matched = endings.join(table, "_ending", "left")
+    k = F.col("_k0") + 1
+    kind = F.col("_kind")
+    applies = kind.isNotNull() & ((kind != "wildcard") | (F.col("_n") > k))
+    # Longest matching ending first; an exception beats a wildcard of the same
+    # length.  The score orders (length, exception) and fixes the suffix.
+    match_len = F.when(kind == "wildcard", k + 1).otherwise(k)
+    score = F.when(applies, match_len * 2 + F.when(kind == "exception", 1).otherwise(0))
+    suffix_len = (F.when(kind == "exception", k - 1)
+                  .when(kind == "wildcard", k + 1)
                   .otherwise(k))
-    candidate = F.when(applies, F.struct(match_len.alias("m"),
-                                         (F.col("kind") == "exception").alias("x"),
-                                         suffix_len.alias("s")))
-    best = (matched.groupBy("host", "n")
-            .agg(F.max(candidate).alias("best")))
-    slen = F.coalesce(F.col("best.s"), F.lit(1))
-    pos = F.col("n") - slen
+    best = matched.groupBy(*cols, "_n").agg(F.max_by(suffix_len, score).alias("_s"))
+    pos = F.col("_n") - F.coalesce(F.col("_s"), F.lit(1))
     domain = (F.when(is_whole_host(F.col("host")), F.col("host"))
               .when(pos >= 1, F.element_at(F.split(F.col("host"), r"\."), pos)))
-    return best.select("host", domain.alias("domain")).where(F.col("domain").isNotNull())
+    return best.select(*cols, domain.alias("domain")).where(F.col("domain").isNotNull())
+
+
+def host_domains(hosts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Map each distinct host (column ``host``) to its domain label."""
+    distinct = hosts.select("host").where(F.col("host") != "").distinct()
+    return resolve_domains(distinct, rules)
 
 
 def post_hosts(posts: DataFrame) -> DataFrame:
@@ -102,7 +112,6 @@ def domains_by_place(posts: DataFrame, rules: DataFrame) -> DataFrame:
     """
     per_host = (post_hosts(posts).groupBy("place", "host")
                 .agg(F.count(F.lit(1)).alias("n")))
-    mapping = host_domains(per_host, rules)
-    return (per_host.join(mapping, "host", "inner")
+    return (resolve_domains(per_host, rules)
             .groupBy("place", F.col("domain").alias("item"))
             .agg(F.sum("n").alias("freq")))

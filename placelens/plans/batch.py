@@ -89,8 +89,7 @@ def place_tables(measured: DataFrame, stop_terms: DataFrame, rules: DataFrame,
 
     per_host = (measured.where(F.col("host").isNotNull() & (F.col("host") != ""))
                 .groupBy(*keys, "host").agg(F.count(F.lit(1)).alias("n")))
-    mapping = D.host_domains(per_host, rules)
-    dom = (per_host.join(mapping, "host", "inner")
+    dom = (D.resolve_domains(per_host, rules)
            .groupBy(*keys, F.col("domain").alias("item")).agg(F.sum("n").alias("freq")))
     domains = FQ.pack_frequencies(dom, "wordlist", "freqlist", keys)
 

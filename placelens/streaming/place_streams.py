@@ -140,8 +140,7 @@ def start_domain_counts(spark: SparkSession, source: str, out_dir: str,
 def read_domain_counts(spark: SparkSession, out_dir: str, rules: DataFrame) -> DataFrame:
     """Current (place, domain, freq) from the stored host counts."""
     hosts = TableStore(spark, f"{out_dir}/tables").read("place_hosts")
-    mapping = D.host_domains(hosts, rules)
-    return (hosts.join(mapping, "host", "inner")
+    return (D.resolve_domains(hosts, rules)
             .groupBy("place", F.col("domain").alias("item"))
             .agg(F.sum("n").alias("freq")))
 
