@@ -70,3 +70,28 @@ def daily_place_activity(posts: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("posts"),
                  F.count_distinct("user_id").alias("authors"),
                  F.count(F.when(F.size("urls") > 0, 1)).alias("linked")))
+
+
+def mentions_by_place(posts: DataFrame) -> DataFrame:
+    """Posts per (place, mentioned account); an account counts once per post.
+
+    A mention is '@' followed by letters, digits or '_' in the ASCII,
+    lower-cased text and not preceded by a letter, digit or '_' (so an
+    e-mail address is not a mention).
+    """
+    lower = PF.ascii_lower(F.col("text"))
+    found = F.array_distinct(F.regexp_extract_all(lower, F.lit(r"(?<![a-z0-9_])@([a-z0-9_]+)"), 1))
+    return (posts.select("place", F.explode(found).alias("item"))
+            .groupBy("place", "item").agg(F.count(F.lit(1)).alias("freq")))
+
+
+def language_mix_by_place(posts: DataFrame) -> DataFrame:
+    """Posts per (place, language code) and their share of the place's posts.
+
+    The reading grade assumes English text, so the mix tells how far a
+    place's grade can be trusted.  The share divides by the place total with
+    a window over the small aggregated table, not over the posts.
+    """
+    counts = posts.groupBy("place", "lang").agg(F.count(F.lit(1)).alias("posts"))
+    total = F.sum("posts").over(Window.partitionBy("place"))
+    return counts.withColumn("share", F.col("posts") / total)

@@ -340,6 +340,14 @@ def daily_place_activity(spark: SparkSession, d: str) -> DataFrame:
     return AC.daily_place_activity(_us(spark, d, ["created_at", "user.id AS user_id"]))
 
 
+def mentions_by_place(spark: SparkSession, d: str) -> DataFrame:
+    return AC.mentions_by_place(_us(spark, d))
+
+
+def language_mix_by_place(spark: SparkSession, d: str) -> DataFrame:
+    return AC.language_mix_by_place(_us(spark, d, ["lang"]))
+
+
 # --- approximate -----------------------------------------------------------------------
 
 def approx_distinct_authors_by_place(spark: SparkSession, d: str) -> DataFrame:
