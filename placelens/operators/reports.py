@@ -78,17 +78,21 @@ def compare_with_census(metrics: DataFrame, census_city: DataFrame) -> DataFrame
 
 
 def unmatched_places(posts: DataFrame, census_city: DataFrame) -> DataFrame:
-    """City places with posts but no census rows, and census places without posts."""
-    post_places = (posts.where(PF.is_city(F.col("place")))
-                   .groupBy("place").agg(F.count(F.lit(1)).alias("posts")))
-    all_post_places = posts.select("place").distinct()
-    posts_only = (post_places.join(census_city.select("place"), "place", "left_anti")
-                  .select("place", F.lit("posts_only").alias("side"), "posts",
-                          F.lit(None).cast("long").alias("pop")))
-    census_only = (census_city.join(all_post_places, "place", "left_anti")
-                   .select("place", F.lit("census_only").alias("side"),
-                           F.lit(None).cast("long").alias("posts"), "pop"))
-    return posts_only.unionByName(census_only)
+    """City places with posts but no census rows, and census places without posts.
+
+    One full outer join of per-place post counts with the census places
+    reads each side once.
+    """
+    counts = posts.groupBy("place").agg(F.count(F.lit(1)).alias("posts"))
+    census = census_city.select("place", "pop", F.lit(True).alias("_census"))
+    both = counts.join(census, "place", "full")
+    posts_only = (F.col("_census").isNull() & PF.is_city(F.col("place")))
+    census_only = F.col("posts").isNull()
+    return (both.where(posts_only | census_only)
+            .select("place",
+                    F.when(census_only, "census_only").otherwise("posts_only").alias("side"),
+                    "posts",
+                    F.when(census_only, F.col("pop")).cast("long").alias("pop")))
 
 
 # --- map data sets ---------------------------------------------------------
