@@ -97,6 +97,12 @@ def unmatched_places(posts: DataFrame, census_city: DataFrame) -> DataFrame:
 
 # --- map data sets ---------------------------------------------------------
 
+def filter_cities(df: DataFrame, metric: str | None = None) -> DataFrame:
+    """Rows whose raw place name looks like 'City, ST' and, if given, whose metric is set."""
+    kept = df.where(PF.is_city(F.col("place")))
+    return kept.where(F.col(metric).isNotNull()) if metric else kept
+
+
 def state_income_map(census_state: DataFrame, limit: int | None = None) -> DataFrame:
     """(region, income): 'US-' + the ASCII state code."""
     out = census_state.select(F.concat(F.lit("US-"), PF.ascii_only(F.col("state"))).alias("region"),
@@ -112,7 +118,7 @@ def city_income_list(census_city: DataFrame, limit: int | None = None) -> DataFr
 
 def city_grade_map(grades: DataFrame, limit: int | None = None) -> DataFrame:
     """(place, avg_grade) for graded city-shaped places, names in ASCII after the test."""
-    kept = grades.where(PF.is_city(F.col("place")) & F.col("avg_grade").isNotNull())
+    kept = filter_cities(grades, "avg_grade")
     out = kept.select(PF.ascii_only(F.col("place")).alias("place"), "avg_grade")
     return out.orderBy("place").limit(limit) if limit else out
 

@@ -19,7 +19,6 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v-(\d{8})(?:__(.*))?$")
 
@@ -39,11 +38,6 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(conf), jpath
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return fs.exists(jpath)
-
-
 class TableStore:
     """Versioned tables under one root folder on shared storage."""
 
@@ -103,16 +97,32 @@ class TableStore:
         """Replace the rows whose key occurs in ``df`` and keep all others."""
         current = self.read(table)
         if current is None:
-            merged = df
-        else:
+            return self.write(df, table, tag=tag, sort_by=keys)
+        # The new rows are read twice (their keys and the rows themselves);
+        # keep them for the one write instead of computing them twice.
+        df = df.persist()
+        try:
             kept = current.join(df.select(*keys).distinct(), keys, "left_anti")
             merged = kept.unionByName(df.select(*current.columns))
-        return self.write(merged, table, tag=tag, sort_by=keys)
+            return self.write(merged, table, tag=tag, sort_by=keys)
+        finally:
+            df.unpersist()
 
     def committed_tags(self, table: str) -> list[str]:
         return [v.tag for v in self.versions(table) if v.committed and v.tag]
 
 
+def upsert_table(df: DataFrame, table_dir: str, keys: str | list[str] = "place",
+                 tag: str | None = None) -> str:
+    """Upsert ``df`` into the stored table folder ``table_dir`` by ``keys``.
+
+    Returns the folder of the committed version.
+    """
+    root, _, table = table_dir.rstrip("/").rpartition("/")
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return TableStore(df.sparkSession, root).upsert(df, table, keys, tag=tag).path
+
+
 def read_latest_version(spark: SparkSession, table_dir: str) -> DataFrame:
     """Read a stored table folder as its newest fully written version.
 
@@ -123,21 +133,3 @@ def read_latest_version(spark: SparkSession, table_dir: str) -> DataFrame:
     if df is None:
         raise FileNotFoundError(f"no committed version under {table_dir}")
     return df
-
-
-def version_listing(spark: SparkSession, root: str, tables: list[str]) -> DataFrame:
-    """One row per version folder of the given tables, with its commit state."""
-    store = TableStore(spark, root)
-    rows = [(t, v.number, v.tag, v.path, v.committed)
-            for t in tables for v in store.versions(t)]
-    return spark.createDataFrame(
-        rows, "table string, version int, tag string, path string, committed boolean")
-
-
-def with_latest_flag(listing: DataFrame) -> DataFrame:
-    """Mark, per table, the newest committed version in a version listing."""
-    newest = (listing.where("committed").groupBy("table")
-              .agg(F.max("version").alias("_newest")))
-    return (listing.join(newest, "table", "left")
-            .withColumn("is_latest", F.coalesce(F.col("version") == F.col("_newest"), F.lit(False)))
-            .drop("_newest"))

@@ -81,10 +81,13 @@ def read_posts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread_small_scan(read_table(spark, tables_dir, POSTS))
 
 
-def read_posts_json(spark: SparkSession, path: str) -> DataFrame:
-    """Scan line-delimited post JSON under the fixed nested schema, never inferred.
+def read_posts_json(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
+    """Scan line-delimited post JSON under the fixed nested schema.
 
     Lines that are not posts come out with NULL fields and drop out at the
-    country filter, as an inferred scan would do.
+    country filter.  ``infer=True`` lets Spark infer the schema instead, which
+    costs an extra pass and types fields from whatever the files hold (a file
+    whose posts all have empty link lists then loses the link fields).
     """
-    return spark.read.schema(POST_SCHEMA).option("mode", "PERMISSIVE").json(path)
+    reader = spark.read.option("mode", "PERMISSIVE")
+    return reader.json(path) if infer else reader.schema(POST_SCHEMA).json(path)

@@ -48,3 +48,26 @@ def test_tags_record_commits(spark):
     store = TableStore(spark, root)
     store.write(spark.createDataFrame([("a", 1)], "place string, v int"), "t", tag="2026-03-02")
     assert store.committed_tags("t") == ["2026-03-02"]
+
+
+def test_upsert_table_by_folder(spark):
+    from placelens.sources.store import upsert_table
+    folder = os.path.join(tempfile.mkdtemp(prefix="store-"), "avggradebycity")
+    upsert_table(spark.createDataFrame([("a", 1.0)], "place string, avg_grade double"), folder)
+    upsert_table(spark.createDataFrame([("a", 2.0), ("b", 3.0)], "place string, avg_grade double"),
+                 folder)
+    assert rows(read_latest_version(spark, folder)) == [("a", 2.0), ("b", 3.0)]
+
+
+def test_json_posts_with_fixed_schema(spark):
+    from placelens.sources.tables import read_posts_json
+    folder = tempfile.mkdtemp(prefix="json-")
+    # Made-up collector lines: one post without links, one cut-off line.
+    with open(os.path.join(folder, "part.jsonl"), "w") as f:
+        f.write('{"id": 1, "text": "hi", "place": {"country": "United States", '
+                '"full_name": "A, CA"}, "entities": {"urls": []}}\n')
+        f.write('{"id": 2, "text": "cut\n')
+    df = read_posts_json(spark, folder)
+    assert df.schema["entities"].dataType.simpleString() == "struct<urls:array<struct<expanded_url:string>>>"
+    got = sorted((r["id"], r["text"]) for r in df.collect() if r["id"] is not None)
+    assert got == [(1, "hi")]
