@@ -9,8 +9,8 @@ The work is done on counts, not posts: linked posts are first counted per
 (place, host), partially aggregated before the shuffle; each count row's
 host endings are exploded and joined with the small rule table, and the
 best rule is picked per row.  The rows stay partitioned by (place, host)
-throughout, so the pick needs no extra shuffle.  Per-post output joins the
-posts with a (host, domain) map built the same way from distinct hosts.
+throughout, so the pick needs no extra shuffle.  Per-post output resolves
+post rows grouped by (id, place, host) the same way.
 """
 
 from __future__ import annotations
@@ -97,10 +97,20 @@ def post_hosts(posts: DataFrame) -> DataFrame:
 
 
 def post_domains(posts: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per linked post whose first link yields a domain."""
-    hosts = post_hosts(posts)
-    mapping = host_domains(hosts, rules)
-    return hosts.join(mapping, "host", "inner").select("id", "place", "domain")
+    """One row per linked post row whose first link yields a domain.
+
+    Rows are grouped by (id, place, host) with their number of copies, the
+    domains are resolved on those groups (already partitioned for it), and
+    each group is expanded back to its copies.  The posts are read once and
+    no join with a host map is needed.
+    """
+    rows = (post_hosts(posts).groupBy("id", "place", "host")
+            .agg(F.count(F.lit(1)).alias("_copies")))
+    resolved = resolve_domains(rows, rules)
+    return (resolved.select("id", "place", "domain",
+                            F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))
+                            .alias("_copy"))
+            .drop("_copy"))
 
 
 def domains_by_place(posts: DataFrame, rules: DataFrame) -> DataFrame:

@@ -96,3 +96,26 @@ def test_hashtag_cases(spark, text, tags):
     from placelens.operators.text import post_hashtags
     posts = spark.createDataFrame([(1, "P", text)], "id long, place string, text string")
     assert {r["tag"] for r in post_hashtags(posts).collect()} == tags == brute.post_tags(text)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_post_domains_rows(spark, folder):
+    from collections import Counter
+
+    import pyarrow.parquet as pq
+    d = tables_dir(folder)
+    rules = brute.parse_rules([r["rule"] for r in
+                               pq.read_table(f"{d}/domain_suffixes.parquet").to_pylist()])
+    want = Counter()
+    for r in pq.read_table(f"{d}/posts.parquet").to_pylist():
+        p = r["place"]
+        if r["geo"] is not None or p is None or p["country"] != "United States" or not p["full_name"]:
+            continue
+        urls = [u["expanded_url"] if u else None
+                for u in ((r["entities"] or {}).get("urls") or [])]
+        if urls and urls[0]:
+            dom = brute.url_domain(urls[0], rules)
+            if dom is not None:
+                want[(r["id"], p["full_name"], dom)] += 1
+    got = Counter((r["id"], r["place"], r["domain"]) for r in jobs.post_domains(spark, d).collect())
+    assert got == want
