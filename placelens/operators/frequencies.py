@@ -126,6 +126,25 @@ def pack_frequencies(freq: DataFrame, list_name: str = "wordlist",
                          F.col("_e.freq").alias(freq_name))
 
 
+def pack_frequencies_paged(freq: DataFrame, page_size: int = 10_000,
+                           list_name: str = "wordlist", freq_name: str = "freqlist",
+                           partitions: int | None = None) -> DataFrame:
+    """The packed lists cut into pages of at most ``page_size`` items.
+
+    One row per (place, page), pages numbered from 1 in rank order, so no row
+    or task ever holds more than ``page_size`` items however large a place's
+    vocabulary grows.  Concatenating a place's pages in page order gives the
+    unpaged lists.  Ranks come from ``rank_frequencies``, which splits a big
+    place over many tasks.
+    """
+    ranked = rank_frequencies(freq, partitions).withColumn(
+        "page", ((F.col("rank") - 1) / page_size).cast("int") + 1)
+    entries = F.sort_array(F.collect_list(F.struct("rank", "item", "freq")))
+    packed = ranked.groupBy("place", "page").agg(entries.alias("_e"))
+    return packed.select("place", "page", F.col("_e.item").alias(list_name),
+                         F.col("_e.freq").alias(freq_name))
+
+
 def fill_empty_places(packed: DataFrame, places: DataFrame, list_name: str = "wordlist",
                       freq_name: str = "freqlist", keys: list[str] | None = None) -> DataFrame:
     """Give places without items the lists [''] and [0]."""

@@ -155,3 +155,18 @@ def test_income_model_recovers_exact_fit(spark):
     for k, v in want.items():
         assert got[k] == pytest.approx(v, rel=1e-6, abs=1e-6), k
     assert income_from_post_metrics(df.limit(5)).count() == 0
+
+
+def test_paged_packing_concatenates_to_packed(spark, d):
+    freq = jobs.keywords_by_place(spark, d)
+    whole = by_key(FQ.pack_frequencies(freq), "place")
+    pages = {}
+    for r in FQ.pack_frequencies_paged(freq, page_size=7, partitions=5).collect():
+        assert len(r["wordlist"]) <= 7
+        pages.setdefault(r["place"], []).append((r["page"], r["wordlist"], r["freqlist"]))
+    assert pages.keys() == {k[0] for k in whole}
+    for place, entries in pages.items():
+        entries.sort()
+        assert [p for p, _, _ in entries] == list(range(1, len(entries) + 1))
+        assert sum((w for _, w, _ in entries), []) == whole[(place,)]["wordlist"]
+        assert sum((f for _, _, f in entries), []) == whole[(place,)]["freqlist"]
