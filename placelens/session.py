@@ -8,8 +8,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on.  Timestamps are handled as UTC instants, AQE
-#: re-plans joins and coalesces partitions at run time, and skewed join
-#: partitions are split.
+#: re-plans joins and coalesces partitions at run time, skewed join
+#: partitions are split, and stream state lives in RocksDB, so it can grow
+#: past executor memory (one entry per place, per (place, tag) or per post id).
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -17,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
