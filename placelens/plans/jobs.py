@@ -64,11 +64,8 @@ def read_posts(spark: SparkSession, d: str) -> DataFrame:
 
 def ingest_post_lines(spark: SparkSession, d: str) -> DataFrame:
     """Parse post lines into a stored posts table, quarantining every other line."""
-    lines = _lines(spark, d)
     store = TableStore(spark, new_work_dir(spark, "ingest"))
-    store.write(J.ingest_post_lines(lines), "posts", sort_by=["file", "line_no"])
-    store.write(J.quarantined_lines(lines), "quarantine", sort_by=["file", "line_no"])
-    return store.read("posts")
+    return J.ingest_to_store(_lines(spark, d), store)
 
 
 def bad_line_report(spark: SparkSession, d: str) -> DataFrame:

@@ -119,6 +119,16 @@ def parse_post_lines(lines: DataFrame) -> DataFrame:
         *_post_columns(F.col("__doc"), is_post), F.col("line"), F.col("reason"))
 
 
+def post_rows(parsed: DataFrame) -> DataFrame:
+    """The post rows of ``parse_post_lines`` output, in the ingested schema."""
+    return parsed.where(F.col("reason") == "post").select(*POST_LINE_SCHEMA.fieldNames())
+
+
+def quarantine_rows(parsed: DataFrame) -> DataFrame:
+    """The other lines of ``parse_post_lines`` output, with file, line_no, line and reason."""
+    return parsed.where(F.col("reason") != "post").select("file", "line_no", "line", "reason")
+
+
 def read_posts(lines: DataFrame) -> DataFrame:
     """One row per line; post columns filled only for post lines.
 
@@ -132,14 +142,31 @@ def read_posts(lines: DataFrame) -> DataFrame:
 
 def ingest_post_lines(lines: DataFrame) -> DataFrame:
     """Typed post rows of the post lines only; other lines give no row."""
-    parsed = parse_post_lines(lines)
-    return parsed.where(F.col("reason") == "post").select(*POST_LINE_SCHEMA.fieldNames())
+    return post_rows(parse_post_lines(lines))
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:
     """The lines that are not posts, with file, line_no, text and reason."""
-    return (classify_lines(lines).where(F.col("reason") != "post")
-            .select("file", F.col("line_no").cast("long").alias("line_no"), "line", "reason"))
+    return quarantine_rows(parse_post_lines(lines))
+
+
+def ingest_to_store(lines: DataFrame, store, posts_table: str = "posts",
+                    quarantine_table: str = "quarantine") -> DataFrame:
+    """Parse the lines once and store the posts and the quarantined lines.
+
+    Both tables come from one persisted parse, so each line is parsed once;
+    a lost block is re-parsed from the lines.  A rerun over the same lines
+    writes the same rows as a new version.
+    """
+    from pyspark import StorageLevel
+
+    parsed = parse_post_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.write(post_rows(parsed), posts_table, sort_by=["file", "line_no"])
+        store.write(quarantine_rows(parsed), quarantine_table, sort_by=["file", "line_no"])
+    finally:
+        parsed.unpersist()
+    return store.read(posts_table)
 
 
 def bad_line_report(lines: DataFrame) -> DataFrame:

@@ -130,3 +130,22 @@ def test_counts_written_as_strings(spark):
     got = [(r["followers_count"], r["statuses_count"])
            for r in J.ingest_post_lines(df).orderBy("line_no").collect()]
     assert got == [(12, 7), (None, None), (None, None)]
+
+
+def test_ingest_to_store_keeps_every_line(spark):
+    import tempfile
+
+    from placelens.sources.store import TableStore
+    d = tables_dir("odd")
+    lines = read_table(spark, d, POST_LINES)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="ingest-"))
+    posts = J.ingest_to_store(lines, store)
+    quarantine = store.read("quarantine")
+    assert posts.count() + quarantine.count() == lines.count()
+    assert quarantine.where("reason = 'post'").count() == 0
+    keys = {(r["file"], r["line_no"]) for r in posts.select("file", "line_no").collect()}
+    keys |= {(r["file"], r["line_no"]) for r in quarantine.select("file", "line_no").collect()}
+    assert len(keys) == lines.count()
+    # A rerun writes the same rows again.
+    again = J.ingest_to_store(lines, store)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, posts.collect()))
