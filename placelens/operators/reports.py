@@ -48,6 +48,27 @@ def city_profiles(requests: DataFrame, metrics: DataFrame, census_city: DataFram
                       "avg_statuses", "avg_tweet_length", "top_domains")
 
 
+def labels_from_lists(items: Column, freqs: Column, k: int = 10) -> Column:
+    """'item -- freq' strings for the first ``k`` entries of aligned stored lists."""
+    return F.zip_with(F.slice(items, 1, k), F.slice(freqs, 1, k),
+                      lambda i, f: F.concat(i, F.lit(" -- "), f.cast("string")))
+
+
+def city_profiles_from_tables(requests: DataFrame, place_tables: DataFrame,
+                              census_city: DataFrame, k: int = 10) -> DataFrame:
+    """City profiles answered from the stored place tables (the wide view).
+
+    The top domains are the first ``k`` entries of each place's stored,
+    already ordered domain list, so nothing is recomputed from posts.
+    """
+    metrics = place_tables.select(
+        "place", "avg_grade", "avg_tweet_length", "avg_followers", "avg_statuses",
+        F.when(F.col("domainlist").isNotNull(),
+               labels_from_lists(F.col("domainlist"), F.col("domain_freqs"), k)).alias("labels"))
+    return city_profiles(requests, metrics.drop("labels"), census_city,
+                         metrics.select("place", "labels").where(F.col("labels").isNotNull()))
+
+
 def two_decimals(x: Column) -> Column:
     """x rounded half up to two decimals, as plain text such as '-2.30'."""
     cents = F.floor(x * F.lit(100) + F.lit(0.5)).cast("long")

@@ -170,3 +170,24 @@ def test_paged_packing_concatenates_to_packed(spark, d):
         assert [p for p, _, _ in entries] == list(range(1, len(entries) + 1))
         assert sum((w for _, w, _ in entries), []) == whole[(place,)]["wordlist"]
         assert sum((f for _, _, f in entries), []) == whole[(place,)]["freqlist"]
+
+
+def test_profiles_from_stored_tables_equal_direct(spark, d):
+    from placelens.operators import census as CE
+    from placelens.operators import reports as R
+    raw = T.read_table(spark, d, T.POSTS)
+    out = tempfile.mkdtemp(prefix="tables-")
+    wide = B.run_place_tables(raw, T.read_table(spark, d, T.STOP_TERMS),
+                              T.read_table(spark, d, T.DOMAIN_SUFFIXES), out)
+    requests = T.read_table(spark, d, T.PROFILE_REQUESTS)
+    stored = by_key(R.city_profiles_from_tables(
+        requests, wide, CE.census_by_city(T.read_table(spark, d, T.CENSUS_TRACTS))), "request_id")
+    direct = by_key(jobs.city_profiles(spark, d), "request_id")
+    assert stored.keys() == direct.keys()
+    for key, row in direct.items():
+        for c, v in row.items():
+            w = stored[key][c]
+            if isinstance(v, float):
+                assert w is not None and math.isclose(v, w), (key, c)
+            else:
+                assert v == w, (key, c)
