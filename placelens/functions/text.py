@@ -17,16 +17,18 @@ NON_ASCII = r"[^\x00-\x7F]"
 
 # Sentence ends for the grade: a run of . ! ? followed by white space or the end.
 SENTENCE_END = r"[.!?]+(?:[ \t\r\n]|\z)"
+# The same on text that still holds characters above U+007F: they are skipped
+# inside the run, as if they had been deleted first.
+RAW_SENTENCE_END = r"[.!?](?:[.!?]|[^\x00-\x7F])*(?:[ \t\r\n]|\z)"
 # What survives before words are taken: lower-case letters, digits, white space.
 NOT_WORD_OR_SPACE = r"[^a-z0-9 \t\r\n]"
 WORD = r"[a-z0-9]+"
 VOWEL_RUN = r"[aeiouy]+"
 # A word ending in 'e' after a character other than a, e, i, o, u, y, l.
 SILENT_E = r"[b-df-hj-kmnp-tv-xz0-9]e\b"
-# A word with no vowel at all (its syllable count is raised to 1).
-NO_VOWEL_WORD = r"\b[b-df-hj-np-tv-xz0-9]+\b"
-# A word whose only vowel run is a silent final 'e' (raised from 0 to 1).
-ONLY_SILENT_E_WORD = r"\b[b-df-hj-np-tv-xz0-9]*[b-df-hj-kmnp-tv-xz0-9]e\b"
+# Words counted as 0 syllables before the minimum of 1 applies: words with no
+# vowel at all, and words whose only vowel run is a silent final 'e'.
+ZERO_SYLLABLE_WORD = r"\b(?:[b-df-hj-np-tv-xz0-9]+|[b-df-hj-np-tv-xz0-9]*[b-df-hj-kmnp-tv-xz0-9]e)\b"
 
 # Links that end a term chunk, up to the next white space.
 LINK = r"https?://[^ \t\r\n]*"
@@ -54,23 +56,28 @@ def text_length(c: Column) -> Column:
     return F.length(ascii_only(c))
 
 
-def words_only(lower_text: Column) -> Column:
-    """Lower-case ASCII text with everything but a-z, 0-9 and white space deleted."""
-    return F.regexp_replace(lower_text, NOT_WORD_OR_SPACE, "")
+def words_only(text: Column) -> Column:
+    """Lower-case a-z, 0-9 and white space only: the string words are counted on.
+
+    Deleting every character other than A-Z, a-z, 0-9 and the four white
+    space characters, then lower-casing, equals deleting non-ASCII
+    characters, lower-casing and deleting the rest, in one pass.
+    """
+    return F.lower(F.regexp_replace(text, r"[^A-Za-z0-9 \t\r\n]", ""))
 
 
 def _count(c: Column, pattern: str) -> Column:
     return F.regexp_count(c, F.lit(pattern)).cast("long")
 
 
-def word_count(lower_text: Column) -> Column:
+def word_count(text: Column) -> Column:
     """Number of a-z0-9 runs after every other non-space character is deleted."""
-    return _count(words_only(lower_text), WORD).cast("int")
+    return _count(words_only(text), WORD).cast("int")
 
 
-def sentence_count(lower_text: Column) -> Column:
-    """Sentence ends in the text, at least 1."""
-    return F.greatest(_count(lower_text, SENTENCE_END), F.lit(1).cast("long"))
+def sentence_count(text: Column) -> Column:
+    """Sentence ends in the ASCII form of the text, at least 1."""
+    return F.greatest(_count(text, RAW_SENTENCE_END), F.lit(1).cast("long"))
 
 
 def word_total(words: Column) -> Column:
@@ -86,7 +93,7 @@ def syllable_total(words: Column) -> Column:
     instead of a per-word loop.
     """
     return (_count(words, VOWEL_RUN) - _count(words, SILENT_E)
-            + _count(words, NO_VOWEL_WORD) + _count(words, ONLY_SILENT_E_WORD))
+            + _count(words, ZERO_SYLLABLE_WORD))
 
 
 def grade_from_counts(w: Column, s: Column, y: Column) -> Column:

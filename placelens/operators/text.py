@@ -27,22 +27,21 @@ def post_lengths(posts: DataFrame) -> DataFrame:
 
 
 def post_word_counts(posts: DataFrame) -> DataFrame:
-    return posts.select("id", "place",
-                        PF.word_count(PF.ascii_lower(F.col("text"))).alias("n_words"))
+    return posts.select("id", "place", PF.word_count(F.col("text")).alias("n_words"))
 
 
 def with_grade(df: DataFrame, text_col: str = "text", out: str = "grade_tenths") -> DataFrame:
     """Add ``out``: the Flesch-Kincaid grade of ``text_col`` in whole tenths.
 
-    The lower-cased text, the word string and the counts are separate
-    projections.  Inside one CASE WHEN Spark would not share them between
-    branches and would rebuild the text for every count.
+    The word string and the counts are separate projections.  Inside one
+    CASE WHEN Spark would not share them between branches and would rebuild
+    the string for every count.
     """
     keep = [F.col(c) for c in df.columns]
-    lt, wo, s, w, y = (F.col(f"__g_{k}") for k in ("lt", "wo", "s", "w", "y"))
-    staged = (df.select(*keep, PF.ascii_lower(F.col(text_col)).alias("__g_lt"))
-              .select(*keep, PF.words_only(lt).alias("__g_wo"),
-                      PF.sentence_count(lt).alias("__g_s"))
+    wo, s, w, y = (F.col(f"__g_{k}") for k in ("wo", "s", "w", "y"))
+    text = F.col(text_col)
+    staged = (df.select(*keep, PF.words_only(text).alias("__g_wo"),
+                        PF.sentence_count(text).alias("__g_s"))
               .select(*keep, "__g_s", PF.word_total(wo).alias("__g_w"),
                       PF.syllable_total(wo).alias("__g_y")))
     return staged.select(*keep, PF.grade_from_counts(w, s, y).alias(out))

@@ -102,7 +102,9 @@ class TableStore:
         # keep them for the one write instead of computing them twice.
         df = df.persist()
         try:
-            kept = current.join(df.select(*keys).distinct(), keys, "left_anti")
+            # Repeated keys on the right of an anti join change nothing, so
+            # the keys need no distinct (and no extra shuffle).
+            kept = current.join(df.select(*keys), keys, "left_anti")
             merged = kept.unionByName(df.select(*current.columns))
             return self.write(merged, table, tag=tag, sort_by=keys)
         finally:

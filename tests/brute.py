@@ -141,3 +141,22 @@ def domains_by_place(folder: str) -> dict[tuple[str, str], int]:
             if d is not None:
                 totals[(r["place"], d)] += 1
     return dict(totals)
+
+
+def grade_tenths(text: str | None) -> int | None:
+    """Flesch-Kincaid grade in tenths, word by word as defined."""
+    if text is None:
+        return None
+    t = ascii_lower(text)
+    s = max(len(re.findall(r"[.!?]+(?:[ \t\r\n]|\Z)", t)), 1)
+    words = re.findall(r"[a-z0-9]+", re.sub(r"[^a-z0-9 \t\r\n]", "", t))
+    w = len(words)
+    if w == 0:
+        return None
+    y = 0
+    for word in words:
+        n = len(re.findall(r"[aeiouy]+", word))
+        if re.search(r"[^aeiouyl]e$", word):
+            n -= 1
+        y += max(n, 1)
+    return (39 * w * w + 1180 * y * s - 1554 * s * w) // (10 * s * w)
