@@ -383,9 +383,9 @@ def read_latest_version(spark: SparkSession, d: str) -> DataFrame:
     """Store the place metrics, then read the table back as its newest committed version."""
     root = new_work_dir(spark, "versions")
     store = TableStore(spark, root)
-    metrics = M.place_metrics(_us(spark, d))
-    store.write(metrics, "place_metrics", sort_by=["place"])
-    store.upsert(metrics, "place_metrics", ["place"])
+    store.write(M.place_metrics(_us(spark, d)), "place_metrics", sort_by=["place"])
+    # A second version from the first one's rows: readers must see the newest.
+    store.upsert(store.read("place_metrics"), "place_metrics", ["place"])
     latest = store.latest("place_metrics")
     return _read_latest(spark, f"{root}/place_metrics").withColumn(
         "version", F.lit(latest.number))
