@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from placelens.operators import domains as D
 from placelens.operators import frequencies as FQ

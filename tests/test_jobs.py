@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-import os
 import tempfile
 
 import pyarrow.parquet as pq
@@ -115,7 +114,6 @@ def test_top_k_and_packed_agree(spark, d):
 
 
 def test_approximations_within_bounds(spark, d):
-    from placelens.operators.activity import daily_place_activity  # noqa: F401
     exact_authors = {}
     for r in pq.read_table(f"{d}/posts.parquet").to_pylist():
         p = r["place"]
