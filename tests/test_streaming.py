@@ -111,3 +111,16 @@ def test_windowed_hashtags_close_after_watermark(spark, parts):
     for r in got:
         assert r["window_end"] - r["window_start"] == dt.timedelta(hours=1)
         assert r["posts"] >= 1
+
+
+@pytest.mark.parametrize("stream_name,batch_name,keys", [
+    ("streaming_domain_counts", "domains_by_place", ("place", "item")),
+    ("streaming_hashtag_counts", "hashtags_by_place", ("place", "item")),
+    ("streaming_place_tables", "place_metrics", ("place",)),
+    ("streaming_dedup_posts", "dedup_posts", ("id",)),
+])
+def test_stream_jobs_equal_batch_on_odd_rows(spark, stream_name, batch_name, keys):
+    from placelens.streaming import jobs as stream_jobs
+    d = tables_dir("odd")
+    same(by_key(getattr(stream_jobs, stream_name)(spark, d), *keys),
+         by_key(getattr(jobs, batch_name)(spark, d), *keys))
