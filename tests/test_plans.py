@@ -46,3 +46,19 @@ def test_top_k_limits_before_shuffle(spark, name):
     df._jdf.queryExecution().executedPlan()
     text = df._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in text
+
+
+@pytest.mark.parametrize("name", ["place_metrics", "keywords_by_place", "hashtags_by_place",
+                                  "domains_by_place", "post_domains", "unmatched_places",
+                                  "city_shaped_places", "daily_place_activity",
+                                  "state_post_metrics", "dedup_posts"])
+def test_posts_are_read_once(spark, name):
+    # duplicate_posts is left out on purpose: it reads the ids alone first and
+    # then only the rows of repeated ids, to count distinct rows exactly.
+    df = getattr(jobs, name)(spark, tables_dir("sf0.001"))
+    df.write.format("noop").mode("overwrite").save()
+    text = plan(df)
+    scans = [line for line in text.splitlines()
+             if "FileScan parquet" in line and "posts.parquet" in line]
+    reused = text.count("ReusedExchange")
+    assert len(scans) - reused <= 1, text
