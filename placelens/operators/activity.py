@@ -95,3 +95,19 @@ def language_mix_by_place(posts: DataFrame) -> DataFrame:
     counts = posts.groupBy("place", "lang").agg(F.count(F.lit(1)).alias("posts"))
     total = F.sum("posts").over(Window.partitionBy("place"))
     return counts.withColumn("share", F.col("posts") / total)
+
+
+#: A retweet starts with 'RT @account:'; its text repeats someone else's post.
+RETWEET_PREFIX = r"^RT @[A-Za-z0-9_]+:"
+
+
+def retweet_share_by_place(posts: DataFrame) -> DataFrame:
+    """Posts, retweets and the retweet share per place.
+
+    A retweet's text is mostly someone else's, so a high share weakens the
+    place's text metrics.  Posts without text count as posts, not retweets.
+    """
+    is_rt = F.coalesce(F.col("text").rlike(RETWEET_PREFIX), F.lit(False))
+    agg = posts.groupBy("place").agg(F.count(F.lit(1)).alias("posts"),
+                                     F.count(F.when(is_rt, 1)).alias("retweets"))
+    return agg.withColumn("share", F.col("retweets") / F.col("posts"))

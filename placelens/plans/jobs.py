@@ -341,6 +341,15 @@ def mentions_by_place(spark: SparkSession, d: str) -> DataFrame:
     return AC.mentions_by_place(_us(spark, d))
 
 
+def retweet_share_by_place(spark: SparkSession, d: str) -> DataFrame:
+    return AC.retweet_share_by_place(_us(spark, d))
+
+
+def ranked_hashtags(spark: SparkSession, d: str) -> DataFrame:
+    """Every hashtag ranked within its place by posts, then tag."""
+    return FQ.rank_frequencies(hashtags_by_place(spark, d))
+
+
 def language_mix_by_place(spark: SparkSession, d: str) -> DataFrame:
     return AC.language_mix_by_place(_us(spark, d, ["lang"]))
 
