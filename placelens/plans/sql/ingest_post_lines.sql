@@ -34,6 +34,6 @@ parsed AS (
                 ELSE []::VARCHAR[] END AS urls
     FROM r WHERE reason = 'post'
 )
-SELECT file, line_no, id, created_at, text, has_geo, place_full_name, place_country,
+SELECT file, line_no, id, timezone('UTC', created_at) AS created_at, text, has_geo, place_full_name, place_country,
        followers_count, statuses_count, urls
 FROM parsed
