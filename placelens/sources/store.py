@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^v-(\d{8})(?:__(.*))?$")
+_PART = re.compile(r"^part-(.+)-([0-9a-f]{12})$")
 
 
 @dataclass(frozen=True)
@@ -113,6 +114,40 @@ class TableStore:
     def committed_tags(self, table: str) -> list[str]:
         return [v.tag for v in self.versions(table) if v.committed and v.tag]
 
+    # --- append-only tables ---------------------------------------------------
+
+    def parts(self, table: str) -> dict[str, str]:
+        """Committed parts of an append-only table: tag -> folder."""
+        base = self.table_dir(table)
+        fs, jpath = _fs(self.spark, base)
+        if not fs.exists(jpath):
+            return {}
+        found = {}
+        for status in fs.listStatus(jpath):
+            m = _PART.match(status.getPath().getName())
+            if m and status.isDirectory() and fs.exists(status.getPath().suffix("/_SUCCESS")):
+                found.setdefault(m.group(1), f"{base}/{status.getPath().getName()}")
+        return found
+
+    def append(self, df: DataFrame, table: str, tag: str) -> str | None:
+        """Add ``df`` to an append-only table as the part ``tag``.
+
+        Each attempt writes its own folder; a tag that already has a committed
+        part is skipped, so replaying a batch adds nothing, and a part left
+        unfinished by a failed attempt is never read.
+        """
+        if tag in self.parts(table):
+            return None
+        import uuid
+        path = f"{self.table_dir(table)}/part-{tag}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def read_parts(self, table: str) -> DataFrame | None:
+        """All committed parts of an append-only table, or None if it has none."""
+        folders = sorted(self.parts(table).values())
+        return self.spark.read.parquet(*folders) if folders else None
+
 
 def upsert_table(df: DataFrame, table_dir: str, keys: str | list[str] = "place",
                  tag: str | None = None) -> str:

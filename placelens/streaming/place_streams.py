@@ -4,7 +4,8 @@ Posts arrive as files in a folder (or one Parquet file) and are read with
 the fixed post schema.  The counting jobs keep running sums in Spark's
 checkpointed state store and use the ``update`` output mode: each micro-batch
 emits the full current value of every key it touched, and ``foreachBatch``
-upserts those rows into a versioned ``TableStore`` table.  Because the rows
+upserts those rows into a versioned ``TableStore`` table (the de-duplicating
+stream instead appends only the ids that are new in the batch).  Because the rows
 carry totals rather than increments, replaying a micro-batch after a failure
 writes the same values again, so results never double count.  No watermark
 drops late rows in these jobs: a post collected days late still counts.
@@ -152,14 +153,30 @@ DEDUP_COLUMNS = ["id", "created_at", "collected_at", "place", "country",
 
 
 def first_copy_updates(posts: DataFrame) -> DataFrame:
-    """The first-collected copy of every post id seen so far."""
+    """The first-collected copy of every post id seen so far, with when it was seen.
+
+    ``first_seen`` and ``last_seen`` are the earliest and latest micro-batch
+    times at which the id arrived (a streaming query's current timestamp is
+    its micro-batch time, and a replayed batch gets the same time), so an id
+    is new in a batch exactly when the two are equal.
+    """
     row = F.struct(
         F.col("created_at"), F.col("collected_at"),
         F.col("place.full_name").alias("place"), F.col("place.country").alias("country"),
         F.col("user.followers_count").alias("followers_count"),
         F.col("user.statuses_count").alias("statuses_count"), F.col("text"))
-    return (posts.where(F.col("id").isNotNull()).groupBy("id")
-            .agg(F.min_by(row, F.col("collected_at")).alias("r")))
+    return (posts.where(F.col("id").isNotNull())
+            .withColumn("_seen", F.current_timestamp())
+            .groupBy("id")
+            .agg(F.min_by(row, F.col("collected_at")).alias("r"),
+                 F.min("_seen").alias("first_seen"), F.max("_seen").alias("last_seen")))
+
+
+def _append_new_ids(store: TableStore, table: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("first_seen") == F.col("last_seen")).select("id", "r.*")
+        store.append(new, table, f"batch-{batch_id:010d}")
+    return write
 
 
 def start_dedup_posts(spark: SparkSession, source: str, out_dir: str,
@@ -168,16 +185,22 @@ def start_dedup_posts(spark: SparkSession, source: str, out_dir: str,
     """Pass each post id on once, as its first-collected copy.
 
     The state store remembers every id with its first copy, so a copy that
-    arrives later, however late, or after a restart, changes nothing.
+    arrives later, however late, or after a restart, passes nothing on.  Each
+    micro-batch appends only the ids it saw first, so the output grows by new
+    posts and is never rewritten.
     """
     store = TableStore(spark, f"{out_dir}/tables")
     updates = first_copy_updates(read_post_stream(spark, source, max_files_per_trigger))
-    sink = _upsert_sink(store, "posts", ["id"], finish=lambda b: b.select("id", "r.*"))
-    return _run(updates, sink, f"{out_dir}/checkpoint", available_now)
+    return _run(updates, _append_new_ids(store, "posts"), f"{out_dir}/checkpoint", available_now)
 
 
 def read_dedup_posts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return TableStore(spark, f"{out_dir}/tables").read("posts").select(*DEDUP_COLUMNS)
+    parts = TableStore(spark, f"{out_dir}/tables").read_parts("posts")
+    if parts is None:
+        schema = ("id bigint, created_at timestamp, collected_at timestamp, place string, "
+                  "country string, followers_count bigint, statuses_count bigint, text string")
+        return spark.createDataFrame([], schema)
+    return parts.select(*DEDUP_COLUMNS)
 
 
 # --- trending hashtags in hourly windows -------------------------------------------

@@ -71,3 +71,20 @@ def test_json_posts_with_fixed_schema(spark):
     assert df.schema["entities"].dataType.simpleString() == "struct<urls:array<struct<expanded_url:string>>>"
     got = sorted((r["id"], r["text"]) for r in df.collect() if r["id"] is not None)
     assert got == [(1, "hi")]
+
+
+def test_append_parts_skip_replays_and_unfinished_parts(spark):
+    root = tempfile.mkdtemp(prefix="store-")
+    store = TableStore(spark, root)
+    assert store.read_parts("log") is None
+    store.append(spark.createDataFrame([(1, "a")], "id long, v string"), "log", "batch-1")
+    # A replay of the same batch adds nothing.
+    assert store.append(spark.createDataFrame([(1, "a")], "id long, v string"), "log", "batch-1") is None
+    store.append(spark.createDataFrame([(2, "b")], "id long, v string"), "log", "batch-2")
+    # An attempt that died before committing leaves a folder that is never read.
+    broken = os.path.join(root, "log", "part-batch-3-0123456789ab")
+    os.makedirs(broken)
+    with open(os.path.join(broken, "part-00000.parquet"), "wb") as f:
+        f.write(b"not parquet")
+    assert sorted(store.parts("log")) == ["batch-1", "batch-2"]
+    assert rows(store.read_parts("log")) == [(1, "a"), (2, "b")]
