@@ -8,8 +8,9 @@ tables from it.  The seven keyed tables are upserted into a versioned
 reader never sees a half-written version.
 
 ``apply_daily_batches`` cuts the posts by UTC collection date and upserts
-each day in date order, one committed version per table and day; a restart
-resumes with the first day not yet committed.
+each day in date order into one keyed table holding a place's metrics and
+its keyword, hashtag and domain lists, one committed version per day; a
+restart resumes with the first day not yet committed.
 """
 
 from __future__ import annotations
