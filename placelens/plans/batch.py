@@ -141,6 +141,9 @@ def run_place_tables(raw: DataFrame, stop_terms: DataFrame, suffix_lines: DataFr
     measured = measured_posts(raw, TX.stop_word_pattern(stop_terms)).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
+        # Fill the cache once before the table jobs start side by side, so they
+        # do not each compute the same partitions.
+        measured.count()
         tables = place_tables(measured, stop_terms, rules)
         store = TableStore(spark, out_dir)
         _write_all(store, tables, ALL_TABLES, None)
@@ -193,6 +196,7 @@ def apply_daily_batches(raw: DataFrame, stop_terms: DataFrame, suffix_lines: Dat
     keys = ["day", "place"]
     staging = f"{out_dir}/_staging/{uuid.uuid4().hex[:12]}"
     try:
+        measured.count()
         daily = wide_place_tables(place_tables(measured, stop_terms, rules, keys), keys)
         daily.repartition("day").write.mode("errorifexists").partitionBy("day").parquet(staging)
     finally:
