@@ -187,7 +187,10 @@ def start_dedup_posts(spark: SparkSession, source: str, out_dir: str,
     The state store remembers every id with its first copy, so a copy that
     arrives later, however late, or after a restart, passes nothing on.  Each
     micro-batch appends only the ids it saw first, so the output grows by new
-    posts and is never rewritten.
+    posts and is never rewritten.  Within a micro-batch the earliest collected
+    copy wins; across batches the first to arrive does, so files should
+    arrive in collection order (the file source takes them by modification
+    time).
     """
     store = TableStore(spark, f"{out_dir}/tables")
     updates = first_copy_updates(read_post_stream(spark, source, max_files_per_trigger))

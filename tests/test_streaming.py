@@ -35,8 +35,16 @@ def split_by_day(folder: str) -> list[pa.Table]:
 
 
 def write_parts(parts: list[pa.Table], source: str, start: int) -> None:
+    """Write the parts as files whose modification times follow their order.
+
+    The file source takes files in modification-time order, so distinct,
+    increasing times make the posts arrive in collection order.
+    """
     for i, part in enumerate(parts, start):
-        pq.write_table(part, os.path.join(source, f"part-{i:04d}.parquet"))
+        path = os.path.join(source, f"part-{i:04d}.parquet")
+        pq.write_table(part, path)
+        stamp = 1_700_000_000 + 60 * i
+        os.utime(path, (stamp, stamp))
 
 
 def by_key(df, *keys):
