@@ -34,6 +34,9 @@ ZERO_SYLLABLE_WORD = r"\b(?:[b-df-hj-np-tv-xz0-9]+|[b-df-hj-np-tv-xz0-9]*[b-df-h
 LINK = r"https?://[^ \t\r\n]*"
 # Anything but letters, digits and spaces ends a term chunk.
 TERM_BREAK = r"[^a-z0-9 ]+"
+# Both in one pass, apostrophes left for the next step: a link, or a run of
+# characters other than letters, digits, spaces and apostrophes.
+LINK_OR_BREAK = r"https?://[^ \t\r\n]*|[^a-z0-9 ']+"
 CHUNK_MARK = "|"
 
 
@@ -154,9 +157,11 @@ def term_chunks(lower_text: Column, stop_pattern: str | None) -> Column:
     collapsed and empty chunks dropped.  The clean-up runs once over the whole
     text rather than once per chunk.
     """
-    t = F.regexp_replace(lower_text, LINK, CHUNK_MARK)
+    # Links and breaks become marks in one pass; deleting the apostrophes
+    # afterwards can only join marks, which gives the same chunks as deleting
+    # them before the breaks are marked.
+    t = F.regexp_replace(lower_text, LINK_OR_BREAK, CHUNK_MARK)
     t = F.translate(t, "'", "")
-    t = F.regexp_replace(t, TERM_BREAK, CHUNK_MARK)
     if stop_pattern:
         t = F.regexp_replace(t, stop_pattern, CHUNK_MARK)
     t = F.regexp_replace(t, r"[ |]*\|[ |]*", CHUNK_MARK)
