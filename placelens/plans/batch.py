@@ -209,7 +209,7 @@ def apply_daily_batches(raw: DataFrame, stop_terms: DataFrame, suffix_lines: Dat
             continue
         batch = (daily.where(F.col("day") == F.lit(day))
                  .withColumnRenamed("day", "batch_date"))
-        store.upsert(batch, DAILY_TABLE, ["place"], tag=tag)
+        store.upsert(batch, DAILY_TABLE, ["place"], tag=tag, keep_input=False)
     return read_daily_metrics(spark, out_dir)
 
 

@@ -94,14 +94,18 @@ class TableStore:
         return Version(number, tag, path, True)
 
     def upsert(self, df: DataFrame, table: str, keys: list[str],
-               tag: str | None = None) -> Version:
-        """Replace the rows whose key occurs in ``df`` and keep all others."""
+               tag: str | None = None, keep_input: bool = True) -> Version:
+        """Replace the rows whose key occurs in ``df`` and keep all others.
+
+        The new rows are read twice (their keys and the rows themselves);
+        ``keep_input`` persists them for the one write, which pays off when
+        ``df`` is computed rather than read from storage.
+        """
         current = self.read(table)
         if current is None:
             return self.write(df, table, tag=tag, sort_by=keys)
-        # The new rows are read twice (their keys and the rows themselves);
-        # keep them for the one write instead of computing them twice.
-        df = df.persist()
+        if keep_input:
+            df = df.persist()
         try:
             # Repeated keys on the right of an anti join change nothing, so
             # the keys need no distinct (and no extra shuffle).
@@ -109,7 +113,8 @@ class TableStore:
             merged = kept.unionByName(df.select(*current.columns))
             return self.write(merged, table, tag=tag, sort_by=keys)
         finally:
-            df.unpersist()
+            if keep_input:
+                df.unpersist()
 
     def committed_tags(self, table: str) -> list[str]:
         return [v.tag for v in self.versions(table) if v.committed and v.tag]
