@@ -3,11 +3,13 @@
 Posts arrive as files in a folder (or one Parquet file) and are read with
 the fixed post schema.  The counting jobs keep running sums in Spark's
 checkpointed state store and use the ``update`` output mode: each micro-batch
-emits the full current value of every key it touched, and ``foreachBatch``
-upserts those rows into a versioned ``TableStore`` table (the de-duplicating
-stream instead appends only the ids that are new in the batch).  Because the rows
-carry totals rather than increments, replaying a micro-batch after a failure
-writes the same values again, so results never double count.  No watermark
+emits the full current value of every key it touched.  The place metrics
+(one row per place) are upserted into a versioned ``TableStore`` table; the
+hashtag and host counts, which only grow, are appended per micro-batch and
+read as the largest value per key; the de-duplicating stream appends only
+the ids that are new in the batch.  Because the rows carry totals rather
+than increments, replaying a micro-batch after a failure writes the same
+values again (or nothing), so results never double count.  No watermark
 drops late rows in these jobs: a post collected days late still counts.
 
 The trending-hashtag job is the exception: it counts per hourly window of
@@ -62,6 +64,23 @@ def _upsert_sink(store: TableStore, table: str, keys: list[str], finish=None):
     return write
 
 
+def _append_sink(store: TableStore, table: str):
+    """A foreachBatch function that appends each micro-batch's updated rows.
+
+    Used for running counts, which only grow: the newest value of a key is its
+    largest, so readers take the maximum per key and the table is never
+    rewritten.  A replayed batch adds nothing.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store.append(batch, table, f"batch-{batch_id:010d}")
+    return write
+
+
+def _latest_counts(store: TableStore, table: str, keys: list[str], count: str) -> DataFrame:
+    parts = store.read_parts(table)
+    return parts.groupBy(*keys).agg(F.max(count).alias(count))
+
+
 def _run(stream: DataFrame, sink, checkpoint: str, available_now: bool,
          mode: str = "update") -> StreamingQuery:
     writer = (stream.writeStream.outputMode(mode).foreachBatch(sink)
@@ -107,12 +126,13 @@ def start_hashtag_counts(spark: SparkSession, source: str, out_dir: str,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     store = TableStore(spark, f"{out_dir}/tables")
     updates = hashtag_count_updates(read_post_stream(spark, source, max_files_per_trigger))
-    return _run(updates, _upsert_sink(store, "hashtags", ["place", "item"]),
-                f"{out_dir}/checkpoint", available_now)
+    return _run(updates, _append_sink(store, "hashtags"), f"{out_dir}/checkpoint", available_now)
 
 
 def read_hashtag_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return TableStore(spark, f"{out_dir}/tables").read("hashtags")
+    """Current (place, item, freq): the largest appended count of each key."""
+    return _latest_counts(TableStore(spark, f"{out_dir}/tables"), "hashtags",
+                          ["place", "item"], "freq")
 
 
 # --- domain counts ------------------------------------------------------------------
@@ -134,13 +154,14 @@ def start_domain_counts(spark: SparkSession, source: str, out_dir: str,
     """
     store = TableStore(spark, f"{out_dir}/tables")
     updates = host_count_updates(read_post_stream(spark, source, max_files_per_trigger))
-    return _run(updates, _upsert_sink(store, "place_hosts", ["place", "host"]),
-                f"{out_dir}/checkpoint", available_now)
+    return _run(updates, _append_sink(store, "place_hosts"), f"{out_dir}/checkpoint",
+                available_now)
 
 
 def read_domain_counts(spark: SparkSession, out_dir: str, rules: DataFrame) -> DataFrame:
     """Current (place, domain, freq) from the stored host counts."""
-    hosts = TableStore(spark, f"{out_dir}/tables").read("place_hosts")
+    hosts = _latest_counts(TableStore(spark, f"{out_dir}/tables"), "place_hosts",
+                           ["place", "host"], "n")
     return (D.resolve_domains(hosts, rules)
             .groupBy("place", F.col("domain").alias("item"))
             .agg(F.sum("n").alias("freq")))
