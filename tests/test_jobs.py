@@ -189,3 +189,38 @@ def test_profiles_from_stored_tables_equal_direct(spark, d):
                 assert w is not None and math.isclose(v, w), (key, c)
             else:
                 assert v == w, (key, c)
+
+
+def test_followers_median_and_top_tags_within_bounds(spark, d):
+    from collections import Counter
+
+    from . import brute
+    followers: dict = {}
+    tags: Counter = Counter()
+    for r in pq.read_table(f"{d}/posts.parquet").to_pylist():
+        p = r["place"]
+        if r["geo"] is not None or not p or p["country"] != "United States" or not p["full_name"]:
+            continue
+        name = p["full_name"]
+        if r["text"] is not None:
+            tags.update(brute.post_tags(r["text"]))
+        if len(name) > 4 and name[-4] == "," and r["user"] and r["user"]["followers_count"] is not None:
+            followers.setdefault(name[-2:], []).append(r["user"]["followers_count"])
+    got = {r["state"]: (r["n"], r["median"]) for r in jobs.approx_followers_median_by_state(spark, d).collect()}
+    assert got.keys() == followers.keys()
+    for state, values in followers.items():
+        values.sort()
+        n = len(values)
+        assert got[state][0] == n
+        ranks = [i + 1 for i, v in enumerate(values) if v == got[state][1]]
+        assert ranks and min(abs(k - math.ceil(0.5 * n)) for k in ranks) <= 0.01 * n + 1
+    total = sum(tags.values())
+    top = jobs.approx_top_hashtags(spark, d).collect()
+    assert len(top) <= 20 and [r["rank"] for r in top] == list(range(1, len(top) + 1))
+    for r in top:
+        assert abs(r["posts"] - tags[r["item"]]) <= 0.001 * total
+    twentieth = sorted(tags.values(), reverse=True)[min(19, len(tags) - 1)]
+    listed = {r["item"] for r in top}
+    for tag, n in tags.items():
+        if n > twentieth + 0.002 * total:
+            assert tag in listed, tag

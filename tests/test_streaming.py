@@ -132,3 +132,23 @@ def test_stream_jobs_equal_batch_on_odd_rows(spark, stream_name, batch_name, key
     d = tables_dir("odd")
     same(by_key(getattr(stream_jobs, stream_name)(spark, d), *keys),
          by_key(getattr(jobs, batch_name)(spark, d), *keys))
+
+
+def test_windowed_counts_never_exceed_exact_counts(spark, folder, parts):
+    from pyspark.sql import functions as F
+
+    from placelens import functions as PF
+    from placelens.operators.posts import us_posts
+    source = tempfile.mkdtemp(prefix="stream-src-")
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    write_parts(parts, source, 0)
+    S.start_windowed_hashtags(spark, source, out, max_files_per_trigger=3).awaitTermination()
+    got = by_key(S.read_windowed_hashtags(spark, out), "window_start", "place", "item")
+    posts = us_posts(T.read_table(spark, folder, T.POSTS), ["created_at"]).where("created_at IS NOT NULL")
+    exact = (posts.select(F.window("created_at", "1 hour").start.alias("window_start"), "place",
+                          F.explode(PF.hashtags(PF.ascii_lower(F.col("text")))).alias("item"))
+             .groupBy("window_start", "place", "item").agg(F.count(F.lit(1)).alias("posts")))
+    want = by_key(exact, "window_start", "place", "item")
+    assert got
+    for key, row in got.items():
+        assert key in want and row["posts"] <= want[key]["posts"], key
