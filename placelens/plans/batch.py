@@ -217,3 +217,40 @@ def read_daily_metrics(spark, out_dir: str) -> DataFrame:
     """The stored metric columns with the date of each place's last batch."""
     table = TableStore(spark, out_dir).read(DAILY_TABLE)
     return table.select("place", "batch_date", *M.METRIC_COLUMNS)
+
+
+def run_from_folder(spark, tables_dir: str, out_dir: str, daily: bool = False) -> DataFrame:
+    """Run the batch job (or the daily upserts) on a folder of input tables.
+
+    ``tables_dir`` holds ``posts``, ``stop_terms`` and ``domain_suffixes`` as
+    Parquet; ``out_dir`` is the table store's root on shared storage.
+    """
+    from placelens.sources import tables as T
+
+    raw = T.read_posts_table(spark, tables_dir)
+    stop = T.read_table(spark, tables_dir, T.STOP_TERMS)
+    suffixes = T.read_table(spark, tables_dir, T.DOMAIN_SUFFIXES)
+    if daily:
+        return apply_daily_batches(raw, stop, suffixes, out_dir)
+    return run_place_tables(raw, stop, suffixes, out_dir)
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line: ``spark-submit placelens/plans/batch.py TABLES_DIR OUT_DIR [--daily]``."""
+    import argparse
+
+    from placelens.session import get_session
+
+    parser = argparse.ArgumentParser(description="Compute and store the per-place tables.")
+    parser.add_argument("tables_dir", help="folder with posts, stop_terms and domain_suffixes")
+    parser.add_argument("out_dir", help="table store root on shared storage")
+    parser.add_argument("--daily", action="store_true",
+                        help="apply the posts day by day, one committed version per day")
+    args = parser.parse_args(argv)
+    spark = get_session("placelens-place-tables")
+    result = run_from_folder(spark, args.tables_dir, args.out_dir, args.daily)
+    print(f"stored tables for {result.count()} places under {args.out_dir}")
+
+
+if __name__ == "__main__":
+    main()
