@@ -92,9 +92,12 @@ def rank_frequencies(freq: DataFrame, partitions: int | None = None) -> DataFram
     """
     spark = freq.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_rows = (freq.select("place", "item", "freq")
-                   .repartitionByRange(n, F.col("place"), F.col("freq").desc(), F.col("item"))
+    order = [F.col("place"), F.col("freq").desc(), F.col("item")]
+    # Without a given count, AQE sizes the ranges to the data; coalescing
+    # only merges neighbouring ranges, so the partitions stay in order.
+    spread = (freq.select("place", "item", "freq").repartitionByRange(partitions, *order)
+              if partitions else freq.select("place", "item", "freq").repartitionByRange(*order))
+    sorted_rows = (spread
                    .sortWithinPartitions(F.col("place"), F.col("freq").desc(), F.col("item"))
                    .withColumn("_part", F.spark_partition_id())
                    .withColumn("_row", F.monotonically_increasing_id())
