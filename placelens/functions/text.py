@@ -15,13 +15,10 @@ from pyspark.sql import functions as F
 # Characters above U+007F; deleted, not transliterated ('Café' -> 'Cafe').
 NON_ASCII = r"[^\x00-\x7F]"
 
-# Sentence ends for the grade: a run of . ! ? followed by white space or the end.
-SENTENCE_END = r"[.!?]+(?:[ \t\r\n]|\z)"
-# The same on text that still holds characters above U+007F: they are skipped
-# inside the run, as if they had been deleted first.
+# Sentence ends for the grade: a run of . ! ? followed by white space or the
+# end, in the ASCII form of the text.  Matched on the text as it is, with
+# characters above U+007F skipped inside the run as if deleted first.
 RAW_SENTENCE_END = r"[.!?](?:[.!?]|[^\x00-\x7F])*(?:[ \t\r\n]|\z)"
-# What survives before words are taken: lower-case letters, digits, white space.
-NOT_WORD_OR_SPACE = r"[^a-z0-9 \t\r\n]"
 WORD = r"[a-z0-9]+"
 VOWEL_RUN = r"[aeiouy]+"
 # A word ending in 'e' after a character other than a, e, i, o, u, y, l.
@@ -30,12 +27,9 @@ SILENT_E = r"[b-df-hj-kmnp-tv-xz0-9]e\b"
 # vowel at all, and words whose only vowel run is a silent final 'e'.
 ZERO_SYLLABLE_WORD = r"\b(?:[b-df-hj-np-tv-xz0-9]+|[b-df-hj-np-tv-xz0-9]*[b-df-hj-kmnp-tv-xz0-9]e)\b"
 
-# Links that end a term chunk, up to the next white space.
-LINK = r"https?://[^ \t\r\n]*"
-# Anything but letters, digits and spaces ends a term chunk.
-TERM_BREAK = r"[^a-z0-9 ]+"
-# Both in one pass, apostrophes left for the next step: a link, or a run of
-# characters other than letters, digits, spaces and apostrophes.
+# What ends a term chunk: a link up to the next white space, or a run of
+# characters other than letters, digits and spaces.  Apostrophes are left out
+# of the run here because they are deleted, not broken at, in the next step.
 LINK_OR_BREAK = r"https?://[^ \t\r\n]*|[^a-z0-9 ']+"
 CHUNK_MARK = "|"
 
