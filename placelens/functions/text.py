@@ -12,7 +12,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters above U+007F; deleted, not transliterated ('Café' -> 'Cafe').
+# Characters above U+007F; deleted, not transliterated ('Café' -> 'Caf').
 NON_ASCII = r"[^\x00-\x7F]"
 
 # Sentence ends for the grade: a run of . ! ? followed by white space or the
