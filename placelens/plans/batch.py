@@ -65,14 +65,36 @@ def measured_posts(raw: DataFrame, stop_pattern: str | None,
     return TX.with_terms(TX.with_grade(measured), stop_pattern).drop("text")
 
 
+def _pack(freq: DataFrame, list_name: str, keys: list[str], page_size: int | None) -> DataFrame:
+    if page_size:
+        return FQ.pack_frequencies_paged(freq, page_size, list_name, "freqlist")
+    return FQ.pack_frequencies(freq, list_name, "freqlist", keys)
+
+
+def _fill(packed: DataFrame, places: DataFrame, list_name: str, keys: list[str],
+          page_size: int | None) -> DataFrame:
+    filled = FQ.fill_empty_places(packed.drop("page") if page_size else packed,
+                                  places, list_name, "freqlist", keys)
+    if not page_size:
+        return filled
+    # Places without items get one page holding the empty lists.
+    empty = (filled.join(packed.select("place").distinct(), "place", "left_anti")
+             .withColumn("page", F.lit(1)))
+    return packed.unionByName(empty.select(*packed.columns))
+
+
 def place_tables(measured: DataFrame, stop_terms: DataFrame, rules: DataFrame,
-                 keys: list[str] | None = None) -> dict[str, DataFrame]:
+                 keys: list[str] | None = None, page_size: int | None = None) -> dict[str, DataFrame]:
     """Every per-place table from measured posts (see ``measured_posts``).
 
     ``keys`` groups by more than the place, e.g. ``["day", "place"]`` to get
-    every day's tables from one pass.
+    every day's tables from one pass.  ``page_size`` stores the keyword,
+    hashtag and domain lists as pages of at most that many items, one row per
+    (place, page), so no stored row grows with a place's vocabulary.
     """
     keys = keys or ["place"]
+    if page_size and keys != ["place"]:
+        raise ValueError("paged lists are keyed by place only")
     places = measured.select(*keys)
     metrics = M.place_partials(measured, keys).select(*keys, *M.means_from_partials())
 
@@ -80,19 +102,17 @@ def place_tables(measured: DataFrame, stop_terms: DataFrame, rules: DataFrame,
     kw = (term_rows.groupBy(*keys, F.col("t.item").alias("item"))
           .agg(F.sum("t.freq").alias("freq")))
     kw = TX.remove_stop_terms(kw, stop_terms)
-    keywords = FQ.fill_empty_places(FQ.pack_frequencies(kw, "wordlist", "freqlist", keys),
-                                    places, "wordlist", "freqlist", keys)
+    keywords = _fill(_pack(kw, "wordlist", keys, page_size), places, "wordlist", keys, page_size)
 
     tag_rows = measured.select(*keys, F.explode("tags").alias("item"))
     tags = tag_rows.groupBy(*keys, "item").agg(F.count(F.lit(1)).alias("freq"))
-    hashtags = FQ.fill_empty_places(FQ.pack_frequencies(tags, "hashlist", "freqlist", keys),
-                                    places, "hashlist", "freqlist", keys)
+    hashtags = _fill(_pack(tags, "hashlist", keys, page_size), places, "hashlist", keys, page_size)
 
     per_host = (measured.where(F.col("host").isNotNull() & (F.col("host") != ""))
                 .groupBy(*keys, "host").agg(F.count(F.lit(1)).alias("n")))
     dom = (D.resolve_domains(per_host, rules)
            .groupBy(*keys, F.col("domain").alias("item")).agg(F.sum("n").alias("freq")))
-    domains = FQ.pack_frequencies(dom, "wordlist", "freqlist", keys)
+    domains = _pack(dom, "wordlist", keys, page_size)
 
     out = {name: metrics.select(*keys, col) for name, col in METRIC_TABLES.items()}
     out.update({KEYWORDS: keywords, HASHTAGS: hashtags, DOMAINS: domains,
@@ -128,13 +148,15 @@ def _write_all(store: TableStore, tables: dict[str, DataFrame], names: list[str]
 
 
 def run_place_tables(raw: DataFrame, stop_terms: DataFrame, suffix_lines: DataFrame,
-                     out_dir: str) -> DataFrame:
+                     out_dir: str, page_size: int | None = None) -> DataFrame:
     """The batch job: posts in, seven keyed tables out, the wide view returned.
 
     ``raw`` holds nested posts, ``suffix_lines`` the raw public suffix list,
     and ``out_dir`` is the table store's root on shared storage.  The posts
     are scanned once: the narrow measured projection is persisted for the
-    four aggregations that read it.
+    four aggregations that read it.  With ``page_size`` the three list tables
+    are stored as (place, page) rows and the stored metric table is returned
+    instead of the wide view.
     """
     spark = raw.sparkSession
     rules = D.suffix_rules(suffix_lines)
@@ -144,14 +166,25 @@ def run_place_tables(raw: DataFrame, stop_terms: DataFrame, suffix_lines: DataFr
         # Fill the cache once before the table jobs start side by side, so they
         # do not each compute the same partitions.
         measured.count()
-        tables = place_tables(measured, stop_terms, rules)
+        tables = place_tables(measured, stop_terms, rules, page_size=page_size)
         store = TableStore(spark, out_dir)
         _write_all(store, tables, ALL_TABLES, None)
     finally:
         measured.unpersist()
+    if page_size:
+        return wide_place_tables_metrics(spark, out_dir)
     return read_place_tables(spark, out_dir)
 
 
+def wide_place_tables_metrics(spark, out_dir: str) -> DataFrame:
+    """The four stored metric tables side by side, one row per place."""
+    store = TableStore(spark, out_dir)
+    wide = store.read("avggradebycity")
+    for name in ["avgtweetlengthbycity", "avgfollowersbycity", "avgstatusesbycity"]:
+        wide = wide.join(store.read(name), "place", "full")
+    return wide.select("place", *M.METRIC_COLUMNS)
+
+
 def read_place_tables(spark, out_dir: str) -> DataFrame:
     """The wide view over the newest committed version of each stored table."""
     store = TableStore(spark, out_dir)
@@ -219,7 +252,8 @@ def read_daily_metrics(spark, out_dir: str) -> DataFrame:
     return table.select("place", "batch_date", *M.METRIC_COLUMNS)
 
 
-def run_from_folder(spark, tables_dir: str, out_dir: str, daily: bool = False) -> DataFrame:
+def run_from_folder(spark, tables_dir: str, out_dir: str, daily: bool = False,
+                    page_size: int | None = None) -> DataFrame:
     """Run the batch job (or the daily upserts) on a folder of input tables.
 
     ``tables_dir`` holds ``posts``, ``stop_terms`` and ``domain_suffixes`` as
@@ -232,11 +266,12 @@ def run_from_folder(spark, tables_dir: str, out_dir: str, daily: bool = False) -
     suffixes = T.read_table(spark, tables_dir, T.DOMAIN_SUFFIXES)
     if daily:
         return apply_daily_batches(raw, stop, suffixes, out_dir)
-    return run_place_tables(raw, stop, suffixes, out_dir)
+    return run_place_tables(raw, stop, suffixes, out_dir, page_size=page_size)
 
 
 def main(argv: list[str] | None = None) -> None:
-    """Command line: ``spark-submit placelens/plans/batch.py TABLES_DIR OUT_DIR [--daily]``."""
+    """Command line: ``spark-submit placelens/plans/batch.py TABLES_DIR OUT_DIR [--daily]
+    [--page-size N]``."""
     import argparse
 
     from placelens.session import get_session
@@ -246,9 +281,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("out_dir", help="table store root on shared storage")
     parser.add_argument("--daily", action="store_true",
                         help="apply the posts day by day, one committed version per day")
+    parser.add_argument("--page-size", type=int, default=None,
+                        help="store the list tables as (place, page) rows of at most N items")
     args = parser.parse_args(argv)
     spark = get_session("placelens-place-tables")
-    result = run_from_folder(spark, args.tables_dir, args.out_dir, args.daily)
+    result = run_from_folder(spark, args.tables_dir, args.out_dir, args.daily, args.page_size)
     print(f"stored tables for {result.count()} places under {args.out_dir}")
 
 

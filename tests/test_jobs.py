@@ -224,3 +224,30 @@ def test_followers_median_and_top_tags_within_bounds(spark, d):
     for tag, n in tags.items():
         if n > twentieth + 0.002 * total:
             assert tag in listed, tag
+
+
+def test_batch_job_with_paged_lists(spark, d):
+    raw = T.read_table(spark, d, T.POSTS)
+    stop = T.read_table(spark, d, T.STOP_TERMS)
+    rules = T.read_table(spark, d, T.DOMAIN_SUFFIXES)
+    whole = by_key(B.run_place_tables(raw, stop, rules, tempfile.mkdtemp(prefix="tables-")), "place")
+    out = tempfile.mkdtemp(prefix="paged-")
+    metrics = B.run_place_tables(raw, stop, rules, out, page_size=5)
+    assert {k for k in by_key(metrics, "place")} == set(whole)
+    store = TableStore(spark, out)
+    for table, column, wide_list, wide_freqs in [
+            (B.KEYWORDS, "wordlist", "wordlist", "keyword_freqs"),
+            (B.HASHTAGS, "hashlist", "hashlist", "hashtag_freqs"),
+            (B.DOMAINS, "wordlist", "domainlist", "domain_freqs")]:
+        pages: dict = {}
+        for r in store.read(table).collect():
+            assert len(r[column]) <= 5
+            pages.setdefault(r["place"], []).append((r["page"], r[column], r["freqlist"]))
+        for (place,), row in whole.items():
+            if row[wide_list] is None:
+                assert place not in pages
+                continue
+            entries = sorted(pages[place])
+            assert [p for p, _, _ in entries] == list(range(1, len(entries) + 1))
+            assert sum((w for _, w, _ in entries), []) == row[wide_list], (table, place)
+            assert sum((f for _, _, f in entries), []) == row[wide_freqs], (table, place)
