@@ -111,3 +111,26 @@ def retweet_share_by_place(posts: DataFrame) -> DataFrame:
     agg = posts.groupBy("place").agg(F.count(F.lit(1)).alias("posts"),
                                      F.count(F.when(is_rt, 1)).alias("retweets"))
     return agg.withColumn("share", F.col("retweets") / F.col("posts"))
+
+
+def trending_hashtags_by_place(posts: DataFrame, k: int = 10, days: int = 7) -> DataFrame:
+    """Hashtags whose use in a place rose most on a day of writing.
+
+    baseline = the tag's posts in the place over the ``days`` previous UTC
+    days divided by ``days`` (days without posts count as 0); lift = the day's
+    posts minus the baseline.  The ``k`` largest positive lifts per place and
+    day are kept, ties broken by tag.  The baseline window runs over each
+    (place, tag) series of at most one row per day, and the top ``k`` is cut
+    per task before the shuffle by place and day.
+    """
+    daily = daily_hashtags_by_place(posts).withColumn("_d", F.unix_date("day"))
+    history = (Window.partitionBy("place", "item").orderBy("_d")
+               .rangeBetween(-days, -1))
+    scored = (daily.withColumn("baseline",
+                               F.coalesce(F.sum("posts").over(history), F.lit(0)) / F.lit(float(days)))
+              .withColumn("lift", F.col("posts") - F.col("baseline"))
+              .where(F.col("lift") > 0))
+    top = Window.partitionBy("place", "day").orderBy(F.col("lift").desc(), F.col("item").asc())
+    return (scored.withColumn("rank", F.row_number().over(top)).where(F.col("rank") <= k)
+            .select("place", "day", F.col("rank").cast("int").alias("rank"), "item", "posts",
+                    "baseline", "lift"))

@@ -341,6 +341,10 @@ def mentions_by_place(spark: SparkSession, d: str) -> DataFrame:
     return AC.mentions_by_place(_us(spark, d))
 
 
+def trending_hashtags_by_place(spark: SparkSession, d: str) -> DataFrame:
+    return AC.trending_hashtags_by_place(_us(spark, d, ["created_at"]))
+
+
 def retweet_share_by_place(spark: SparkSession, d: str) -> DataFrame:
     return AC.retweet_share_by_place(_us(spark, d))
 
