@@ -40,7 +40,8 @@ def test_scan_reads_only_needed_fields(spark):
 
 
 @pytest.mark.parametrize("name", ["top_keywords_by_place", "top_hashtags_by_place",
-                                  "top_domains_by_place", "hourly_top_hashtags"])
+                                  "top_domains_by_place", "hourly_top_hashtags",
+                                  "trending_hashtags_by_place"])
 def test_top_k_limits_before_shuffle(spark, name):
     df = getattr(jobs, name)(spark, tables_dir("sf0.001"))
     df._jdf.queryExecution().executedPlan()
@@ -51,7 +52,8 @@ def test_top_k_limits_before_shuffle(spark, name):
 @pytest.mark.parametrize("name", ["place_metrics", "keywords_by_place", "hashtags_by_place",
                                   "domains_by_place", "post_domains", "unmatched_places",
                                   "city_shaped_places", "daily_place_activity",
-                                  "state_post_metrics", "dedup_posts"])
+                                  "state_post_metrics", "dedup_posts",
+                                  "trending_hashtags_by_place", "mentions_by_place"])
 def test_posts_are_read_once(spark, name):
     # duplicate_posts is left out on purpose: it reads the ids alone first and
     # then only the rows of repeated ids, to count distinct rows exactly.
