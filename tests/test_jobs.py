@@ -251,3 +251,11 @@ def test_batch_job_with_paged_lists(spark, d):
             assert [p for p, _, _ in entries] == list(range(1, len(entries) + 1))
             assert sum((w for _, w, _ in entries), []) == row[wide_list], (table, place)
             assert sum((f for _, _, f in entries), []) == row[wide_freqs], (table, place)
+
+
+def test_command_line_entry_writes_the_tables(spark, capsys):
+    out = tempfile.mkdtemp(prefix="cli-")
+    B.main([tables_dir("sf0.001"), out])
+    assert "stored tables for" in capsys.readouterr().out
+    store = TableStore(spark, out)
+    assert all(store.latest(t) is not None for t in B.ALL_TABLES)
