@@ -69,22 +69,27 @@ def ingest_post_lines(spark: SparkSession, d: str) -> DataFrame:
 
 
 def bad_line_report(spark: SparkSession, d: str) -> DataFrame:
+    """Lines and files per reason (empty, malformed, notice, not_post, post), to watch ingestion."""
     return J.bad_line_report(_lines(spark, d))
 
 
 def us_posts(spark: SparkSession, d: str) -> DataFrame:
+    """The analysed population: place-only posts tagged with a United States place, flattened."""
     return _us(spark, d)
 
 
 def split_by_geo(spark: SparkSession, d: str) -> DataFrame:
+    """Posts with exact coordinates, with place, country, latitude and longitude."""
     return P.located_posts(_raw(spark, d))
 
 
 def linked_posts(spark: SparkSession, d: str) -> DataFrame:
+    """Analysed posts with at least one link, with the link count and the first link."""
     return P.linked_posts(_us(spark, d))
 
 
 def duplicate_posts(spark: SparkSession, d: str) -> DataFrame:
+    """Ids stored more than once, with copies, distinct versions and collection span."""
     return P.duplicate_posts(_raw(spark, d))
 
 
@@ -96,84 +101,103 @@ def dedup_posts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def place_key_report(spark: SparkSession, d: str) -> DataFrame:
+    """Rows per place key and country, flagging keys that are not city-shaped or not ASCII."""
     return P.place_key_report(_raw(spark, d))
 
 
 # --- per-post text ---------------------------------------------------------------
 
 def ascii_text(spark: SparkSession, d: str) -> DataFrame:
+    """Post text with non-ASCII characters deleted, and lower-cased: what text metrics read."""
     return TX.ascii_text(_us(spark, d))
 
 
 def post_lengths(spark: SparkSession, d: str) -> DataFrame:
+    """ASCII length of every analysed post, the basis of the mean post length."""
     return TX.post_lengths(_us(spark, d))
 
 
 def post_word_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Words of every analysed post; a post without words cannot be graded."""
     return TX.post_word_counts(_us(spark, d))
 
 
 def post_grades(spark: SparkSession, d: str) -> DataFrame:
+    """Flesch-Kincaid grade of every analysed post, in whole tenths and as a number."""
     return TX.post_grades(_us(spark, d))
 
 
 def post_hashtags(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct hashtags of every analysed post, split at single spaces."""
     return TX.post_hashtags(_us(spark, d))
 
 
 def post_terms(spark: SparkSession, d: str) -> DataFrame:
+    """Key phrases and repeated words of every analysed post, with their in-post counts."""
     return TX.post_terms(_us(spark, d), _stop(spark, d))
 
 
 def post_domains(spark: SparkSession, d: str) -> DataFrame:
+    """Domain label of every linked post's first link, without subdomain or suffix."""
     return D.post_domains(_us(spark, d), _rules(spark, d))
 
 
 def stop_list(spark: SparkSession, d: str) -> DataFrame:
+    """The stop list normalised once (trimmed, lower-cased, apostrophes deleted, distinct)."""
     return TX.stop_list(_stop(spark, d))
 
 
 def suffix_rules(spark: SparkSession, d: str) -> DataFrame:
+    """The raw public suffix list as typed rules: plain, wildcard and exception."""
     return _rules(spark, d)
 
 
 # --- per-place metrics -------------------------------------------------------------
 
 def avg_grade_by_place(spark: SparkSession, d: str) -> DataFrame:
+    """Mean reading grade per place, the main metric of the map page."""
     return M.avg_grade_by_place(_us(spark, d))
 
 
 def avg_length_by_place(spark: SparkSession, d: str) -> DataFrame:
+    """Mean ASCII post length per place."""
     return M.avg_length_by_place(_us(spark, d))
 
 
 def avg_followers_by_place(spark: SparkSession, d: str) -> DataFrame:
+    """Mean author follower count per place, one weight per post."""
     return M.avg_followers_by_place(_us(spark, d))
 
 
 def avg_statuses_by_place(spark: SparkSession, d: str) -> DataFrame:
+    """Mean author status count per place, one weight per post."""
     return M.avg_statuses_by_place(_us(spark, d))
 
 
 def place_metrics(spark: SparkSession, d: str) -> DataFrame:
+    """All four per-place means from one aggregate."""
     return M.place_metrics(_us(spark, d))
 
 
 def state_post_metrics(spark: SparkSession, d: str) -> DataFrame:
+    """Post metrics pooled per state over its city-shaped places."""
     return M.state_post_metrics(_us(spark, d))
 
 
 def city_shaped_places(spark: SparkSession, d: str) -> DataFrame:
+    """Each place with the 'City, ST' test, its state code and its post count."""
     return M.city_shaped_places(_us(spark, d))
 
 
 # --- frequencies ---------------------------------------------------------------------
 
 def keywords_by_place(spark: SparkSession, d: str) -> DataFrame:
+    """Occurrences of each key term or phrase per place, stop entries removed."""
     return FQ.keywords_by_place(_us(spark, d), _stop(spark, d))
 
 
 def remove_stop_terms(spark: SparkSession, d: str) -> DataFrame:
+    """Per-place term sums without the items equal to a stop entry."""
     stop = _stop(spark, d)
     terms = TX.post_terms(_us(spark, d), stop)
     summed = terms.groupBy("place", "item").agg(F.sum("freq").alias("freq"))
@@ -189,56 +213,68 @@ def merge_frequencies(spark: SparkSession, d: str) -> DataFrame:
 
 
 def hashtags_by_place(spark: SparkSession, d: str) -> DataFrame:
+    """Posts per place and hashtag."""
     return FQ.hashtags_by_place(_us(spark, d))
 
 
 def domains_by_place(spark: SparkSession, d: str) -> DataFrame:
+    """Linked posts per place and first-link domain."""
     return D.domains_by_place(_us(spark, d), _rules(spark, d))
 
 
 def ranked_keywords(spark: SparkSession, d: str) -> DataFrame:
+    """Every keyword ranked within its place, skew-safe."""
     return FQ.rank_frequencies(keywords_by_place(spark, d))
 
 
 def packed_keywords(spark: SparkSession, d: str) -> DataFrame:
+    """One row per place with its full ordered keyword list and counts."""
     posts = _us(spark, d)
     packed = FQ.pack_frequencies(FQ.keywords_by_place(posts, _stop(spark, d)))
     return FQ.fill_empty_places(packed, posts)
 
 
 def packed_hashtags(spark: SparkSession, d: str) -> DataFrame:
+    """One row per place with its full ordered hashtag list and post counts."""
     posts = _us(spark, d)
     packed = FQ.pack_frequencies(FQ.hashtags_by_place(posts), "hashlist", "freqlist")
     return FQ.fill_empty_places(packed, posts, "hashlist", "freqlist")
 
 
 def packed_domains(spark: SparkSession, d: str) -> DataFrame:
+    """One row per linked place with its full ordered domain list and counts."""
     return FQ.pack_frequencies(domains_by_place(spark, d))
 
 
 def top_keywords_by_place(spark: SparkSession, d: str) -> DataFrame:
+    """The ten most frequent key terms of every place."""
     return FQ.top_k_by_place(keywords_by_place(spark, d), 10)
 
 
 def top_hashtags_by_place(spark: SparkSession, d: str) -> DataFrame:
+    """The ten most used hashtags of every place."""
     return FQ.top_k_by_place(hashtags_by_place(spark, d), 10)
 
 
 def top_domains_by_place(spark: SparkSession, d: str) -> DataFrame:
+    """The ten most linked domains of every place."""
     return FQ.top_k_by_place(domains_by_place(spark, d), 10)
 
 
 def top_domain_labels(spark: SparkSession, d: str) -> DataFrame:
+    """'domain -- count' labels of each place's ten most linked domains."""
     return FQ.label_top_items(top_domains_by_place(spark, d))
 
 
 # --- census and reports --------------------------------------------------------------
 
 def census_by_city(spark: SparkSession, d: str) -> DataFrame:
+    """Household-weighted income and total population per census place."""
     return CE.census_by_city(_tracts(spark, d))
 
 
 def census_by_state(spark: SparkSession, d: str) -> DataFrame:
+    """Household-weighted income per state of city-shaped census places."""
     return CE.census_by_state(_tracts(spark, d))
 
 
@@ -260,10 +296,12 @@ def census_rollup(spark: SparkSession, d: str) -> DataFrame:
 
 
 def lookup_place(spark: SparkSession, d: str) -> DataFrame:
+    """Each look-up request's place key and whether posts exist for it."""
     return R.lookup_place(T.read_table(spark, d, T.PROFILE_REQUESTS), _us(spark, d))
 
 
 def city_profiles(spark: SparkSession, d: str) -> DataFrame:
+    """Every look-up answered with metrics, census values and top domains."""
     posts = _us(spark, d)
     top = FQ.label_top_items(FQ.top_k_by_place(D.domains_by_place(posts, _rules(spark, d)), 10))
     return R.city_profiles(T.read_table(spark, d, T.PROFILE_REQUESTS), M.place_metrics(posts),
@@ -271,81 +309,99 @@ def city_profiles(spark: SparkSession, d: str) -> DataFrame:
 
 
 def formatted_city_profiles(spark: SparkSession, d: str) -> DataFrame:
+    """City profiles as display strings, 'No Data' for every gap."""
     return R.format_profiles(city_profiles(spark, d))
 
 
 def compare_with_census(spark: SparkSession, d: str) -> DataFrame:
+    """Post metrics beside census income and population, places on both sides."""
     return R.compare_with_census(M.place_metrics(_us(spark, d)),
                                  CE.census_by_city(_tracts(spark, d)))
 
 
 def unmatched_places(spark: SparkSession, d: str) -> DataFrame:
+    """City places with posts but no census rows, and census places without posts."""
     return R.unmatched_places(_us(spark, d), CE.census_by_city(_tracts(spark, d)))
 
 
 def state_income_map(spark: SparkSession, d: str) -> DataFrame:
+    """State incomes as map regions ('US-' plus the state code)."""
     return R.state_income_map(CE.census_by_state(_tracts(spark, d)))
 
 
 def city_income_list(spark: SparkSession, d: str) -> DataFrame:
+    """Every census place with income and population, names in ASCII."""
     return R.city_income_list(CE.census_by_city(_tracts(spark, d)))
 
 
 def city_grade_map(spark: SparkSession, d: str) -> DataFrame:
+    """Graded city-shaped places with their mean grade, names in ASCII."""
     return R.city_grade_map(M.avg_grade_by_place(_us(spark, d)))
 
 
 def overview_datasets(spark: SparkSession, d: str) -> DataFrame:
+    """The three map data sets in one table."""
     tracts = _tracts(spark, d)
     return R.overview_datasets(CE.census_by_state(tracts), CE.census_by_city(tracts),
                                M.avg_grade_by_place(_us(spark, d)))
 
 
 def state_income_drilldown(spark: SparkSession, d: str) -> DataFrame:
+    """For each map click, the state's cities with income and population."""
     return R.state_income_drilldown(T.read_table(spark, d, T.DRILLDOWN_REQUESTS),
                                     city_income_list(spark, d))
 
 
 def state_grade_drilldown(spark: SparkSession, d: str) -> DataFrame:
+    """For each map click, the state's graded cities."""
     return R.state_grade_drilldown(T.read_table(spark, d, T.DRILLDOWN_REQUESTS),
                                    city_grade_map(spark, d))
 
 
 def grade_income_correlation_by_state(spark: SparkSession, d: str) -> DataFrame:
+    """Correlation of city grade and income per state."""
     return MO.grade_income_correlation_by_state(compare_with_census(spark, d))
 
 
 def income_from_post_metrics(spark: SparkSession, d: str) -> DataFrame:
+    """Linear model of city income on the four post metrics, with its R squared."""
     return MO.income_from_post_metrics(compare_with_census(spark, d))
 
 
 # --- time-based views ------------------------------------------------------------------
 
 def late_posts_by_day(spark: SparkSession, d: str) -> DataFrame:
+    """Collection lag per UTC collection day, to size a stream's lateness allowance."""
     return AC.late_posts_by_day(_raw(spark, d))
 
 
 def daily_hashtags_by_place(spark: SparkSession, d: str) -> DataFrame:
+    """Posts per place, UTC day of writing and hashtag."""
     return AC.daily_hashtags_by_place(_us(spark, d, ["created_at"]))
 
 
 def hourly_top_hashtags(spark: SparkSession, d: str) -> DataFrame:
+    """The twenty most used hashtags of every UTC hour of writing."""
     return AC.hourly_top_hashtags(_us(spark, d, ["created_at"]))
 
 
 def daily_place_activity(spark: SparkSession, d: str) -> DataFrame:
+    """Posts, distinct authors and linked posts per place and day of writing."""
     return AC.daily_place_activity(_us(spark, d, ["created_at", "user.id AS user_id"]))
 
 
 def mentions_by_place(spark: SparkSession, d: str) -> DataFrame:
+    """Posts per place and mentioned account."""
     return AC.mentions_by_place(_us(spark, d))
 
 
 def trending_hashtags_by_place(spark: SparkSession, d: str) -> DataFrame:
+    """Per place and day, the hashtags that rose most over their last seven days."""
     return AC.trending_hashtags_by_place(_us(spark, d, ["created_at"]))
 
 
 def retweet_share_by_place(spark: SparkSession, d: str) -> DataFrame:
+    """Posts, retweets and the retweet share per place."""
     return AC.retweet_share_by_place(_us(spark, d))
 
 
@@ -355,24 +411,29 @@ def ranked_hashtags(spark: SparkSession, d: str) -> DataFrame:
 
 
 def language_mix_by_place(spark: SparkSession, d: str) -> DataFrame:
+    """Posts per place and language code, with their share of the place."""
     return AC.language_mix_by_place(_us(spark, d, ["lang"]))
 
 
 # --- approximate -----------------------------------------------------------------------
 
 def approx_distinct_authors_by_place(spark: SparkSession, d: str) -> DataFrame:
+    """Estimated distinct authors per place (HyperLogLog++), with exact post counts."""
     return AP.approx_distinct_authors_by_place(_us(spark, d, ["user.id AS user_id"]))
 
 
 def approx_grade_quantiles_by_place(spark: SparkSession, d: str) -> DataFrame:
+    """Approximate median and 90th percentile of grade per place."""
     return AP.approx_grade_quantiles_by_place(TX.post_grades(_us(spark, d)))
 
 
 def approx_top_hashtags(spark: SparkSession, d: str) -> DataFrame:
+    """The twenty most used hashtags over all analysed posts."""
     return AP.approx_top_hashtags(_us(spark, d))
 
 
 def approx_followers_median_by_state(spark: SparkSession, d: str) -> DataFrame:
+    """Approximate per-post median follower count per state."""
     return AP.approx_followers_median_by_state(_us(spark, d))
 
 
