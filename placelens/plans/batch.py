@@ -73,14 +73,14 @@ def _pack(freq: DataFrame, list_name: str, keys: list[str], page_size: int | Non
 
 def _fill(packed: DataFrame, places: DataFrame, list_name: str, keys: list[str],
           page_size: int | None) -> DataFrame:
-    filled = FQ.fill_empty_places(packed.drop("page") if page_size else packed,
-                                  places, list_name, "freqlist", keys)
+    """Give places without items the lists [''] and [0] (as page 1 when paged)."""
     if not page_size:
-        return filled
-    # Places without items get one page holding the empty lists.
-    empty = (filled.join(packed.select("place").distinct(), "place", "left_anti")
-             .withColumn("page", F.lit(1)))
-    return packed.unionByName(empty.select(*packed.columns))
+        return FQ.fill_empty_places(packed, places, list_name, "freqlist", keys)
+    empty = (places.select("place").distinct()
+             .join(packed.select("place"), "place", "left_anti")
+             .select("place", F.lit(1).alias("page"), F.array(F.lit("")).alias(list_name),
+                     F.array(F.lit(0).cast("long")).alias("freqlist")))
+    return packed.unionByName(empty)
 
 
 def place_tables(measured: DataFrame, stop_terms: DataFrame, rules: DataFrame,
