@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from placelens.operators import text as TX
 
 from . import brute
@@ -54,3 +56,25 @@ def test_terms_and_tags_match_python(spark):
     for i, t in enumerate(texts):
         assert got_terms.get(i, {}) == dict(brute.post_items(t, set(stop_words))), repr(t)
         assert got_tags.get(i, set()) == brute.post_tags(t), repr(t)
+
+
+@pytest.mark.parametrize("seed", [5, 6, 7])
+def test_domains_match_python_on_generated_hosts(spark, seed):
+    from placelens.operators import domains as D
+    rng = random.Random(seed)
+    labels = ["a", "b", "co", "uk", "com", "www", "ck", "jp", "ne", "x1", "shop", "BLOG"]
+    rules = sorted({rng.choice(["", "*.", "!"]) + ".".join(rng.choice(labels[:10]) for _ in range(rng.randint(1, 2)))
+                    for _ in range(25)})
+    urls = ["http://192.168.1.2/x", "https://printer/", "https://user:pw@A.B.CO.UK:80/x",
+            "www..com", "https://.com/", "ftp://a.b.ck"]
+    for _ in range(400):
+        host = ".".join(rng.choice(labels) for _ in range(rng.randint(1, 5)))
+        urls.append(rng.choice(["https://", "http://", "", "HTTP://u@"]) + host
+                    + rng.choice(["", "/", "/p?q=1", ":8080/x", "#f"]))
+    rule_df = spark.createDataFrame([(i + 1, r) for i, r in enumerate(rules)], "line_no int, rule string")
+    posts = spark.createDataFrame([(i, "P", [u]) for i, u in enumerate(urls)],
+                                  "id long, place string, urls array<string>")
+    got = {r["id"]: r["domain"] for r in D.post_domains(posts, D.suffix_rules(rule_df)).collect()}
+    parsed = brute.parse_rules(rules)
+    for i, u in enumerate(urls):
+        assert got.get(i) == brute.url_domain(u, parsed), (u, rules)
