@@ -259,3 +259,10 @@ def test_command_line_entry_writes_the_tables(spark, capsys):
     assert "stored tables for" in capsys.readouterr().out
     store = TableStore(spark, out)
     assert all(store.latest(t) is not None for t in B.ALL_TABLES)
+
+
+def test_rank_frequencies_is_repeatable(spark, d):
+    freq = jobs.hashtags_by_place(spark, d)
+    first = by_key(FQ.rank_frequencies(freq, 6), "place", "item")
+    second = by_key(FQ.rank_frequencies(freq, 4), "place", "item")
+    assert first == second

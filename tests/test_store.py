@@ -88,3 +88,14 @@ def test_append_parts_skip_replays_and_unfinished_parts(spark):
         f.write(b"not parquet")
     assert sorted(store.parts("log")) == ["batch-1", "batch-2"]
     assert rows(store.read_parts("log")) == [(1, "a"), (2, "b")]
+
+
+def test_json_posts_inferred_schema(spark):
+    from placelens.sources.tables import read_posts_json
+    folder = tempfile.mkdtemp(prefix="json-")
+    # Made-up collector line with one link.
+    with open(os.path.join(folder, "part.jsonl"), "w") as f:
+        f.write('{"id": 1, "text": "hi", "entities": {"urls": [{"expanded_url": "http://a.com"}]}}\n')
+    df = read_posts_json(spark, folder, infer=True)
+    row = df.collect()[0]
+    assert row["id"] == 1 and row["entities"]["urls"][0]["expanded_url"] == "http://a.com"
