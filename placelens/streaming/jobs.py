@@ -16,36 +16,36 @@ from placelens.sources import tables as T
 from placelens.streaming import place_streams as S
 
 
-def _posts_source(d: str) -> str:
-    return T.table_path(d, T.POSTS)
+def _posts_source(tables_dir: str) -> str:
+    return T.table_path(tables_dir, T.POSTS)
 
 
-def streaming_place_tables(spark: SparkSession, d: str) -> DataFrame:
+def streaming_place_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_work_dir(spark, "stream-place-tables")
-    S.start_place_tables(spark, _posts_source(d), out).awaitTermination()
+    S.start_place_tables(spark, _posts_source(tables_dir), out).awaitTermination()
     return S.read_place_tables(spark, out)
 
 
-def streaming_hashtag_counts(spark: SparkSession, d: str) -> DataFrame:
+def streaming_hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_work_dir(spark, "stream-hashtags")
-    S.start_hashtag_counts(spark, _posts_source(d), out).awaitTermination()
+    S.start_hashtag_counts(spark, _posts_source(tables_dir), out).awaitTermination()
     return S.read_hashtag_counts(spark, out)
 
 
-def streaming_domain_counts(spark: SparkSession, d: str) -> DataFrame:
+def streaming_domain_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_work_dir(spark, "stream-domains")
-    S.start_domain_counts(spark, _posts_source(d), out).awaitTermination()
-    rules = suffix_rules(T.read_table(spark, d, T.DOMAIN_SUFFIXES))
+    S.start_domain_counts(spark, _posts_source(tables_dir), out).awaitTermination()
+    rules = suffix_rules(T.read_table(spark, tables_dir, T.DOMAIN_SUFFIXES))
     return S.read_domain_counts(spark, out, rules)
 
 
-def streaming_dedup_posts(spark: SparkSession, d: str) -> DataFrame:
+def streaming_dedup_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_work_dir(spark, "stream-dedup")
-    S.start_dedup_posts(spark, _posts_source(d), out).awaitTermination()
+    S.start_dedup_posts(spark, _posts_source(tables_dir), out).awaitTermination()
     return S.read_dedup_posts(spark, out)
 
 
-def streaming_windowed_hashtags(spark: SparkSession, d: str) -> DataFrame:
+def streaming_windowed_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_work_dir(spark, "stream-windows")
-    S.start_windowed_hashtags(spark, _posts_source(d), out).awaitTermination()
+    S.start_windowed_hashtags(spark, _posts_source(tables_dir), out).awaitTermination()
     return S.read_windowed_hashtags(spark, out)
