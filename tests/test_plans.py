@@ -64,3 +64,13 @@ def test_posts_are_read_once(spark, name):
              if "FileScan parquet" in line and "posts.parquet" in line]
     reused = text.count("ReusedExchange")
     assert len(scans) - reused <= 1, text
+
+
+@pytest.mark.parametrize("name", ["keywords_by_place", "post_terms", "merge_frequencies"])
+def test_term_chain_is_built_once(spark, name):
+    # A filter inferred from the explode and pushed below the staged
+    # projections would rebuild the whole chain; the stop pattern would then
+    # appear twice in the plan.
+    df = getattr(jobs, name)(spark, tables_dir("sf0.001"))
+    optimized = df._jdf.queryExecution().optimizedPlan().toString()
+    assert optimized.count("(?<![a-z0-9])") == 1
