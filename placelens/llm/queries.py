@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placelens.llm.jaccard import near_duplicates
+from placelens.llm.license_scan import scan_licenses
 from placelens.llm.pseudonyms import pseudonymize
 from placelens.llm.quality import judge_quality
+from placelens.llm.tiling import benchmark_leaks
 from placelens.llm.url_rules import judge_urls
 from placelens.sources.tables import read_table
 
@@ -35,3 +38,18 @@ def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with their personal data replaced by linked pseudonyms."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", F.col("text").alias("original"), "text")
     return pseudonymize(docs, key="corpus").select("doc_id", "text", (F.col("text") != F.col("original")).alias("changed"))
+
+
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, whole or with its parts reordered."""
+    return benchmark_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the component of near-duplicates that it belongs to."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"))
