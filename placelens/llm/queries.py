@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelens.llm.jaccard import near_duplicates
 from placelens.llm.license_scan import scan_licenses
+from placelens.llm.packing import pack_documents
 from placelens.llm.pseudonyms import pseudonymize
 from placelens.llm.quality import judge_quality
 from placelens.llm.tiling import benchmark_leaks
@@ -53,3 +56,9 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the component of near-duplicates that it belongs to."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of 4096 tokens, neighbours on the Hilbert curve together."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_documents(read_table(spark, tables_dir, "documents"), tokenizer, end_id=2)
