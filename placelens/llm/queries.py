@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from placelens.llm.jaccard import near_duplicates
 from placelens.llm.license_scan import scan_licenses
+from placelens.llm.maxent import score_texts
 from placelens.llm.packing import pack_documents
 from placelens.llm.pseudonyms import pseudonymize
 from placelens.llm.quality import judge_quality
@@ -62,3 +63,10 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of 4096 tokens, neighbours on the Hilbert curve together."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack_documents(read_table(spark, tables_dir, "documents"), tokenizer, end_id=2)
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 probability of every document under a model of six sevenths of them."""
+    held_out = lambda doc_id: F.crc32(doc_id.cast("string").cast("binary")) % 7 == 2
+    scores = score_texts(read_table(spark, tables_dir, "documents"), held_out(F.col("doc_id")))
+    return scores.withColumn("held_out", F.coalesce(held_out(F.col("doc_id")), F.lit(False)))

@@ -19,9 +19,10 @@ _MARKS = ".,!?;:|"
 class WordEncoder(dict):
     """Maps a word's UTF-8 bytes to its token ids as 32-bit integers."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, specials_as_text: bool = False):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = specials_as_text
         self.parts: dict[str, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
@@ -54,6 +55,10 @@ class WordEncoder(dict):
 
 
 @lru_cache(maxsize=1)
-def word_encoder(path: str) -> WordEncoder:
-    """The encoder of a Python worker, made once."""
-    return WordEncoder(path)
+def word_encoder(path: str, specials_as_text: bool = False) -> WordEncoder:
+    """The encoder of a Python worker, made once.
+
+    With ``specials_as_text``, a special token's name within a text is
+    ordinary text and never gives the token itself.
+    """
+    return WordEncoder(path, specials_as_text)

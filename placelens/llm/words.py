@@ -28,6 +28,7 @@ class Words:
     first: int  #: number of the first text within the batch
     hashes: np.ndarray
     bounds: np.ndarray
+    endings: np.ndarray | None = None  #: last two bytes of each word
 
     @property
     def counts(self) -> np.ndarray:
@@ -53,8 +54,8 @@ def _byte_values(separators: bytes) -> np.ndarray:
     return values
 
 
-def _hashed(data: np.ndarray, text_starts: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and start of every word; a word ends where a text ends."""
+def _hashed(data: np.ndarray, text_starts: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and last two bytes of every word; a word ends where a text ends."""
     value = values[data]
     inside = value != 0
     begins = inside.copy()
@@ -63,11 +64,15 @@ def _hashed(data: np.ndarray, text_starts: np.ndarray, values: np.ndarray) -> tu
     begins[inner] = inside[inner]
     starts = np.flatnonzero(begins)
     if not len(starts):
-        return np.empty(0, np.uint64), starts
+        return np.empty(0, np.uint64), starts, np.empty(0, np.uint64)
     gaps = np.diff(np.append(starts, len(data)))
     powers = np.cumprod(np.full(gaps.max(), np.uint64(0x5851F42D4C957F2D)))
     places = np.arange(starts[0], len(data)) - np.repeat(starts, gaps)
-    return mix(np.add.reduceat(value[starts[0]:] * powers[places], starts - starts[0]) + _STEP), starts
+    ends = inside.copy()
+    ends[:-1] &= ~inside[1:] | begins[1:]
+    ends = np.flatnonzero(ends)
+    endings = value[ends] << np.uint64(9) | np.where(ends > starts, value[ends - 1], np.uint64(0))
+    return mix(np.add.reduceat(value[starts[0]:] * powers[places], starts - starts[0]) + _STEP), starts, endings
 
 
 def batch_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Iterator[Words]:
@@ -83,8 +88,8 @@ def batch_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Iterator[Wo
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1)
         at = offsets[first:last + 1] - offsets[first]
-        hashes, starts = _hashed(data[offsets[first]:offsets[last]], at[:-1], values)
-        yield Words(first, hashes, np.searchsorted(starts, at))
+        hashes, starts, endings = _hashed(data[offsets[first]:offsets[last]], at[:-1], values)
+        yield Words(first, hashes, np.searchsorted(starts, at), endings)
         first = last
 
 
@@ -111,19 +116,23 @@ def windows(words: Words, size: int, short: bool = False) -> Words:
 
 
 class HashTable:
-    """Finds which of many hashes belong to a small known set."""
+    """Finds which of many hashes belong to a known set, mostly by one look at a slot."""
 
     def __init__(self, known: np.ndarray, bits: int = 20):
         self.known = np.unique(known)
         self._mask = np.uint64(2 ** bits - 1)
-        self._may = np.zeros(2 ** bits, bool)
-        self._may[self.known & self._mask] = True
+        slots = self.known & self._mask
+        self._slot = np.full(2 ** bits, -1, np.int32)
+        self._slot[slots] = np.arange(len(self.known), dtype=np.int32)
+        self._shared = np.bincount(slots.astype(np.int64), minlength=2 ** bits) > 1
 
     def hits(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places in ``hashes`` that hold a known one, and its number in ``known``."""
-        if not len(self.known):
-            return np.empty(0, int), np.empty(0, int)
-        places = np.flatnonzero(self._may[hashes & self._mask])
-        found = np.minimum(np.searchsorted(self.known, hashes[places]), len(self.known) - 1)
-        same = self.known[found] == hashes[places]
-        return places[same], found[same]
+        slots = hashes & self._mask
+        number = self._slot[slots]
+        places = np.flatnonzero(number >= 0)
+        number = number[places]
+        other = np.flatnonzero(self._shared[slots[places]])
+        number[other] = np.minimum(np.searchsorted(self.known, hashes[places[other]]), len(self.known) - 1)
+        same = self.known[number] == hashes[places] if len(places) else np.empty(0, bool)
+        return places[same], number[same]
