@@ -4,8 +4,8 @@ A word belongs to a class, by its last letters, and to a subclass of it, by
 its hash; this holds for unseen words too.  The probability of a word after
 its context is that of the class, times that of the subclass within the class,
 times the word's smoothed share of all words counted there.  The first two are
-softmax functions of hashed features: the previous word, the last two words,
-and the word before the previous one (a skip).  Their weights are trained by
+softmax functions of hashed features: the previous word, and for the class
+also the one before it (a skip).  Their weights are trained by
 gradient steps in many tasks at once, whose results are averaged each round.
 """
 
@@ -25,8 +25,8 @@ from placelens.session import new_work_dir
 CLASSES = SUBCLASSES = 32
 ROWS = 2 ** 14  #: hashed features of each of the two softmax functions
 ROUNDS = 3
-RATE = 0.4
-STEP_TOKENS = 8192
+RATE = 0.6
+STEP_TOKENS = 2048
 #: The most common words, looked up within the scoring tasks; all others are joined.
 COMMON_WORDS = 2 ** 18
 #: Distinct words that a counting task holds before it passes them on.
@@ -49,13 +49,13 @@ def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _features(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Feature hashes of every token's context, one column per kind."""
+    """Feature hashes of every token's context: the previous word, and the one before it."""
     one, two = np.zeros_like(hashes), np.zeros_like(hashes)
     one[1:], two[2:] = hashes[:-1], hashes[:-2]
     firsts = bounds[:-1]
     one[firsts] = two[firsts] = 0
     two[firsts[firsts + 1 < len(hashes)] + 1] = 0
-    return np.stack([mix(one + np.uint64(1)), mix(one * np.uint64(3) + two + np.uint64(2)), mix(two + np.uint64(3))], axis=1)
+    return np.stack([mix(one + np.uint64(1)), mix(two + np.uint64(3))], axis=1)
 
 
 class Model:
@@ -63,27 +63,27 @@ class Model:
 
     def __init__(self, weights: np.ndarray | None = None):
         self.weights = np.zeros((2, ROWS, CLASSES), np.float32) if weights is None else weights.copy()
-        self.squares = np.full((2, ROWS), 1e-2, np.float32)
-        self.seen = np.zeros((2, ROWS), np.int64)
-
-    def _rows(self, features: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        classes = (cells // SUBCLASSES).astype(np.uint64)[:, None]
-        shift = np.uint64(50)
-        within = (features ^ (classes + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93)
-        # The last column depends on the class alone.
-        alone = mix(classes + np.uint64(7)) >> shift
-        return (np.hstack([features >> shift, np.zeros_like(classes)]).astype(np.uint16),
-                np.hstack([within >> shift, alone]).astype(np.uint16))
+        self.steps = np.zeros((2, ROWS), np.float32)
+
+    @staticmethod
+    def _rows(features: np.ndarray, classes: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Weight rows of each token in both functions; the last ones don't depend on the context."""
+        shift, classes = np.uint64(50), classes.astype(np.uint64) + np.uint64(1)
+        within = mix(features[:, 0] ^ classes * np.uint64(0x9E3779B97F4A7C15))
+        return ([features[:, 0] >> shift, features[:, 1] >> shift, np.zeros_like(classes)], [within >> shift, mix(classes) >> shift])
 
     def log_probabilities(self, features: np.ndarray, cells: np.ndarray, learn: bool = False) -> np.ndarray:
-        """Natural logarithm of each token's cell probability; with ``learn``, take a gradient step for them."""
-        total = np.zeros(len(cells), np.float32)
-        every = np.arange(len(cells))
-        for k, (rows, target) in enumerate(zip(self._rows(features, cells), (cells // SUBCLASSES, cells % SUBCLASSES))):
-            weights = self.weights[k]
-            scores = weights[rows[:, 0]]
-            for column in range(1, rows.shape[1]):
-                scores += weights[rows[:, column]]
+        """Natural logarithm of each token's cell probability; with ``learn``, take a gradient step for them.
+
+        The step is stochastic in each row: of the tokens that share it, one
+        moves it.  Later steps are shorter.
+        """
+        total, every = np.zeros(len(cells), np.float32), np.arange(len(cells))
+        classes = cells // SUBCLASSES
+        for weights, steps, rows, target in zip(self.weights, self.steps, self._rows(features, classes), (classes, cells % SUBCLASSES)):
+            scores = weights[rows[0]]
+            for row in rows[1:]:
+                scores += weights[row]
             scores -= scores.max(axis=1, keepdims=True)
             at_target = scores[every, target]
             np.exp(scores, out=scores)
@@ -92,20 +92,11 @@ class Model:
             if learn:
                 scores /= sums[:, None]
                 scores[every, target] -= 1
-                for column in range(rows.shape[1]):
-                    self._step(k, rows[:, column], scores)
+                for row in rows:
+                    steps[row] += 1
+                    weights[row] -= scores * (RATE / np.sqrt(steps[row]))[:, None]
         return total
 
-    def _step(self, k: int, rows: np.ndarray, slopes: np.ndarray) -> None:
-        order = np.argsort(rows, kind="stable")
-        ordered = rows[order]
-        starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-        changed = ordered[starts]
-        slope = np.add.reduceat(slopes[order], starts, axis=0)
-        self.squares[k, changed] += np.square(slope).mean(axis=1)
-        self.weights[k, changed] -= RATE * slope / np.sqrt(self.squares[k, changed])[:, None]
-        self.seen[k, changed] += np.diff(np.append(starts, len(rows)))
-
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
@@ -144,14 +135,14 @@ def _train(batches: Iterator[pa.RecordBatch], start: np.ndarray) -> Iterator[pa.
             features = _features(hashes, bounds)
             for a in range(0, len(cells), STEP_TOKENS):
                 model.log_probabilities(features[a:a + STEP_TOKENS], cells[a:a + STEP_TOKENS], learn=True)
-    if model.seen.any():
-        seen = model.seen.reshape(-1).astype(np.float32)
-        changes = (model.weights - start).reshape(len(seen), -1) * seen[:, None]
-        blocks = range(0, len(seen), BLOCK_ROWS)
+    if model.steps.any():
+        steps = model.steps.reshape(-1)
+        changes = (model.weights - start).reshape(len(steps), -1) * steps[:, None]
+        blocks = range(0, len(steps), BLOCK_ROWS)
         task = TaskContext.get().partitionId()
         yield pa.RecordBatch.from_arrays(
             [pa.array([b // BLOCK_ROWS for b in blocks]), pa.array([task] * len(blocks)),
-             pa.array([np.hstack([changes[b:b + BLOCK_ROWS], seen[b:b + BLOCK_ROWS, None]]).tobytes() for b in blocks])],
+             pa.array([np.hstack([changes[b:b + BLOCK_ROWS], steps[b:b + BLOCK_ROWS, None]]).tobytes() for b in blocks])],
             ["block", "task", "sums"])
 
 
