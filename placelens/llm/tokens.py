@@ -13,7 +13,10 @@ from tokenizers import Tokenizer
 
 #: Words kept by each Python worker, some 100 bytes each.
 CACHED_WORDS = 600_000
-_MARKS = ".,!?;:|"
+_MARKS = ".,!?;:|#$%&*"
+#: The tokenizers' models see each byte as a printable character; bytes that print nothing are numbered from 256.
+_SILENT = [*range(33), *range(127, 161), 173]
+_BYTE_LETTERS = {byte: 256 + k for k, byte in enumerate(_SILENT)}
 
 
 class WordEncoder(dict):
@@ -28,9 +31,9 @@ class WordEncoder(dict):
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode("utf-8")
         stem = text.rstrip(_MARKS)
-        if stem.isascii() and stem.isalpha():
+        if stem.isalpha() and max(stem) < "\u0130":
             # Letters and a run of marks are separate to the tokenizer, and case doesn't count.
-            ids = self._part(stem.lower()) + (self._part(text[len(stem):]) if len(stem) < len(text) else b"")
+            ids = self._letters(stem.lower()) + (self._part(text[len(stem):]) if len(stem) < len(text) else b"")
         else:
             ids = self._encoded(text)
         if len(self) >= CACHED_WORDS:
@@ -46,6 +49,16 @@ class WordEncoder(dict):
             ids = self.parts[part] = self._encoded(part)
         return ids
 
+    def _letters(self, letters: str) -> bytes:
+        """Ids of lower-case Latin letters, which normalisation and splitting would leave as they are."""
+        ids = self.parts.get(letters)
+        if ids is None:
+            if len(self.parts) >= CACHED_WORDS:
+                self.parts.clear()
+            tokens = self.tokenizer.model.tokenize(letters.encode("utf-8").decode("latin-1").translate(_BYTE_LETTERS))
+            ids = self.parts[letters] = b"".join([t.id.to_bytes(4, "little") for t in tokens])
+        return ids
+
     def _encoded(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
 
