@@ -188,7 +188,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rare = stored(shared.select("set_key", "commonness", F.slice("shared", F.lit(1), spare)["shingle"].alias("rare")), "rare")
     lists = rare.select("set_key", F.explode("rare").alias("shingle"))
     heads = lists.groupBy("shingle").agg(F.min("set_key").alias("head"), F.count("*").alias("sets")).where("sets > 1")
-    clusters = components(look_up(lists, heads, "shingle").select(F.col("set_key").alias("a"), F.col("head").alias("b")))
+    # Each set hangs on its least head, and so do its other heads, of which large clusters share most.
+    stars = (look_up(lists, heads, "shingle").where("head is not null").select("set_key", "head").distinct()
+             .withColumn("least", F.min("head").over(Window.partitionBy("set_key"))))
+    clusters = components(stars.select(F.explode(F.array("set_key", "head")).alias("a"), F.col("least").alias("b")).distinct())
     members = stored(sets.join(rare.select("set_key", "commonness"), "set_key")
                      .join(clusters.select(F.col("node").alias("set_key"), F.col("component").alias("cluster")), "set_key"), "members")
 
