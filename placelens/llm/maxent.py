@@ -205,6 +205,18 @@ def _score(batches: Iterator[pa.RecordBatch], scorer: Scorer) -> Iterator[pa.Rec
             row += len(n)
 
 
+def _common_words(counted: DataFrame, most: int = COMMON_WORDS) -> DataFrame:
+    """Words counted often enough that there are at most ``most`` of them."""
+    size = F.floor(F.log2("n") * 16).alias("size")
+    least, words = None, 0
+    for row in counted.groupBy(size).count().orderBy(F.desc("size")).collect():  # under a thousand sizes
+        words += row["count"]
+        if words > most:
+            break
+        least = row["size"]
+    return counted.where(F.lit(False) if least is None else F.floor(F.log2("n") * 16) >= least).select("word", "n")
+
+
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """Score every text by a model of the texts that aren't ``held_out``.
 
@@ -228,7 +240,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     for cell in counted.groupBy("cell").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():  # one row per cell
         cell_sizes[cell.cell] += cell.n + cell.words
         n, distinct = n + cell.n, distinct + cell.words
-    common = counted.select("word", "n").orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
+    common = _common_words(counted).toPandas()
     words = common["word"].to_numpy(np.int64).view(np.uint64)
     scorer = spark.sparkContext.broadcast(Scorer(train(training), cell_sizes, words, common["n"].to_numpy(np.float64)))
 
