@@ -27,7 +27,7 @@ SHINGLE_WORDS = 5
 #: Two sets are near-duplicates if 100 times their overlap is at least this many times their union.
 MIN_PERCENT = 80
 #: Shingles in one part of a cluster's index, or in one part of its queries.
-PART_SHINGLES = 200_000
+PART_SHINGLES = 60_000
 
 
 def _least_overlap(n):
@@ -175,7 +175,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     suspects = (first.withColumn("elsewhere", in_others).where("elsewhere").groupBy("set_key", "doc_id", "n").count()
                 .where("count > floor(n / 25)").select("set_key", "doc_id"))
     suspects = stored(suspects, "suspects")
-    sets = stored(docs.join(suspects.select("doc_id"), "doc_id", "left_semi").mapInArrow(_full_sets, "set_key long, shingles array<long>")
+    # The suspects grow with the documents, so the join is a shuffled one at every size.
+    sets = stored(docs.join(suspects.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi").mapInArrow(_full_sets, "set_key long, shingles array<long>")
                   .join(suspects, "set_key", "left_semi").dropDuplicates(["set_key"]), "sets")
     shared = (sets.select("set_key", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
               .withColumn("sets", F.count("*").over(Window.partitionBy("shingle"))).where("sets > 1")
@@ -201,11 +202,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     missed = stored(members.join(links.select(F.col("b").alias("set_key")).distinct(), "set_key", "left_anti"), "missed")
     links = stored(links.union(_search(members, missed)), "links")
 
+    # Only classes of several documents, or with linked classes, need to be looked up.
     merged = components(links).select(F.col("node").alias("set_key"), "component")
-    groups = (classes.select("set_key", "doc_id").join(merged, "set_key", "left")
+    groups = (signatures.where("doc_id is not null and n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("docs"))
+              .join(merged, "set_key", "left").where("docs > 1 or component is not null")
               .withColumn("component", F.coalesce("component", "set_key")))
     least = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     of_class = look_up(groups.select("set_key", "component"), least, "component").select("set_key", "component_id")
     return (look_up(signatures.select("doc_id", "n_shingles", "set_key"), of_class, "set_key")
-            .select("doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id"))
-                    .when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")))
+            .select("doc_id", "n_shingles", F.when((F.col("n_shingles") == 0) | F.col("doc_id").isNull(), F.col("doc_id"))
+                    .otherwise(F.coalesce("component_id", "doc_id")).alias("component_id")))
