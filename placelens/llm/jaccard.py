@@ -115,19 +115,26 @@ class Index:
 
 
 def _search_cell(rows: pa.Table) -> pa.Table:
-    """Links between the queries and the indexed sets of one cell."""
-    keys, queries = rows.column("set_key").to_numpy(), rows.column("is_query").to_numpy()
+    """Links between the queries and the indexed sets of one cell.
+
+    Of all sets that are linked within the cell, directly or not, each gets
+    one row with the first query among them.
+    """
+    queries = rows.column("is_query").to_numpy()
+    order = np.argsort(~queries, kind="stable")  # queries first
+    keys, n_queries = rows.column("set_key").to_numpy()[order], int(queries.sum())
     lists = rows.column("shingles").combine_chunks()
     values, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
-    sets = [values[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
-    indexed = np.flatnonzero(~queries)
-    index = Index([sets[i] for i in indexed])
-    a, b = [], []
-    for q in np.flatnonzero(queries) if len(indexed) else ():
-        found = keys[indexed[index.partners(sets[q])]]
-        b.append(found)
-        a.append(np.full(len(found), keys[q]))
-    return pa.table({"a": np.concatenate(a) if a else np.empty(0, np.int64), "b": np.concatenate(b) if b else np.empty(0, np.int64)})
+    sets = [values[offsets[i]:offsets[i + 1]] for i in order]
+    group = np.arange(len(sets))
+    if n_queries and n_queries < len(sets):
+        index = Index(sets[n_queries:])
+        for q in range(n_queries):
+            joined = np.unique(group[np.append(n_queries + index.partners(sets[q]), q)])
+            if len(joined) > 1:
+                group[np.isin(group, joined)] = joined[0]
+    linked = group != np.arange(len(sets))
+    return pa.table({"a": keys[group[linked]], "b": keys[linked]})
 
 
 def _search(indexed: DataFrame, queries: DataFrame) -> DataFrame:

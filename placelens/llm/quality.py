@@ -20,6 +20,8 @@ from placelens.session import new_work_dir
 
 SPACE = "\x20\x09\x0a\x0b\x0c\x0d"
 WINDOW_WORDS = 8
+#: Cutoffs of more strata than these are joined by a shuffle.
+BROADCAST_STRATA = 50_000
 #: Signals and the cutoffs tested for each, from the loosest to the strictest.
 CUTOFFS = {
     "symbol_share": (0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.12, 0.1, 0.08, 0.06, 0.05),
@@ -136,21 +138,23 @@ def choose_cutoffs(signals: DataFrame, labels: DataFrame, max_false_rejection: f
     return passed.groupBy("stratum").pivot("signal", list(CUTOFFS)).agg(best).toDF("stratum", *[f"max_{s}" for s in CUTOFFS])
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", with_row: bool = False, **risk: float) -> DataFrame:
-    """Judge every document: ``doc_id``, the signals, ``base_failed`` and ``kept``, and with ``with_row`` the input row.
+def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **risk: float) -> DataFrame:
+    """Judge every document: ``doc_id``, the signals, ``base_failed`` and ``kept``.
 
     Documents of under 20 words, or of which over 30 % of the words repeat in
     windows of eight, fail in any case.  The others are kept unless a signal
     exceeds its stratum's cutoff.  A stratum with too few labels for any
-    guarantee has no cutoffs.  Null strata form one of their own.  Further
-    columns of ``docs`` may have any name; they only return inside ``row``.
+    guarantee has no cutoffs.  Null strata form one of their own.
+    Further columns of ``docs`` are ignored.
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "quality")
-    rows = [F.struct(*docs.columns).alias("row")] if with_row else []
-    text_signals(docs.select("doc_id", "text", F.coalesce(stratum, F.lit("")).alias("stratum"), *rows)).drop("text").write.parquet(folder)
+    text_signals(docs.select("doc_id", "text", F.coalesce(stratum, F.lit("")).alias("stratum"))).drop("text").write.parquet(folder)
     signals = spark.read.parquet(folder)
-    cutoffs = choose_cutoffs(signals, labels, **risk)
+    choose_cutoffs(signals, labels, **risk).write.parquet(f"{folder}-cutoffs")
+    cutoffs = spark.read.parquet(f"{folder}-cutoffs")
+    if cutoffs.count() <= BROADCAST_STRATA:
+        cutoffs = F.broadcast(cutoffs)
     exceeded = F.lit(False)
     for s in CUTOFFS:
         exceeded |= F.coalesce(F.col(s) > F.col(f"max_{s}"), F.lit(False))

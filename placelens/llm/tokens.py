@@ -12,7 +12,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words kept by each Python worker, some 100 bytes each.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 250_000
 _MARKS = ".,!?;:|#$%&*"
 #: The tokenizers' models see each byte as a printable character; bytes that print nothing are numbered from 256.
 _SILENT = [*range(33), *range(127, 161), 173]

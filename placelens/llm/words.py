@@ -18,7 +18,7 @@ WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 #: Every ASCII character but letters and digits.
 PUNCTUATION = bytes(c for c in range(128) if not chr(c).isalnum())
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 
 @dataclass
