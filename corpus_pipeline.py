@@ -20,10 +20,17 @@ from placelens.session import new_work_dir
 from placelens.sources.tables import read_table
 
 
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without those whose ``doc_id`` is in ``dropped``; rows without an id stay.
+
+    The ids grow with the documents, so they are joined by a shuffle.
+    """
+    return docs.join(dropped.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    judged = judge_quality(docs, read_table(spark, tables_dir, "labels"), with_row=True)
-    return judged.where("kept").select("row.*")
+    return without(docs, judge_quality(docs, read_table(spark, tables_dir, "labels")).where("not kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,16 +38,17 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     folder = new_work_dir(spark, "groups")
     near_duplicates(docs).write.parquet(folder)
     groups = spark.read.parquet(folder)
-    kept = docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = kept.join(repeated, "doc_id", "left_anti")
-    return once.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)
+    kept = without(docs, groups.where("doc_id <> component_id"))
+    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    if repeated.isEmpty():
+        return kept
+    again = kept.join(repeated.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return without(kept, repeated).unionByName(again)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
-    leaks = benchmark_leaks(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, benchmark_leaks(docs, read_table(spark, tables_dir, "benchmark")))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
