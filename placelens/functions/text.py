@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 NON_ASCII = r"[^\x00-\x7F]"
 
 # Sentence ends for the grade: a run of . ! ? followed by white space or the
-# end, in the ASCII form of the text.  Matched on the text as it is, with
-# characters above U+007F skipped inside the run as if deleted first.
-RAW_SENTENCE_END = r"[.!?](?:[.!?]|[^\x00-\x7F])*(?:[ \t\r\n]|\z)"
+# end, in the ASCII form of the text.  The run is possessive, so matching needs
+# no stack space, however long it is.
+SENTENCE_END = r"(?<![.!?])[.!?]++(?:[ \t\r\n]|\z)"
 WORD = r"[a-z0-9]+"
 VOWEL_RUN = r"[aeiouy]+"
 # A word ending in 'e' after a character other than a, e, i, o, u, y, l.
@@ -74,7 +74,7 @@ def word_count(text: Column) -> Column:
 
 def sentence_count(text: Column) -> Column:
     """Sentence ends in the ASCII form of the text, at least 1."""
-    return F.greatest(_count(text, RAW_SENTENCE_END), F.lit(1).cast("long"))
+    return F.greatest(_count(ascii_only(text), SENTENCE_END), F.lit(1).cast("long"))
 
 
 def word_total(words: Column) -> Column:
@@ -158,8 +158,9 @@ def term_chunks(lower_text: Column, stop_pattern: str | None) -> Column:
     t = F.translate(t, "'", "")
     if stop_pattern:
         t = F.regexp_replace(t, stop_pattern, CHUNK_MARK)
-    t = F.regexp_replace(t, r"[ |]*\|[ |]*", CHUNK_MARK)
-    t = F.regexp_replace(t, " {2,}", " ")
+    # Single spaces first: looking for marks after each of many spaces would take quadratic time.
+    t = F.regexp_replace(t, " {2,}+", " ")
+    t = F.regexp_replace(t, r" ?\|[ |]*+", CHUNK_MARK)
     t = F.btrim(t, F.lit(" |"))
     return F.filter(F.split(t, r"\|"), lambda c: c != "")
 

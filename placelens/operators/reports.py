@@ -124,24 +124,24 @@ def filter_cities(df: DataFrame, metric: str | None = None) -> DataFrame:
     return kept.where(F.col(metric).isNotNull()) if metric else kept
 
 
-def state_income_map(census_state: DataFrame, limit: int | None = None) -> DataFrame:
+def state_income_map(census_state: DataFrame) -> DataFrame:
     """(region, income): 'US-' + the ASCII state code."""
     out = census_state.select(F.concat(F.lit("US-"), PF.ascii_only(F.col("state"))).alias("region"),
                               "income")
-    return out.orderBy("region").limit(limit) if limit else out
+    return out
 
 
-def city_income_list(census_city: DataFrame, limit: int | None = None) -> DataFrame:
+def city_income_list(census_city: DataFrame) -> DataFrame:
     """(place, income, pop) for every census place, names in ASCII."""
     out = census_city.select(PF.ascii_only(F.col("place")).alias("place"), "income", "pop")
-    return out.orderBy("place").limit(limit) if limit else out
+    return out
 
 
-def city_grade_map(grades: DataFrame, limit: int | None = None) -> DataFrame:
+def city_grade_map(grades: DataFrame) -> DataFrame:
     """(place, avg_grade) for graded city-shaped places, names in ASCII after the test."""
     kept = filter_cities(grades, "avg_grade")
     out = kept.select(PF.ascii_only(F.col("place")).alias("place"), "avg_grade")
-    return out.orderBy("place").limit(limit) if limit else out
+    return out
 
 
 def overview_datasets(census_state: DataFrame, census_city: DataFrame,

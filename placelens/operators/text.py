@@ -11,11 +11,6 @@ from pyspark.sql import functions as F
 
 from placelens import functions as PF
 
-#: The largest stop list that is compiled into the term-splitting pattern.
-#: Stop lists are small, fixed tables; a longer one is refused rather than
-#: silently truncated.
-MAX_STOP_WORDS = 50_000
-
 
 def ascii_text(posts: DataFrame) -> DataFrame:
     t = PF.ascii_only(F.col("text"))
@@ -74,13 +69,10 @@ def stop_list(stop_terms: DataFrame) -> DataFrame:
 def stop_word_pattern(stop_terms: DataFrame) -> str | None:
     """The whole-word pattern of the single-word stop entries.
 
-    The stop list is a small fixed table; its size is checked before it is
-    compiled into a pattern, so the per-row work needs no join.
+    The stop list is a table of fixed size.  Compiled into a pattern, it needs
+    no join per row.
     """
-    words = (stop_list(stop_terms).where("single_word").select("term")
-             .limit(MAX_STOP_WORDS + 1).collect())
-    if len(words) > MAX_STOP_WORDS:
-        raise ValueError(f"stop list has more than {MAX_STOP_WORDS} single words")
+    words = stop_list(stop_terms).where("single_word").select("term").collect()
     return PF.stop_word_pattern([r["term"] for r in words])
 
 

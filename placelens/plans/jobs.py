@@ -52,7 +52,7 @@ def _tracts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return T.spread_small_scan(T.read_table(spark, tables_dir, T.POST_LINES))
+    return T.read_table(spark, tables_dir, T.POST_LINES)
 
 
 # --- scans and selections ------------------------------------------------------

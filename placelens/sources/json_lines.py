@@ -43,6 +43,9 @@ POST_FIELDS = {
 # 'Mon Mar 02 06:46:33 +0000 2026' without its day name.
 CREATED_AT_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
+#: Put behind each line as a second array element.  It is only found there if
+#: the line is one whole value, since the parser stops at the first closed array.
+END_MARK = "end of line"
 REASONS = ("empty", "malformed", "notice", "not_post", "post")
 
 
@@ -54,12 +57,13 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     'not_post' (another object without an integer top-level id) and 'post'.
     """
     line = F.col(line_col)
-    doc = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    doc = F.try_parse_json(F.concat(F.lit("["), line, F.lit(f', "{END_MARK}"]')))
     lines = lines.withColumn("__doc", doc)
     doc = F.col("__doc")
     one_object = (doc.isNotNull()
                   & line.rlike(r"^[ \t\r\n]*\{")
-                  & F.try_variant_get(doc, "$[1]", "variant").isNull())
+                  & F.coalesce(F.try_variant_get(doc, "$[1]", "string") == END_MARK, F.lit(False))
+                  & F.try_variant_get(doc, "$[2]", "variant").isNull())
     id_type = F.schema_of_variant(F.try_variant_get(doc, "$[0].id", "variant"))
     is_notice = (F.try_variant_get(doc, "$[0].delete", "variant").isNotNull()
                  | F.try_variant_get(doc, "$[0].limit", "variant").isNotNull())

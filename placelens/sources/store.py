@@ -104,6 +104,8 @@ class TableStore:
         current = self.read(table)
         if current is None:
             return self.write(df, table, tag=tag, sort_by=keys)
+        if set(df.columns) != set(current.columns):
+            raise ValueError(f"columns of {table} differ: stored {sorted(current.columns)}, new {sorted(df.columns)}")
         if keep_input:
             df = df.persist()
         try:

@@ -61,24 +61,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer input partitions than task slots over all slots.
-
-    A table stored as a few large Parquet row groups scans as a few tasks,
-    which would run all the per-row text work on a few cores.  Only then is
-    the scan re-split round-robin; a large input already has far more
-    partitions than slots and is left as it is, so no shuffle is added at
-    scale.  Filters and column pruning still reach the scan below the split.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def read_posts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The posts table, spread over the task slots when it scans as few partitions."""
-    return spread_small_scan(read_table(spark, tables_dir, POSTS))
+    """Scan the posts table."""
+    return read_table(spark, tables_dir, POSTS)
 
 
 def read_posts_json(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
