@@ -5,7 +5,7 @@ length, follower and status counts), ranked keyword, hashtag and linked-domain
 lists, and joins them with census income and population for city profiles and
 state drill-downs.  Every operator is a function from DataFrames to DataFrames
 built from Spark's own expressions, so Catalyst plans, prunes and distributes
-the work; only small, bounded inputs (the size-checked stop list, the list of
+the work; only small, bounded inputs (the stop list of fixed size, the list of
 collection days, model coefficients) reach the driver.
 
 Layout:
