@@ -89,21 +89,15 @@ def dedup_posts(raw: DataFrame) -> DataFrame:
 def duplicate_posts(raw: DataFrame) -> DataFrame:
     """Ids stored more than once: copies, distinct versions, first and last collection.
 
-    Only ids with two or more rows are looked at closely: a cheap count per id
-    (partially aggregated before the shuffle) finds them, a semi join keeps
-    their rows, and only those rows are grouped by their full content.
+    Rows that agree in ``id`` and ``collected_at`` are copies of each other, so
+    only these two columns are read.
     """
-    with_id = raw.where(F.col("id").isNotNull())
-    repeated = (with_id.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
-                .where(F.col("n") >= 2).select("id"))
-    rows = with_id.join(repeated, "id", "left_semi")
-    versions = (rows.groupBy(*rows.columns)
-                .agg(F.count(F.lit(1)).alias("copies")))
+    versions = raw.where(F.col("id").isNotNull()).groupBy("id", "collected_at").agg(F.count(F.lit(1)).alias("n"))
     return (versions.groupBy("id")
-            .agg(F.sum("copies").alias("copies"),
-                 F.count(F.lit(1)).alias("versions"),
-                 F.min("collected_at").alias("first_collected"),
-                 F.max("collected_at").alias("last_collected")))
+            .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("versions"),
+                 F.min("collected_at").alias("first_collected"), F.max("collected_at").alias("last_collected"))
+            .where(F.col("copies") >= 2))
+
 
 
 def place_key_report(raw: DataFrame) -> DataFrame:

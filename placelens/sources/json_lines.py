@@ -67,12 +67,13 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     id_type = F.schema_of_variant(F.try_variant_get(doc, "$[0].id", "variant"))
     is_notice = (F.try_variant_get(doc, "$[0].delete", "variant").isNotNull()
                  | F.try_variant_get(doc, "$[0].limit", "variant").isNotNull())
+    has_id = F.coalesce(id_type == "BIGINT", F.lit(False))
     reason = (F.when(line.rlike(r"^\s*$"), "empty")
               .when(~one_object, "malformed")
               .when(is_notice, "notice")
-              .when(F.coalesce(id_type == "BIGINT", F.lit(False)), "post")
+              .when(has_id, "post")
               .otherwise("not_post"))
-    return lines.withColumn("reason", reason)
+    return lines.withColumn("reason", reason).withColumn("__is_post", one_object & has_id)
 
 
 def _post_columns(doc: Column, is_post: Column) -> list[Column]:
@@ -112,12 +113,14 @@ def _post_columns(doc: Column, is_post: Column) -> list[Column]:
 
 
 def parse_post_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its reason and, for post lines, the typed post fields.
+    """Every line with its reason and, for objects with an integer id, the typed post fields.
+
+    An object with an id and a ``limit`` or ``delete`` field is a post and a notice.
 
     Non-post lines keep NULL in every post column.
     """
     classified = classify_lines(lines)
-    is_post = F.col("reason") == "post"
+    is_post = F.col("__is_post")
     return classified.select(
         F.col("file"), F.col("line_no").cast("long").alias("line_no"),
         *_post_columns(F.col("__doc"), is_post), F.col("line"), F.col("reason"))
@@ -125,7 +128,7 @@ def parse_post_lines(lines: DataFrame) -> DataFrame:
 
 def post_rows(parsed: DataFrame) -> DataFrame:
     """The post rows of ``parse_post_lines`` output, in the ingested schema."""
-    return parsed.where(F.col("reason") == "post").select(*POST_LINE_SCHEMA.fieldNames())
+    return parsed.where(F.col("id").isNotNull()).select(*POST_LINE_SCHEMA.fieldNames())
 
 
 def quarantine_rows(parsed: DataFrame) -> DataFrame:

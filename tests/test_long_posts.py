@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from placelens import functions as PF
+from placelens.operators.posts import duplicate_posts
 from placelens.operators.text import stop_word_pattern
-from placelens.sources.json_lines import classify_lines
+from placelens.sources.json_lines import classify_lines, parse_post_lines, post_rows
 from placelens.sources.store import TableStore
 
 
@@ -40,3 +41,14 @@ def test_upsert_refuses_other_columns(spark, tmp_path):
     store.write(spark.createDataFrame([(1, 2)], "k int, v int"), "t")
     with pytest.raises(ValueError, match="columns"):
         store.upsert(spark.createDataFrame([(1, 2, 3)], "k int, v int, w int"), "t", ["k"])
+
+
+def test_a_post_may_hold_a_limit_field(spark):
+    lines = spark.createDataFrame([("f", 1, '{"id": 5, "limit": 3}'), ("f", 2, '{"limit": 3}')], "file string, line_no long, line string")
+    assert [r.id for r in post_rows(parse_post_lines(lines)).collect()] == [5]
+
+
+def test_duplicate_posts_counts_copies_and_versions(spark):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (2, "a"), (None, "a"), (None, "a")]
+    df = spark.createDataFrame(rows, "id long, collected_at string")
+    assert [tuple(r) for r in duplicate_posts(df).collect()] == [(1, 3, 2, "a", "b")]
