@@ -7,16 +7,14 @@ tables from it.  The seven keyed tables are upserted into a versioned
 ``TableStore``, so a rerun replaces matching places, keeps the others, and a
 reader never sees a half-written version.
 
-``apply_daily_batches`` cuts the posts by UTC collection date and upserts
-each day in date order into one keyed table holding a place's metrics and
-its keyword, hashtag and domain lists, one committed version per day; a
-restart resumes with the first day not yet committed.
+``run_from_lines`` does the same from the collector's raw JSON lines.  The
+day-by-day form is in ``placelens.plans.daily``.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -27,7 +25,9 @@ from placelens.operators import domains as D
 from placelens.operators import frequencies as FQ
 from placelens.operators import metrics as M
 from placelens.operators import text as TX
-from placelens.operators.posts import us_posts
+from placelens.operators.posts import US, us_posts
+from placelens.plans.daily import load_days
+from placelens.sources import json_lines as J
 from placelens.sources.store import TableStore
 
 #: Names of the stored tables and their value columns.
@@ -191,65 +191,38 @@ def read_place_tables(spark, out_dir: str) -> DataFrame:
     return wide_place_tables({name: store.read(name) for name in ALL_TABLES})
 
 
-# --- daily upserts -----------------------------------------------------------
+# --- from the collector's lines ---------------------------------------------------
 
-DAILY_TABLE = "place_tables"
+def run_from_lines(lines: DataFrame, stop_terms: DataFrame, suffix_lines: DataFrame, out_dir: str) -> DataFrame:
+    """The batch job on raw JSON lines: posts and quarantined lines are stored, then the seven tables.
 
-
-def _collection_dates(daily: DataFrame) -> list[dt.date]:
-    """The distinct days of a per-(day, place) table; one small row per day reaches the driver."""
-    return [r["day"] for r in daily.select("day").distinct().orderBy("day").collect()]
-
-
-def apply_daily_batches(raw: DataFrame, stop_terms: DataFrame, suffix_lines: DataFrame,
-                        out_dir: str) -> DataFrame:
-    """Upsert each UTC collection day's place tables in date order.
-
-    A day replaces the stored rows of the places it contains and keeps all
-    others; values are replaced, never added.  The metrics and the keyword,
-    hashtag and domain lists of a place live in one keyed table, so a day
-    commits exactly one version, tagged with its date.  Days already committed
-    are skipped: a restart resumes with the first day not yet committed, and
-    re-applying a day changes nothing.
-
-    Every day's tables are computed in one pass, grouped by (day, place), and
-    written once as a staging table partitioned by day, which also cuts the
-    lineage; each day's upsert then reads only its own partition.
+    Lists are stored one item a row with its rank, so no row or task holds a
+    whole place.  A rerun replaces the places it has and keeps the others.
+    Returns all entries as (``table_name``, ``place``, ``rank``, ``item``,
+    ``value``).  A place without keywords or hashtags has one empty entry.
     """
-    import uuid
-
-    from placelens.operators.activity import utc_date
-
-    spark = raw.sparkSession
-    store = TableStore(spark, out_dir)
-    rules = D.suffix_rules(suffix_lines)
-    dated = raw.withColumn("day", utc_date(F.col("collected_at")))
-    measured = measured_posts(dated, TX.stop_word_pattern(stop_terms), ["day"]).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    keys = ["day", "place"]
-    staging = f"{out_dir}/_staging/{uuid.uuid4().hex[:12]}"
-    try:
-        measured.count()
-        daily = wide_place_tables(place_tables(measured, stop_terms, rules, keys), keys)
-        daily.repartition("day").write.mode("errorifexists").partitionBy("day").parquet(staging)
-    finally:
-        measured.unpersist()
-    daily = spark.read.parquet(staging)
-    done = set(store.committed_tags(DAILY_TABLE))
-    for day in _collection_dates(daily):
-        tag = day.isoformat()
-        if tag in done:
-            continue
-        batch = (daily.where(F.col("day") == F.lit(day))
-                 .withColumnRenamed("day", "batch_date"))
-        store.upsert(batch, DAILY_TABLE, ["place"], tag=tag, keep_input=False)
-    return read_daily_metrics(spark, out_dir)
-
-
-def read_daily_metrics(spark, out_dir: str) -> DataFrame:
-    """The stored metric columns with the date of each place's last batch."""
-    table = TableStore(spark, out_dir).read(DAILY_TABLE)
-    return table.select("place", "batch_date", *M.METRIC_COLUMNS)
+    store = TableStore(lines.sparkSession, out_dir)
+    posts = (J.ingest_to_store(lines, store)
+             .where(~F.col("has_geo") & (F.col("place_country") == US) & F.col("place_full_name").isNotNull())
+             .select("id", F.col("place_full_name").alias("place"), "text", "followers_count", "statuses_count", "urls"))
+    store.upsert(M.place_metrics(posts), PLACE_METRICS, ["place"])
+    metrics = store.read(PLACE_METRICS)
+    for name, column in METRIC_TABLES.items():
+        store.upsert(metrics.select("place", column), name, ["place"], keep_input=False)
+    places = posts.select("place").distinct()
+    for name, freq in [(KEYWORDS, FQ.keywords_by_place(posts, stop_terms)), (HASHTAGS, FQ.hashtags_by_place(posts)),
+                       (DOMAINS, D.domains_by_place(posts, D.suffix_rules(suffix_lines)))]:
+        ranked = FQ.rank_frequencies(freq)
+        if name != DOMAINS:
+            empty = places.join(ranked.select("place"), "place", "left_anti").select(
+                "place", F.lit("").alias("item"), F.lit(0).cast("long").alias("freq"), F.lit(1).alias("rank"))
+            ranked = ranked.unionByName(empty)
+        store.upsert(ranked, name, ["place"])
+    entry = lambda name, rank, item, value: store.read(name).select(
+        F.lit(name).alias("table_name"), "place", rank.alias("rank"), item.cast("string").alias("item"), value.cast("double").alias("value"))
+    tables = [entry(name, F.lit(0), F.lit(None), F.col(column)) for name, column in METRIC_TABLES.items()]
+    tables += [entry(name, F.col("rank"), F.col("item"), F.col("freq")) for name in (KEYWORDS, HASHTAGS, DOMAINS)]
+    return reduce(DataFrame.unionByName, tables)
 
 
 def run_from_folder(spark, tables_dir: str, out_dir: str, daily: bool = False,
@@ -265,7 +238,7 @@ def run_from_folder(spark, tables_dir: str, out_dir: str, daily: bool = False,
     stop = T.read_table(spark, tables_dir, T.STOP_TERMS)
     suffixes = T.read_table(spark, tables_dir, T.DOMAIN_SUFFIXES)
     if daily:
-        return apply_daily_batches(raw, stop, suffixes, out_dir)
+        return load_days(raw, stop, suffixes, out_dir)
     return run_place_tables(raw, stop, suffixes, out_dir, page_size=page_size)
 
 

@@ -22,7 +22,9 @@ from placelens.operators import models as MO
 from placelens.operators import posts as P
 from placelens.operators import reports as R
 from placelens.operators import text as TX
+from placelens.operators import topics as TP
 from placelens.plans import batch as B
+from placelens.plans import daily as DL
 from placelens.session import new_work_dir
 from placelens.sources import json_lines as J
 from placelens.sources import tables as T
@@ -418,6 +420,32 @@ def language_mix_by_place(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AC.language_mix_by_place(_us(spark, tables_dir, ["lang"]))
 
 
+# --- what sets places apart ------------------------------------------------------------
+
+def distinctive_keywords_by_place(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten key terms that each place uses most above the average."""
+    folder = new_work_dir(spark, "keywords")
+    keywords_by_place(spark, tables_dir).write.parquet(folder)
+    return TP.distinctive_keywords(spark.read.parquet(folder))
+
+
+def topic_incomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean income of the places where each keyword, hashtag and linked domain is used."""
+    topics = {"keyword": keywords_by_place(spark, tables_dir), "hashtag": hashtags_by_place(spark, tables_dir),
+              "domain": domains_by_place(spark, tables_dir)}
+    return TP.topic_incomes(topics, CE.census_by_city(_tracts(spark, tables_dir)))
+
+
+def residents_by_place(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authors counted once, in their home city, beside its population."""
+    return TP.residents_by_place(_us(spark, tables_dir, ["user.id AS user_id"]), CE.census_by_city(_tracts(spark, tables_dir)))
+
+
+def located_post_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts with exact coordinates per map cell at three zoom levels, with their mean grade."""
+    return TP.located_post_map(_raw(spark, tables_dir))
+
+
 # --- approximate -----------------------------------------------------------------------
 
 def approx_distinct_authors_by_place(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -451,9 +479,27 @@ def place_tables_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_place_tables_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the posts day by day to a fresh store; return the stored metric table."""
-    return B.apply_daily_batches(_raw(spark, tables_dir), _stop(spark, tables_dir),
-                                 T.read_table(spark, tables_dir, T.DOMAIN_SUFFIXES),
-                                 new_work_dir(spark, "daily-upserts"))
+    return DL.load_days(_raw(spark, tables_dir), _stop(spark, tables_dir),
+                        T.read_table(spark, tables_dir, T.DOMAIN_SUFFIXES),
+                        new_work_dir(spark, "daily-upserts"))
+
+
+def place_tables_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the batch job on the collector's raw JSON lines; return every stored entry."""
+    return B.run_from_lines(_lines(spark, tables_dir), _stop(spark, tables_dir),
+                            T.read_table(spark, tables_dir, T.DOMAIN_SUFFIXES), new_work_dir(spark, "from-lines"))
+
+
+def stored_city_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the posts day by day, then answer every look-up from the stored tables, with the day of its figures."""
+    folder = new_work_dir(spark, "stored-profiles")
+    metrics = DL.load_days(_raw(spark, tables_dir), _stop(spark, tables_dir),
+                           T.read_table(spark, tables_dir, T.DOMAIN_SUFFIXES), folder)
+    top = FQ.label_top_items(FQ.top_k_by_place(DL.read_domains(spark, folder), 10))
+    profiles = R.city_profiles(T.read_table(spark, tables_dir, T.PROFILE_REQUESTS), metrics.drop("batch_date"),
+                               CE.census_by_city(_tracts(spark, tables_dir)), top)
+    return profiles.join(metrics.select("place", "batch_date"), "place", "left").select(
+        "request_id", "place", "batch_date", *profiles.columns[2:])
 
 
 def read_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from placelens.operators import frequencies as FQ
 from placelens.plans import batch as B
+from placelens.plans import daily as DL
 from placelens.plans import jobs
 from placelens.sources import tables as T
 from placelens.sources.store import TableStore
@@ -62,7 +63,7 @@ def test_daily_upserts_keep_last_batch_per_place(spark, d):
     stop = T.read_table(spark, d, T.STOP_TERMS)
     rules = T.read_table(spark, d, T.DOMAIN_SUFFIXES)
     out = tempfile.mkdtemp(prefix="daily-")
-    got = by_key(B.apply_daily_batches(raw, stop, rules, out), "place")
+    got = by_key(DL.load_days(raw, stop, rules, out), "place")
     # Brute force: each place's values come from the last day it occurs in.
     rows = pq.read_table(f"{d}/posts.parquet").to_pylist()
     last_day = {}
@@ -83,10 +84,10 @@ def test_daily_upserts_keep_last_batch_per_place(spark, d):
             a, b = got[(place,)][c], want[c]
             assert (a is None and b is None) or math.isclose(a, b), (place, c)
     # Re-applying everything commits nothing new and changes nothing.
-    versions = len(TableStore(spark, out).versions(B.DAILY_TABLE))
-    again = by_key(B.apply_daily_batches(raw, stop, rules, out), "place")
+    parts = TableStore(spark, out).parts(DL.METRICS)
+    again = by_key(DL.load_days(raw, stop, rules, out), "place")
     assert again == got
-    assert len(TableStore(spark, out).versions(B.DAILY_TABLE)) == versions
+    assert TableStore(spark, out).parts(DL.METRICS) == parts
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 16])
