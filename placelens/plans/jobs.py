@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from placelens.operators import activity as AC
 from placelens.operators import approx as AP
 from placelens.operators import census as CE
+from placelens.operators import deletions as DE
 from placelens.operators import domains as D
 from placelens.operators import frequencies as FQ
 from placelens.operators import metrics as M
 from placelens.operators import models as MO
 from placelens.operators import posts as P
 from placelens.operators import reports as R
+from placelens.operators import sequences as SQ
 from placelens.operators import text as TX
 from placelens.operators import topics as TP
 from placelens.plans import batch as B
@@ -70,6 +72,11 @@ def ingest_post_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.ingest_to_store(_lines(spark, tables_dir), store)
 
 
+def purge_deleted_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the ingested posts without the deleted ones; return notices and removed rows per deleted post."""
+    return DE.ingest_without_deleted(_lines(spark, tables_dir), TableStore(spark, new_work_dir(spark, "purge")))
+
+
 def bad_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines and files per reason (empty, malformed, notice, not_post, post), to watch ingestion."""
     return J.bad_line_report(_lines(spark, tables_dir))
@@ -304,11 +311,15 @@ def lookup_place(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def city_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every look-up answered with metrics, census values and top domains."""
-    posts = _us(spark, tables_dir)
+    """Every look-up answered with metrics, census values and top domains.
+
+    Only posts of the requested places are graded and counted.
+    """
+    requests = T.read_table(spark, tables_dir, T.PROFILE_REQUESTS)
+    asked = R.request_keys(requests).select("place").distinct()
+    posts = _us(spark, tables_dir).join(asked, "place", "left_semi")
     domains = D.domains_by_place(posts, _rules(spark, tables_dir))
     top = FQ.label_top_items(FQ.top_k_by_place(domains, 10))
-    requests = T.read_table(spark, tables_dir, T.PROFILE_REQUESTS)
     return R.city_profiles(requests, M.place_metrics(posts),
                            CE.census_by_city(_tracts(spark, tables_dir)), top)
 
@@ -380,6 +391,16 @@ def late_posts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AC.late_posts_by_day(_raw(spark, tables_dir))
 
 
+def late_rows_dropped_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tagged posts per hour of writing, and how many the hourly trending stream drops as too late."""
+    return SQ.late_for_window(_raw(spark, tables_dir))
+
+
+def moves_between_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes of city in each author's sequence of posts, per pair of cities."""
+    return SQ.moves_between_places(_raw(spark, tables_dir))
+
+
 def daily_hashtags_by_place(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts per place, UTC day of writing and hashtag."""
     return AC.daily_hashtags_by_place(_us(spark, tables_dir, ["created_at"]))
