@@ -8,7 +8,6 @@ lie side by side, and their tokens fill one sequence after the other.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,8 +20,10 @@ from placelens.llm.tokens import word_encoder
 
 DIMENSIONS, BITS = 4, 8
 VECTOR_SIZE = 4096
-RESULT = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
+RESULT = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long, sequence_length long")
+#: Bytes of token ids after which a task passes its finished pieces on.
+HELD_BYTES = 16_000_000
 
 
 def _project(text: bytes, signs: np.ndarray) -> np.ndarray:
@@ -82,20 +83,23 @@ def _pack(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, length
     """Pieces of the documents of one partition, in order, each as soon as its sequence is full."""
     encode, end = word_encoder(tokenizer).encode, np.uint32(end_id).tobytes()
     sequence = TaskContext.get().partitionId() << 40
-    used, out = 0, []
+    used, held, out = 0, 0, []
 
     def close(parts: list, size: int) -> None:
-        nonlocal sequence
+        nonlocal sequence, held
         offset = 0
         for doc_id, ids, start, total in parts:
-            out.append((doc_id, start, len(ids) // 4, zlib.crc32(ids), total, sequence, offset, size))
+            out.append((doc_id, start, len(ids) // 4, ids, total, sequence, offset, size))
             offset += len(ids) // 4
         sequence += 1
+        held += 4 * size
 
     def table() -> pa.RecordBatch:
-        columns = list(zip(*out)) or [[]] * 8
+        nonlocal held
+        columns, names = list(zip(*out)) or [[]] * 8, [c.split()[0] for c in RESULT.split(", ")]
         out.clear()
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], [c.split()[0] for c in RESULT.split(", ")])
+        held = 0
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if n == "ids" else pa.int64()) for c, n in zip(columns, names)], names)
 
     rest: list[tuple[int, bytes, int, int]] = []  # pieces of the sequence being filled, with their ids
     for batch in batches:
@@ -109,6 +113,8 @@ def _pack(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, length
                 if used == length:
                     close(rest, length)
                     rest, used = [], 0
+                    if held >= HELD_BYTES:
+                        yield table()
         yield table()
     # What is left at the end goes into sequences whose lengths are powers of two, which need no padding.
     while used:
@@ -135,7 +141,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4
 
     ``tokenizer`` is the path of a tokenizer file that every executor can
     read.  Each document's tokens are followed by ``end_id``; a null or empty
-    text is that id alone.  Documents are cut where a sequence is full.  Only
+    text is that id alone.  ``ids`` holds the piece's token ids as little-endian
+    32-bit integers; a sequence is its pieces' ids in the order of ``offset``.
+    Documents are cut where a sequence is full.  Only
     the last few sequences of each partition are shorter, and their lengths are
     powers of two, so that none needs padding.  ``sequence_id`` is unique,
     ``offset`` the piece's place in its sequence.  Repeated rows are packed as

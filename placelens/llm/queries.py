@@ -60,9 +60,10 @@ def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into sequences of 4096 tokens, neighbours on the Hilbert curve together."""
+    """Where every document's tokens stand in sequences of 4096, neighbours on the Hilbert curve together; ids as checksums."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(read_table(spark, tables_dir, "documents"), tokenizer, end_id=2)
+    pieces = pack_documents(read_table(spark, tables_dir, "documents"), tokenizer, end_id=2)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "sequence_length")
 
 
 def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,11 +62,12 @@ def test_packing_keeps_every_token_once(spark, docs):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
-    pieces = pack_documents(docs, path, end_id=2, length=512).collect()
+    pieces = pack_documents(docs, path, end_id=2, length=512).withColumn("ids_crc32", F.crc32("ids")).collect()
     for k, text in TEXTS.items():
         ids, at = tokenizer.encode(text or "", add_special_tokens=False).ids + [2], 0
         for p in sorted((p for p in pieces if p.doc_id == k), key=lambda p: p.start):
             assert p.start == at and p.ids_crc32 == zlib.crc32(np.array(ids[at:at + p.length], "<u4").tobytes())
+            assert np.frombuffer(p.ids, "<u4").tolist() == ids[at:at + p.length]
             at += p.length
         assert at == len(ids)
     filled = Counter()
