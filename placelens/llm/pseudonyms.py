@@ -20,7 +20,7 @@ _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 #: Patterns of the values, each starting and ending where no longer number or name goes on.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "phone": r"(?<![0-9A-Za-z(+.-])(?:\+?1[ .-]?)?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-][0-9]{4}(?![0-9A-Za-z]|[.-][0-9])",
+    "phone": r"(?<![0-9A-Za-z(+.-])(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z]|[.-][0-9])",
     "ssn": r"(?<![0-9A-Za-z.-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9A-Za-z]|[.-][0-9])",
     "ipv4": r"(?<![0-9A-Za-z.-])" + _OCTET + r"(?:\." + _OCTET + r"){3}(?![0-9A-Za-z]|[.-][0-9])",
     "date": r"(?<![0-9A-Za-z.-])(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9A-Za-z]|[.-][0-9])",
@@ -94,14 +94,17 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    # Area codes and exchanges start with 2 to 9.
-    radices = F.array(*[F.lit(8 if i in (0, 3) else 10) for i in range(10)])
-    least = lambda i: F.when(i.isin(0, 3), 2).otherwise(0)
+    # Area codes and exchanges in use start with 2 to 9; 0 and 1 change among themselves, so that numbers in use stay such.
+    first = lambda i: i.isin(0, 3)
+    radix = lambda d, i: F.when(~first(i), 10).when(d < 2, 2).otherwise(8)
+    least = lambda d, i: F.when(first(i) & (d >= 2), 2).otherwise(0)
+
+    def permuted(numbers: Column) -> Column:
+        new = permute(F.transform(numbers, lambda d, i: d - least(d, i)), F.transform(numbers, radix), key, "phone")
+        return _joined(let(new, lambda n: F.transform(numbers, lambda d, i: F.get(n, i) + least(d, i))))
 
     def new(digits: Column) -> Column:
-        numbers = F.transform(_numbers(F.substring(digits, -10, 10)), lambda d, i: d - least(i))
-        return F.concat(F.substring(digits, F.lit(1), F.length(digits) - 10),
-                        _joined(F.transform(permute(numbers, radices, key, "phone"), lambda d, i: d + least(i))))
+        return F.concat(F.substring(digits, F.lit(1), F.length(digits) - 10), let(_numbers(F.substring(digits, -10, 10)), permuted))
     return _put_digits(value, let(_digits(value), new))
 
 

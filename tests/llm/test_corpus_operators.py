@@ -156,6 +156,16 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert out[4:] == ["", None, "plain 12 words 3.5"]
 
 
+def test_phone_numbers_with_any_area_code(spark):
+    # Made-up phone numbers.
+    texts = ["+1 (017) 555-7713", "017-555-7713", "(123) 055-0100", "1 212 555 0100"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = [r.text for r in pseudonymize(df, "k").orderBy("doc_id").collect()]
+    assert all(a != b and re.sub(r"\d", "0", a) == re.sub(r"\d", "0", b) for a, b in zip(texts, out))
+    assert re.sub(r"\D", "", out[0]) == "1" + re.sub(r"\D", "", out[1])
+    assert re.fullmatch(r"\+1 \([01]\d\d\) [2-9].*", out[0]) and re.fullmatch(r"1 [2-9]\d\d [2-9].*", out[3])
+
+
 def test_token_files_across_blocks(spark, tmp_path):
     data = [np.array([5, 6, 9, 9, 7, 1, 2, 3, 4, 5, 6, 7, 9, 8], "<u2"), np.array([9], "<u2"), np.empty(0, "<u2")]
     for k, tokens in enumerate(data):
