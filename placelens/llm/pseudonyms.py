@@ -24,9 +24,16 @@ PATTERNS = {
     "ssn": r"(?<![0-9A-Za-z.-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9A-Za-z]|[.-][0-9])",
     "ipv4": r"(?<![0-9A-Za-z.-])" + _OCTET + r"(?:\." + _OCTET + r"){3}(?![0-9A-Za-z]|[.-][0-9])",
     "date": r"(?<![0-9A-Za-z.-])(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9A-Za-z]|[.-][0-9])",
-    "card": r"(?<![0-9A-Za-z.-])(?:[0-9][ -]?){12,18}[0-9](?![0-9A-Za-z]|[.-][0-9])",
 }
 ANY = "|".join(PATTERNS.values())
+#: Other numbers may stand right before and after a card number, but a year before it isn't part of it.
+_CARD_START = r"(?:(?<![0-9A-Za-z.-])|(?<=[0-9]-))"
+_CARD_END = r"(?![0-9A-Za-z]|\.[0-9])"
+_NO_YEAR = r"(?!(?:19|20)[0-9]{2}[ -](?:[0-9][ -]?){12}[0-9])"
+#: What may be a card number: 13 to 19 digits grouped in any way, ...
+DIGIT_RUN = _CARD_START + _NO_YEAR + r"((?:[0-9][ -]?){12,18}[0-9])" + _CARD_END
+#: ... and from the start of every group of digits, one to five groups of which all but the last have four digits or more.
+GROUPED = [_CARD_START + _NO_YEAR + r"(?=(" + r"[0-9]{4,19}+[ -]" * (n - 1) + r"[0-9]{1,19}+)" + _CARD_END + ")" for n in range(5, 0, -1)]
 #: Dates from 1900-01-01 to 2099-12-31 are 73,049 days, which is 17 times 4,297.
 FIRST_DAY, DAY_PARTS = "1900-01-01", (17, 4297)
 DIGITS = "0123456789"
@@ -85,6 +92,18 @@ def is_card(digits: Column) -> Column:
             == F.substring(digits, -1, 1).cast("int"))
 
 
+def _patterns(text: Column) -> Column:
+    """One pattern for all values in ``text``, with the valid card numbers in it spelled out, longer ones first.
+
+    Digits of a date or another such value aren't part of a card number.
+    """
+    candidates = lambda rest: F.flatten(F.array(*[F.regexp_extract_all(rest, F.lit(p), F.lit(1)) for p in (DIGIT_RUN, *GROUPED)]))
+    found = let(F.regexp_replace(text, ANY, "\n"), candidates)
+    cards = F.array_distinct(F.filter(found, lambda c: let(_digits(c), lambda d: F.length(d).between(13, 19) & is_card(d))))
+    return F.when(text.rlike("[0-9](?:[ -]?[0-9]){12}"), let(cards, lambda c: F.when(F.size(c) > 0, F.concat(
+        F.lit(f"{ANY}|{_CARD_START}(?:"), F.array_join(c, "|"), F.lit(f"){_CARD_END}"))).otherwise(F.lit(ANY)))).otherwise(F.lit(ANY))
+
+
 def _card(value: Column, key: str) -> Column:
     def new(digits: Column) -> Column:
         numbers = _numbers(F.substring(digits, F.lit(1), F.length(digits) - 1))
@@ -143,7 +162,7 @@ def _email(value: Column, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one value found by ``PATTERNS``; an invalid card number or date stays as it is."""
+    """The pseudonym of one value found in a text; an invalid card number or date stays as it is."""
     return (F.when(value.contains("@"), _email(value, key))
             .when(value.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), _date(value, key))
             .when(value.rlike("^[0-9]{3}-[0-9]{2}-[0-9]{4}$"), _ssn(value, key))
@@ -159,9 +178,8 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     without personal data.  Null and empty texts stay null and empty.
     """
     text = F.col("text")
-    values = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
-    between = F.split(text, ANY, -1)
-    replaced = let(values, lambda found: F.when(F.size(found) == 0, text).otherwise(F.array_join(F.zip_with(
-        between, found, lambda a, v: F.concat(a, F.when(v.isNull(), "").otherwise(pseudonym(v, key)))), "")))
+    parts = lambda pattern: F.struct(F.regexp_extract_all(text, pattern, F.lit(0)).alias("found"), F.split(text, pattern, -1).alias("between"))
+    replaced = let(let(_patterns(text), parts), lambda p: F.when(F.size(p["found"]) == 0, text).otherwise(
+        F.array_join(F.zip_with(p["between"], p["found"], lambda a, v: F.concat(a, F.when(v.isNull(), "").otherwise(pseudonym(v, key)))), "")))
     # Every value holds a digit or an at sign.
     return docs.withColumn("text", F.when(text.rlike("[0-9@]"), replaced).otherwise(text))

@@ -166,6 +166,19 @@ def test_phone_numbers_with_any_area_code(spark):
     assert re.fullmatch(r"\+1 \([01]\d\d\) [2-9].*", out[0]) and re.fullmatch(r"1 [2-9]\d\d [2-9].*", out[3])
 
 
+def test_card_numbers_beside_other_numbers(spark):
+    # Made-up text around card numbers that are reserved for tests.
+    texts = ["4111 1111 1111 1111 123", "12 4111111111111111", "2026 4111 1111 1111 1111", "12 26 4111-1111-1111-1111-123 9",
+             "4111 1111 1111 1111 12th", "3782 822463 10005 1234", "5500 0000 0000 0004 4111 1111 1111 1111", "12345678 2000-02-29"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = [r.text for r in pseudonymize(df, "k").orderBy("doc_id").collect()]
+    assert all(re.sub(r"\d", "0", a) == re.sub(r"\d", "0", b) for a, b in zip(texts, out))
+    assert not re.search("4111|1111 1111|822463|0000 0000|2000-02-29", " ".join(out))
+    assert out[2].startswith("2026 ") and out[4].endswith(" 12th") and out[7].startswith("12345678 ")
+    new = re.sub(r"\D", "", out[4][:19])
+    assert all(new in re.sub("[ -]", "", out[k]) for k in (2, 3, 6))
+
+
 def test_token_files_across_blocks(spark, tmp_path):
     data = [np.array([5, 6, 9, 9, 7, 1, 2, 3, 4, 5, 6, 7, 9, 8], "<u2"), np.array([9], "<u2"), np.empty(0, "<u2")]
     for k, tokens in enumerate(data):
