@@ -27,6 +27,7 @@ ROWS = 2 ** 14  #: hashed features of each of the two softmax functions
 ROUNDS = 3
 RATE = 0.6
 STEP_TOKENS = 2048
+LONGEST_STEP = 1.0  #: along a row's mean gradient; steps a few times as long would overshoot
 #: The most common words, looked up within the scoring tasks; all others are joined.
 COMMON_WORDS = 2 ** 18
 #: Distinct words that a counting task holds before it passes them on.
@@ -58,12 +59,20 @@ def _features(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.stack([mix(one + np.uint64(1)), mix(two + np.uint64(3))], axis=1)
 
 
+def _row_sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct rows, how many tokens share each, and the sums of their values."""
+    order = np.argsort(rows.astype(np.int16), kind="stable")  # a radix sort; rows are below 2**14
+    ordered = rows[order]
+    firsts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    return ordered[firsts], np.diff(np.append(firsts, len(rows))), np.add.reduceat(values[order], firsts, axis=0)
+
+
 class Model:
     """Weights of both softmax functions: ``weights[0]`` for classes, ``weights[1]`` for subclasses."""
 
     def __init__(self, weights: np.ndarray | None = None):
         self.weights = np.zeros((2, ROWS, CLASSES), np.float32) if weights is None else weights.copy()
-        self.steps = np.zeros((2, ROWS), np.float32)
+        self.seen = np.zeros((2, ROWS), np.float32)  #: tokens learned from, by row
 
     @staticmethod
     def _rows(features: np.ndarray, classes: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
@@ -75,12 +84,12 @@ class Model:
     def log_probabilities(self, features: np.ndarray, cells: np.ndarray, learn: bool = False) -> np.ndarray:
         """Natural logarithm of each token's cell probability; with ``learn``, take a gradient step for them.
 
-        The step is stochastic in each row: of the tokens that share it, one
-        moves it.  Later steps are shorter.
+        Each row moves by the gradients of all tokens that share it, and less
+        for a token the more of them it has seen.
         """
         total, every = np.zeros(len(cells), np.float32), np.arange(len(cells))
         classes = cells // SUBCLASSES
-        for weights, steps, rows, target in zip(self.weights, self.steps, self._rows(features, classes), (classes, cells % SUBCLASSES)):
+        for weights, seen, rows, target in zip(self.weights, self.seen, self._rows(features, classes), (classes, cells % SUBCLASSES)):
             scores = weights[rows[0]]
             for row in rows[1:]:
                 scores += weights[row]
@@ -93,8 +102,10 @@ class Model:
                 scores /= sums[:, None]
                 scores[every, target] -= 1
                 for row in rows:
-                    steps[row] += 1
-                    weights[row] -= scores * (RATE / np.sqrt(steps[row]))[:, None]
+                    shared, counts, gradients = _row_sums(row, scores)
+                    seen[shared] += counts
+                    rates = np.minimum(RATE / np.sqrt(seen[shared]), LONGEST_STEP / counts)
+                    weights[shared] -= gradients * rates.astype(np.float32)[:, None]
         return total
 
 
@@ -127,7 +138,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _train(batches: Iterator[pa.RecordBatch], start: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Take gradient steps over the texts; yields changed weights times how often each row was used."""
+    """Take gradient steps over the texts; yields changed weights times the tokens that each row has seen."""
     model = Model(start)
     for batch in batches:
         for words in batch_words(batch.column("text"), WHITE_SPACE):
@@ -135,14 +146,14 @@ def _train(batches: Iterator[pa.RecordBatch], start: np.ndarray) -> Iterator[pa.
             features = _features(hashes, bounds)
             for a in range(0, len(cells), STEP_TOKENS):
                 model.log_probabilities(features[a:a + STEP_TOKENS], cells[a:a + STEP_TOKENS], learn=True)
-    if model.steps.any():
-        steps = model.steps.reshape(-1)
-        changes = (model.weights - start).reshape(len(steps), -1) * steps[:, None]
-        blocks = range(0, len(steps), BLOCK_ROWS)
+    if model.seen.any():
+        seen = model.seen.reshape(-1)
+        changes = (model.weights - start).reshape(len(seen), -1) * seen[:, None]
+        blocks = range(0, len(seen), BLOCK_ROWS)
         task = TaskContext.get().partitionId()
         yield pa.RecordBatch.from_arrays(
             [pa.array([b // BLOCK_ROWS for b in blocks]), pa.array([task] * len(blocks)),
-             pa.array([np.hstack([changes[b:b + BLOCK_ROWS], steps[b:b + BLOCK_ROWS, None]]).tobytes() for b in blocks])],
+             pa.array([np.hstack([changes[b:b + BLOCK_ROWS], seen[b:b + BLOCK_ROWS, None]]).tobytes() for b in blocks])],
             ["block", "task", "sums"])
 
 

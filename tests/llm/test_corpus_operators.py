@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from placelens.llm.jaccard import near_duplicates
 from placelens.llm.license_scan import scan_licenses
-from placelens.llm.maxent import score_texts
+from placelens.llm.maxent import CLASSES, SUBCLASSES, Model, score_texts
 from placelens.llm.packing import hilbert_keys, pack_documents
 from placelens.llm.pseudonyms import is_card, pseudonymize
 from placelens.llm.quality import binomial_tail, judge_quality
@@ -98,6 +98,17 @@ def test_scores_match_counts_and_model_beats_them(spark):
     assert sum(s.score for s in held_out) > sum(s.base_score for s in held_out)
 
 
+def test_model_learns_from_every_token_of_a_step():
+    rng = np.random.default_rng(1)
+    features, cells = rng.integers(0, 2 ** 64, (20, 2), np.uint64)[rng.integers(0, 20, 500)], rng.integers(0, CLASSES * SUBCLASSES, 500)
+    one, other = Model(), Model()
+    one.log_probabilities(features, cells, learn=True)
+    other.log_probabilities(features[::-1], cells[::-1], learn=True)
+    assert np.allclose(one.weights, other.weights, atol=1e-5)
+    assert one.seen.sum() == 5 * 500
+    assert one.log_probabilities(features, cells).sum() > Model().log_probabilities(features, cells).sum()
+
+
 def test_reordered_benchmark_items_are_found(spark):
     item = WORDS[:60]
     rows = [(1, " ".join([*WORDS[100:150], *item[30:], "between", *item[:30], "after"])), (2, " ".join(WORDS[55:200])), (3, None), (4, LONG)]
