@@ -13,6 +13,7 @@ from placelens.llm.maxent import score_texts
 from placelens.llm.packing import pack_documents
 from placelens.llm.pseudonyms import pseudonymize
 from placelens.llm.quality import judge_quality
+from placelens.llm.shuffle import shuffle_into_shards
 from placelens.llm.tiling import benchmark_leaks
 from placelens.llm.url_rules import judge_urls
 from placelens.sources.tables import read_table
@@ -71,3 +72,12 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = lambda doc_id: F.crc32(doc_id.cast("string").cast("binary")) % 7 == 2
     scores = score_texts(read_table(spark, tables_dir, "documents"), held_out(F.col("doc_id")))
     return scores.withColumn("held_out", F.coalesce(held_out(F.col("doc_id")), F.lit(False)))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard and slot of every document in a reproducible shuffle over 40 shards of equal numbers."""
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
+    sharded = shuffle_into_shards(docs, shards=40, order=["doc_id"], key="documents")
+    return sharded.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
