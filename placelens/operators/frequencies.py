@@ -78,8 +78,8 @@ def top_k_by_place(freq: DataFrame, k: int = 10) -> DataFrame:
             .select("place", F.col("rank").cast("int").alias("rank"), "item", "freq"))
 
 
-def rank_frequencies(freq: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Rank every item within its place: 1, 2, 3, ... by freq desc, item asc.
+def rank_frequencies(freq: DataFrame, partitions: int | None = None, keys: list[str] | None = None) -> DataFrame:
+    """Rank every item within its place, or group of ``keys``: 1, 2, 3, ... by freq desc, item asc.
 
     A window over ``place`` would send each place to a single task, and one
     place may hold a large share of all items.  Instead the rows are sorted
@@ -90,26 +90,26 @@ def rank_frequencies(freq: DataFrame, partitions: int | None = None) -> DataFram
     partition.  The sorted rows are checkpointed to the shared checkpoint
     folder, so both uses see the same partitioning even after a lost executor.
     """
-    spark = freq.sparkSession
+    spark, keys = freq.sparkSession, keys or ["place"]
     ensure_checkpoint_dir(spark)
-    order = [F.col("place"), F.col("freq").desc(), F.col("item")]
+    order = [*map(F.col, keys), F.col("freq").desc(), F.col("item")]
     # Without a given count, AQE sizes the ranges to the data; coalescing
     # only merges neighbouring ranges, so the partitions stay in order.
-    spread = (freq.select("place", "item", "freq").repartitionByRange(partitions, *order)
-              if partitions else freq.select("place", "item", "freq").repartitionByRange(*order))
+    rows = freq.select(*keys, "item", "freq")
+    spread = rows.repartitionByRange(partitions, *order) if partitions else rows.repartitionByRange(*order)
     sorted_rows = (spread
-                   .sortWithinPartitions(F.col("place"), F.col("freq").desc(), F.col("item"))
+                   .sortWithinPartitions(*order)
                    .withColumn("_part", F.spark_partition_id())
                    .withColumn("_row", F.monotonically_increasing_id())
                    .checkpoint(eager=True))
-    spans = (sorted_rows.groupBy("_part", "place")
+    spans = (sorted_rows.groupBy("_part", *keys)
              .agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")))
-    before = Window.partitionBy("place").orderBy("_part").rowsBetween(
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1)
     spans = spans.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    ranked = sorted_rows.join(spans, ["_part", "place"])
+    ranked = sorted_rows.join(spans, ["_part", *keys])
     rank = F.col("_before") + (F.col("_row") - F.col("_first")) + 1
-    return ranked.select("place", "item", "freq", rank.cast("int").alias("rank"))
+    return ranked.select(*keys, "item", "freq", rank.cast("int").alias("rank"))
 
 
 def pack_frequencies(freq: DataFrame, list_name: str = "wordlist",

@@ -26,7 +26,6 @@ from placelens.operators import frequencies as FQ
 from placelens.operators import metrics as M
 from placelens.operators import text as TX
 from placelens.operators.posts import US, us_posts
-from placelens.plans.daily import load_days
 from placelens.sources import json_lines as J
 from placelens.sources.store import TableStore
 
@@ -232,6 +231,7 @@ def run_from_folder(spark, tables_dir: str, out_dir: str, daily: bool = False,
     ``tables_dir`` holds ``posts``, ``stop_terms`` and ``domain_suffixes`` as
     Parquet; ``out_dir`` is the table store's root on shared storage.
     """
+    from placelens.plans.daily import load_days
     from placelens.sources import tables as T
 
     raw = T.read_posts_table(spark, tables_dir)
@@ -253,7 +253,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables_dir", help="folder with posts, stop_terms and domain_suffixes")
     parser.add_argument("out_dir", help="table store root on shared storage")
     parser.add_argument("--daily", action="store_true",
-                        help="apply the posts day by day, one committed version per day")
+                        help="keep the tables of every collection day, and load only days with new posts")
     parser.add_argument("--page-size", type=int, default=None,
                         help="store the list tables as (place, page) rows of at most N items")
     args = parser.parse_args(argv)

@@ -1,108 +1,124 @@
-"""The daily load: each collection day's place tables, added as one part per table.
+"""The place tables of every collection day, kept so that any day can be loaded again.
 
-A day's posts give the four means of every place, its keyword and hashtag
-counts, and its domain counts.  Each goes to a table of its own, to which a day
-adds one committed part.  Readers take every place's newest day per table, so a
-day replaces only what it has values for: a place without links on its last day
-keeps its earlier domains.  No part is ever rewritten.
+All days come out of one pass over the posts, with the day as part of the
+grouping key.  A load computes the days whose posts have changed since they
+were stored, such as today's, or one for which late files came in, and puts all
+tables of these days in place of the earlier ones in a single write.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placelens import functions as PF
 from placelens.operators import domains as D
 from placelens.operators import metrics as M
 from placelens.operators import text as TX
 from placelens.operators.activity import utc_date
+from placelens.operators.frequencies import rank_frequencies
 from placelens.operators.posts import us_posts
+from placelens.plans.batch import DOMAINS, HASHTAGS, KEYWORDS, METRIC_TABLES, measured_posts
+from placelens.session import new_work_dir
 from placelens.sources.store import TableStore
 
-METRICS, ITEMS, DOMAINS = "daily_metrics", "daily_items", "daily_domains"
-DAYS_AT_ONCE = 8
+BY_DAY = "place_tables_by_day"
+ENTRY = "day date, table_name string, place string, rank int, item string, value double"
+_HOSTS = "hosts"
+#: What each metric table averages, and by how much the sum is too large.
+_MEASURES = {"avggradebycity": ("grade_tenths", 10), "avgtweetlengthbycity": ("text_length", 1),
+             "avgfollowersbycity": ("followers_count", 1), "avgstatusesbycity": ("statuses_count", 1)}
 
 
-def place_items(posts: DataFrame, stop_terms: DataFrame, stop_pattern: str | None) -> DataFrame:
-    """Keyword and hashtag counts per place (``place``, ``kind``, ``item``, ``freq``) from one pass.
+def _totals(raw: DataFrame, stop_pattern: str | None) -> DataFrame:
+    """Sums and counts of everything that the tables hold, per day, place, table and item."""
+    def entry(table: str, item: Column, value: Column) -> Column:
+        return F.struct(F.lit(table).alias("table_name"), item.alias("item"), value.cast("long").alias("value"))
 
-    Every place also has one row with a NULL item and no count per kind, which
-    tells a place without items from one without posts.
-    """
-    def entry(kind: str, item: Column, freq: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), item.alias("item"), freq.cast("long").alias("freq"))
-
-    nothing = F.lit(None).cast("string")
-    posts = posts.select("place", "text", PF.hashtags(PF.ascii_lower(F.col("text"))).alias("tags"))
+    posts = measured_posts(raw, stop_pattern, ["collected_at"])
     lists = F.array(
-        F.array(entry("keyword", nothing, F.lit(0)), entry("hashtag", nothing, F.lit(0))),
-        F.transform("terms", lambda t: entry("keyword", t["item"], t["freq"])),
-        F.transform("tags", lambda t: entry("hashtag", t, F.lit(1))))
-    found = TX.with_terms(posts, stop_pattern).select(
-        "place", F.flatten(F.filter(lists, lambda items: items.isNotNull())).alias("items"))
-    counts = (TX.explode_items(found, "items")
-              .groupBy("place", F.col("t.kind").alias("kind"), F.col("t.item").alias("item"))
-              .agg(F.sum("t.freq").alias("freq")))
-    stops = TX.stop_list(stop_terms).select(F.lit("keyword").alias("kind"), F.col("term").alias("item"))
-    return counts.join(stops, ["kind", "item"], "left_anti").select("place", "kind", "item", "freq")
+        F.array(*[entry(table, F.lit(None).cast("string"), F.col(column)) for table, (column, _) in _MEASURES.items()]),
+        F.transform("terms", lambda t: entry(KEYWORDS, t["item"], t["freq"])),
+        F.transform("tags", lambda tag: entry(HASHTAGS, tag, F.lit(1))),
+        F.when(F.col("host") != "", F.array(entry(_HOSTS, F.col("host"), F.lit(1)))))
+    items = posts.select(utc_date(F.col("collected_at")).alias("day"), "place",
+                         F.flatten(F.filter(lists, lambda items: items.isNotNull())).alias("items"))
+    return (TX.explode_items(items, "items").groupBy("day", "place", "t.table_name", "t.item")
+            .agg(F.sum("t.value").alias("total"), F.count("t.value").alias("n")))
+
+
+def day_tables(raw: DataFrame, stop_terms: DataFrame, suffix_lines: DataFrame) -> DataFrame:
+    """All entries of the seven place tables of every UTC collection day.
+
+    Means have rank 0 and no item.  Keywords, hashtags and linked domains are
+    ranked from 1 by their count.  A place without keywords or hashtags on a
+    day has one empty entry with count 0.
+    """
+    spark, folder = raw.sparkSession, new_work_dir(raw.sparkSession, "day-totals")
+    _totals(raw, TX.stop_word_pattern(stop_terms)).write.parquet(folder)
+    totals = spark.read.parquet(folder)
+    table, keys = F.col("table_name"), ["day", "table_name", "place"]
+
+    scale = reduce(lambda c, name: c.when(table == name, _MEASURES[name][1]), _MEASURES, F)
+    means = totals.where(table.isin(*_MEASURES)).select(
+        *keys, F.lit(0).alias("rank"), "item", F.try_divide(F.col("total").cast("double"), (F.col("n") * scale).cast("double")).alias("value"))
+    hosts = totals.where(table == _HOSTS).select("day", "place", F.col("item").alias("host"), F.col("total").alias("n"))
+    domains = (D.resolve_domains(hosts, D.suffix_rules(suffix_lines)).groupBy("day", "place", F.col("domain").alias("item"))
+               .agg(F.sum("n").alias("freq")).withColumn("table_name", F.lit(DOMAINS)))
+    counts = totals.select(*keys, "item", F.col("total").alias("freq"))
+    lists = TX.remove_stop_terms(counts.where(table == KEYWORDS), stop_terms).union(counts.where(table == HASHTAGS))
+    places = totals.where(table == "avggradebycity").select("day", F.explode(F.array(F.lit(KEYWORDS), F.lit(HASHTAGS))).alias("table_name"), "place")
+    empty = places.join(lists, keys, "left_anti").withColumns({"item": F.lit(""), "freq": F.lit(0).cast("long")})
+    ranked = rank_frequencies(lists.unionByName(empty).unionByName(domains), keys=keys)
+    return means.union(ranked.select(*keys, "rank", "item", F.col("freq").cast("double")))
 
 
 def load_days(raw: DataFrame, stop_terms: DataFrame, suffix_lines: DataFrame, out_dir: str) -> DataFrame:
-    """Add every UTC collection day that is not stored yet; return the metric table.
+    """Store the tables of all days in ``raw`` that are new or whose posts have changed; return all stored entries.
 
-    A day's metrics are written last and mark it as complete.  A restart goes on
-    with the incomplete days, and a run without new days writes nothing.
-    Only the days' dates reach the driver.
+    ``raw`` holds each of its days whole, such as everything collected since
+    some midnight.  Days are told apart by a checksum of their posts, so loading
+    the same posts again writes nothing, and days that ``raw`` lacks stay.  A
+    load that fails leaves every day as it was.
     """
-    spark = raw.sparkSession
-    store = TableStore(spark, out_dir)
-    rules, pattern = D.suffix_rules(suffix_lines), TX.stop_word_pattern(stop_terms)
-    days = us_posts(raw, ["collected_at"]).select(utc_date(F.col("collected_at")).alias("day")).distinct()
-    done = store.parts(METRICS)
-
-    def load(day: dt.date) -> None:
-        start = dt.datetime.combine(day, dt.time(0), tzinfo=dt.timezone.utc)
-        posts = us_posts(raw.where((F.col("collected_at") >= start) & (F.col("collected_at") < start + dt.timedelta(days=1))))
-        for table, rows in [(ITEMS, place_items(posts, stop_terms, pattern)),
-                            (DOMAINS, D.domains_by_place(posts, rules)),
-                            (METRICS, M.place_metrics(posts))]:
-            store.append(rows.withColumn("batch_date", F.lit(day)), table, day.isoformat())
-
-    # Days don't depend on each other, so several are loaded side by side.
-    with ThreadPoolExecutor(DAYS_AT_ONCE) as pool:
-        list(pool.map(load, sorted(r["day"] for r in days.collect() if r["day"].isoformat() not in done)))
-    return read_metrics(spark, out_dir)
-
-
-def _of_newest_day(rows: DataFrame, keys: list[str]) -> DataFrame:
-    newest = rows.groupBy(*keys).agg(F.max("batch_date").alias("batch_date"))
-    return rows.join(newest, [*keys, "batch_date"], "left_semi")
-
-
-def _stored(spark: SparkSession, out_dir: str, table: str, schema: str) -> DataFrame:
-    rows = TableStore(spark, out_dir).read_parts(table)
-    return spark.createDataFrame([], schema) if rows is None else rows
-
-
-def read_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The four means of every place on its newest day, with that day."""
-    schema = "place string, batch_date date, " + ", ".join(f"{c} double" for c in M.METRIC_COLUMNS)
-    rows = _stored(spark, out_dir, METRICS, schema)
-    return _of_newest_day(rows, ["place"]).select("place", "batch_date", *M.METRIC_COLUMNS)
-
-
-def read_items(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
-    """Counts of every place's keywords or hashtags (``kind``) on its newest day."""
-    rows = _stored(spark, out_dir, ITEMS, "place string, kind string, item string, freq long, batch_date date")
-    return (_of_newest_day(rows.where(F.col("kind") == kind), ["place"]).where("item is not null")
-            .select("place", "item", "freq", "batch_date"))
-
-
-def read_domains(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Counts of every place's linked domains on the newest day that had any."""
-    rows = _stored(spark, out_dir, DOMAINS, "place string, item string, freq long, batch_date date")
-    return _of_newest_day(rows, ["place"]).select("place", "item", "freq", "batch_date")
+    spark, store = raw.sparkSession, TableStore(raw.sparkSession, out_dir)
+    day = utc_date(F.col("collected_at"))
+    checksum = F.sum(F.xxhash64("id", "collected_at").cast("decimal(38,0)")).cast("string").alias("checksum")
+    # One row per day reaches the driver.
+    found = {(r["day"], r["checksum"]) for r in us_posts(raw, ["collected_at"]).groupBy(day.alias("day")).agg(checksum).collect()}
+    stored = store.read_groups(BY_DAY)
+    if stored is not None:
+        found -= {tuple(r) for r in stored.select("day", "checksum").distinct().collect()}
+    if found:
+        days = sorted(d for d, _ in found)
+        midnight = lambda d: dt.datetime.combine(d, dt.time(0), tzinfo=dt.timezone.utc)
+        posts = raw.where(day.isin(days) & (F.col("collected_at") >= midnight(days[0])) & (F.col("collected_at") < midnight(days[-1] + dt.timedelta(1))))
+        entries = day_tables(posts, stop_terms, suffix_lines)
+        checksums = F.broadcast(spark.createDataFrame(sorted(found), "day date, checksum string"))
+        store.replace_groups(entries.join(checksums, "day"), BY_DAY, "day", ["table_name", "place", "rank"])
+    return read_days(spark, out_dir)
+
+
+def read_days(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All stored entries, each day as it was last loaded."""
+    stored = TableStore(spark, out_dir).read_groups(BY_DAY)
+    columns = [c.split()[0] for c in ENTRY.split(", ")]
+    return spark.createDataFrame([], ENTRY) if stored is None else stored.select(*columns)
+
+
+def newest_metrics(days: DataFrame) -> DataFrame:
+    """The four means of every place on its newest day, with that day as ``batch_date``."""
+    value = lambda name: F.max_by("value", F.when(F.col("table_name") == name, F.col("day")))
+    return (days.where(F.col("table_name").isin(*METRIC_TABLES)).groupBy("place")
+            .agg(F.max("day").alias("batch_date"), *[value(name).alias(column) for name, column in METRIC_TABLES.items()])
+            .select("place", "batch_date", *M.METRIC_COLUMNS))
+
+
+def newest_items(days: DataFrame, table: str) -> DataFrame:
+    """Counts of every place's keywords, hashtags or domains on the newest day that the table has the place."""
+    rows = days.where(F.col("table_name") == table)
+    newest = rows.groupBy("place").agg(F.max("day").alias("day"))
+    return (rows.join(newest, ["place", "day"], "left_semi").where("value > 0")
+            .select("place", "item", F.col("value").cast("long").alias("freq"), F.col("day").alias("batch_date")))

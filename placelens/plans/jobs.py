@@ -498,11 +498,16 @@ def place_tables_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
                               new_work_dir(spark, "place-tables"))
 
 
-def upsert_place_tables_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply the posts day by day to a fresh store; return the stored metric table."""
+def place_tables_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every collection day into a fresh store; return all entries of each day's seven tables."""
     return DL.load_days(_raw(spark, tables_dir), _stop(spark, tables_dir),
                         T.read_table(spark, tables_dir, T.DOMAIN_SUFFIXES),
-                        new_work_dir(spark, "daily-upserts"))
+                        new_work_dir(spark, "days"))
+
+
+def upsert_place_tables_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every collection day into a fresh store; return each place's means on its newest day."""
+    return DL.newest_metrics(place_tables_by_day(spark, tables_dir))
 
 
 def place_tables_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -512,11 +517,10 @@ def place_tables_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stored_city_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the posts day by day, then answer every look-up from the stored tables, with the day of its figures."""
-    folder = new_work_dir(spark, "stored-profiles")
-    metrics = DL.load_days(_raw(spark, tables_dir), _stop(spark, tables_dir),
-                           T.read_table(spark, tables_dir, T.DOMAIN_SUFFIXES), folder)
-    top = FQ.label_top_items(FQ.top_k_by_place(DL.read_domains(spark, folder), 10))
+    """Answer every look-up from the stored tables of the daily load, with the day of its figures."""
+    days = place_tables_by_day(spark, tables_dir)
+    metrics = DL.newest_metrics(days)
+    top = FQ.label_top_items(FQ.top_k_by_place(DL.newest_items(days, B.DOMAINS), 10))
     profiles = R.city_profiles(T.read_table(spark, tables_dir, T.PROFILE_REQUESTS), metrics.drop("batch_date"),
                                CE.census_by_city(_tracts(spark, tables_dir)), top)
     return profiles.join(metrics.select("place", "batch_date"), "place", "left").select(

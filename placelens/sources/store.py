@@ -19,6 +19,7 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v-(\d{8})(?:__(.*))?$")
 _PART = re.compile(r"^part-(.+)-([0-9a-f]{12})$")
@@ -118,6 +119,31 @@ class TableStore:
             if keep_input:
                 df.unpersist()
 
+    # --- tables replaced group by group ---------------------------------------
+
+    def replace_groups(self, df: DataFrame, table: str, group: str, sort_by: list[str]) -> Version:
+        """Store the rows of ``df`` in place of all earlier rows of the same groups; ``group`` names their column.
+
+        One write adds a version that holds only these groups.  It counts for
+        all of them or, if it fails, for none, and other groups stay as they are.
+        """
+        existing = self.versions(table)
+        number = (existing[-1].number + 1) if existing else 1
+        path = f"{self.table_dir(table)}/v-{number:08d}"
+        (df.withColumn("group", F.col(group)).repartitionByRange(group, *sort_by).sortWithinPartitions(group, *sort_by)
+         .write.mode("errorifexists").partitionBy("group").parquet(path))
+        return Version(number, None, path, True)
+
+    def read_groups(self, table: str) -> DataFrame | None:
+        """Every group of a table as its newest committed version has it, or None if there is none."""
+        newest = {}
+        for version in self.versions(table):
+            if version.committed:
+                fs, jpath = _fs(self.spark, version.path)
+                names = [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
+                newest.update({name: f"{version.path}/{name}" for name in names if name.startswith("group=")})
+        return self.spark.read.parquet(*newest.values()) if newest else None
+
     def committed_tags(self, table: str) -> list[str]:
         return [v.tag for v in self.versions(table) if v.committed and v.tag]
 

@@ -8,6 +8,7 @@ import math
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from placelens.operators import topics as TP
 from placelens.plans import batch as B
@@ -31,20 +32,58 @@ def lists(spark):
     return spark.createDataFrame([("the",)], "term string"), spark.createDataFrame([(1, "com")], "line_no int, rule string")
 
 
+def means(days):
+    return {r["place"]: (r["batch_date"], r["avg_followers"]) for r in DL.newest_metrics(days).collect()}
+
+
+def items(days, table):
+    return sorted((r["place"], r["item"], r["freq"]) for r in DL.newest_items(days, table).collect())
+
+
 def test_a_day_replaces_only_what_it_has(spark, lists):
     days = [post(1, 2, "#old tag", url="http://www.alpha.com/a"), post(2, 3, "no tag or link"), post(3, 2, "#kept", "Austin, TX")]
     out = tempfile.mkdtemp(prefix="daily-")
     # The first run sees one day only, as if it had stopped there; the second goes on with the other.
     DL.load_days(frame(spark, [days[0], days[2]]), *lists, out)
-    first = TableStore(spark, out).parts(DL.METRICS)
-    got = {r["place"]: (r["batch_date"], r["avg_followers"]) for r in DL.load_days(frame(spark, days), *lists, out).collect()}
-    assert got == {"Riverside, CA": (dt.date(2026, 3, 3), 2.0), "Austin, TX": (dt.date(2026, 3, 2), 3.0)}
-    parts = TableStore(spark, out).parts(DL.METRICS)
-    assert sorted(parts) == ["2026-03-02", "2026-03-03"] and parts["2026-03-02"] == first["2026-03-02"]
-    assert [(r["place"], r["item"], r["freq"]) for r in DL.read_domains(spark, out).collect()] == [("Riverside, CA", "alpha", 1)]
-    assert [(r["place"], r["item"]) for r in DL.read_items(spark, out, "hashtag").collect()] == [("Austin, TX", "kept")]
+    loaded = DL.load_days(frame(spark, days), *lists, out)
+    assert means(loaded) == {"Riverside, CA": (dt.date(2026, 3, 3), 2.0), "Austin, TX": (dt.date(2026, 3, 2), 3.0)}
+    assert items(loaded, B.DOMAINS) == [("Riverside, CA", "alpha", 1)]
+    assert items(loaded, B.HASHTAGS) == [("Austin, TX", "kept", 1)]
+    versions = TableStore(spark, out).versions(DL.BY_DAY)
+    assert len(versions) == 2
+    # The day that was stored first is not computed again, and a run without new posts writes nothing.
+    assert {r["day"] for r in spark.read.parquet(versions[1].path).select("day").collect()} == {dt.date(2026, 3, 3)}
     DL.load_days(frame(spark, days), *lists, out)
-    assert TableStore(spark, out).parts(DL.METRICS) == parts
+    assert TableStore(spark, out).versions(DL.BY_DAY) == versions
+
+
+def test_posts_that_come_later_the_same_day_count(spark, lists):
+    noon = [post(1, 2, "#a"), post(9, 1, "#before", "Austin, TX")]
+    night = [*noon, post(3, 2, "#b"), post(3, 2, "#b"), post(5, 2, "#c", "Only at night, TX")]
+    out, whole = tempfile.mkdtemp(prefix="daily-"), tempfile.mkdtemp(prefix="daily-")
+    DL.load_days(frame(spark, noon), *lists, out)
+    # The evening run only sees the day that is not over yet.
+    again = sorted(map(tuple, DL.load_days(frame(spark, [p for p in night if p["id"] != 9]), *lists, out).collect()), key=repr)
+    assert again == sorted(map(tuple, DL.load_days(frame(spark, night), *lists, whole).collect()), key=repr)
+    assert means(DL.read_days(spark, out))["Only at night, TX"] == (dt.date(2026, 3, 2), 5.0)
+
+
+def test_a_failed_load_changes_no_table(spark, lists):
+    out = tempfile.mkdtemp(prefix="daily-")
+    before = sorted(map(tuple, DL.load_days(frame(spark, [post(1, 2, "#a")]), *lists, out).collect()), key=repr)
+    store = TableStore(spark, out)
+    broken = DL.day_tables(frame(spark, [post(1, 2, "#b"), post(2, 3, "#c")]), *lists).withColumn("value", F.raise_error(F.lit("made to fail")).cast("double"))
+    with pytest.raises(Exception, match="made to fail"):
+        store.replace_groups(broken.withColumn("checksum", F.lit("x")), DL.BY_DAY, "day", ["table_name", "place", "rank"])
+    assert sorted(map(tuple, DL.read_days(spark, out).collect()), key=repr) == before
+    # The next load goes on as if nothing had happened.
+    assert means(DL.load_days(frame(spark, [post(2, 3, "#c")]), *lists, out)) == {"Riverside, CA": (dt.date(2026, 3, 3), 2.0)}
+
+
+def test_no_posts_give_no_days(spark, lists):
+    out = tempfile.mkdtemp(prefix="daily-")
+    assert DL.load_days(frame(spark, []), *lists, out).count() == 0
+    assert TableStore(spark, out).versions(DL.BY_DAY) == []
 
 
 def test_tables_from_raw_lines(spark, lists):
