@@ -112,18 +112,26 @@ def _post_columns(doc: Column, is_post: Column) -> list[Column]:
     return [F.when(is_post, c).alias(name) for name, c in cols.items()]
 
 
+def deleted_id() -> Column:
+    """The post that a line of ``classify_lines`` asks to delete, else NULL; a post is never a delete notice."""
+    path = "$[0].delete.status.id"
+    named = F.schema_of_variant(F.try_variant_get("__doc", path, "variant")) == "BIGINT"
+    return F.when((F.col("reason") == "notice") & ~F.col("__is_post") & named, F.try_variant_get("__doc", path, "bigint"))
+
+
 def parse_post_lines(lines: DataFrame) -> DataFrame:
     """Every line with its reason and, for objects with an integer id, the typed post fields.
 
     An object with an id and a ``limit`` or ``delete`` field is a post and a notice.
 
-    Non-post lines keep NULL in every post column.
+    Non-post lines keep NULL in every post column.  ``deleted_id`` is the post
+    that a delete notice names.
     """
     classified = classify_lines(lines)
     is_post = F.col("__is_post")
     return classified.select(
         F.col("file"), F.col("line_no").cast("long").alias("line_no"),
-        *_post_columns(F.col("__doc"), is_post), F.col("line"), F.col("reason"))
+        *_post_columns(F.col("__doc"), is_post), F.col("line"), F.col("reason"), deleted_id().alias("deleted_id"))
 
 
 def post_rows(parsed: DataFrame) -> DataFrame:

@@ -94,6 +94,11 @@ class TableStore:
         out.write.mode("errorifexists").parquet(path)
         return Version(number, tag, path, True)
 
+    def discard(self, version: Version) -> None:
+        """Delete a version that the caller has just written for its own use."""
+        fs, jpath = _fs(self.spark, version.path)
+        fs.delete(jpath, True)
+
     def upsert(self, df: DataFrame, table: str, keys: list[str],
                tag: str | None = None, keep_input: bool = True) -> Version:
         """Replace the rows whose key occurs in ``df`` and keep all others.
@@ -121,7 +126,7 @@ class TableStore:
 
     # --- tables replaced group by group ---------------------------------------
 
-    def replace_groups(self, df: DataFrame, table: str, group: str, sort_by: list[str]) -> Version:
+    def replace_groups(self, df: DataFrame, table: str, group: str, sort_by: list[str], tag: str | None = None) -> Version:
         """Store the rows of ``df`` in place of all earlier rows of the same groups; ``group`` names their column.
 
         One write adds a version that holds only these groups.  It counts for
@@ -129,19 +134,21 @@ class TableStore:
         """
         existing = self.versions(table)
         number = (existing[-1].number + 1) if existing else 1
-        path = f"{self.table_dir(table)}/v-{number:08d}"
+        path = f"{self.table_dir(table)}/v-{number:08d}" + (f"__{tag}" if tag else "")
         (df.withColumn("group", F.col(group)).repartitionByRange(group, *sort_by).sortWithinPartitions(group, *sort_by)
          .write.mode("errorifexists").partitionBy("group").parquet(path))
-        return Version(number, None, path, True)
+        return Version(number, tag, path, True)
 
-    def read_groups(self, table: str) -> DataFrame | None:
-        """Every group of a table as its newest committed version has it, or None if there is none."""
+    def read_groups(self, table: str, only: list | None = None) -> DataFrame | None:
+        """Every group of a table, or ``only`` some, as its newest committed version has it; None if there is none."""
         newest = {}
         for version in self.versions(table):
             if version.committed:
                 fs, jpath = _fs(self.spark, version.path)
                 names = [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
                 newest.update({name: f"{version.path}/{name}" for name in names if name.startswith("group=")})
+        if only is not None:
+            newest = {name: path for name, path in newest.items() if name in {f"group={value}" for value in only}}
         return self.spark.read.parquet(*newest.values()) if newest else None
 
     def committed_tags(self, table: str) -> list[str]:

@@ -14,6 +14,7 @@ from placelens.operators.domains import suffix_rules
 from placelens.session import new_work_dir
 from placelens.sources import tables as T
 from placelens.streaming import place_streams as S
+from placelens.streaming import post_archive as A
 
 
 def _posts_source(tables_dir: str) -> str:
@@ -49,3 +50,11 @@ def streaming_windowed_hashtags(spark: SparkSession, tables_dir: str) -> DataFra
     out = new_work_dir(spark, "stream-windows")
     S.start_windowed_hashtags(spark, _posts_source(tables_dir), out).awaitTermination()
     return S.read_windowed_hashtags(spark, out)
+
+
+def post_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take the collector's lines into a fresh archive; return its posts."""
+    out = new_work_dir(spark, "archive")
+    lines = S.file_stream(spark, T.table_path(tables_dir, T.POST_LINES), A.LINE_SCHEMA)
+    A.start_archive(lines, out).awaitTermination()
+    return A.read_archive(spark, out)

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from placelens import functions as PF
@@ -33,12 +34,18 @@ from placelens.sources.tables import POST_SCHEMA
 
 def read_post_stream(spark: SparkSession, source: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Posts arriving as Parquet files under ``source`` (a folder or one file).
+    """Posts arriving as Parquet files under ``source``."""
+    return file_stream(spark, source, POST_SCHEMA, max_files_per_trigger)
+
+
+def file_stream(spark: SparkSession, source: str, schema: T.StructType | str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rows arriving as Parquet files under ``source`` (a folder or one file).
 
     A single file is given to the file stream source as a one-name glob
     with its folder as the base path, because the source expects a folder.
     """
-    reader = spark.readStream.schema(POST_SCHEMA).format("parquet")
+    reader = spark.readStream.schema(schema).format("parquet")
     source = source.rstrip("/")
     if source.endswith(".parquet"):
         folder, _, name = source.rpartition("/")
