@@ -20,6 +20,7 @@ from placelens.operators import domains as D
 from placelens.operators import frequencies as FQ
 from placelens.operators import metrics as M
 from placelens.operators import models as MO
+from placelens.operators import phrases as PH
 from placelens.operators import posts as P
 from placelens.operators import reports as R
 from placelens.operators import sequences as SQ
@@ -537,3 +538,8 @@ def read_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = store.latest("place_metrics")
     return _read_latest(spark, f"{root}/place_metrics").withColumn(
         "version", F.lit(latest.number))
+
+
+def recurring_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phrases that three or more posts share, with their posts and places."""
+    return PH.recurring_phrases(_us(spark, tables_dir), _stop(spark, tables_dir))
