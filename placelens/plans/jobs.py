@@ -21,6 +21,7 @@ from placelens.operators import frequencies as FQ
 from placelens.operators import metrics as M
 from placelens.operators import models as MO
 from placelens.operators import phrases as PH
+from placelens.operators import place_names as PN
 from placelens.operators import posts as P
 from placelens.operators import reports as R
 from placelens.operators import sequences as SQ
@@ -543,3 +544,13 @@ def read_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recurring_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Phrases that three or more posts share, with their posts and places."""
     return PH.recurring_phrases(_us(spark, tables_dir), _stop(spark, tables_dir))
+
+
+def census_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Census places with names like those of cities that have posts but no census rows."""
+    return PN.census_partners(_us(spark, tables_dir), CE.census_by_city(_tracts(spark, tables_dir)))
+
+
+def suggested_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A city with posts for every look-up that finds none as typed."""
+    return PN.suggested_lookups(T.read_table(spark, tables_dir, T.PROFILE_REQUESTS), _us(spark, tables_dir))
