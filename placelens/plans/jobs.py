@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from placelens.operators import activity as AC
 from placelens.operators import approx as AP
+from placelens.operators import authors as AU
+from placelens.operators import bursts as BU
 from placelens.operators import census as CE
 from placelens.operators import deletions as DE
 from placelens.operators import domains as D
 from placelens.operators import frequencies as FQ
+from placelens.operators import intervals as IV
 from placelens.operators import metrics as M
 from placelens.operators import models as MO
 from placelens.operators import phrases as PH
@@ -554,3 +557,19 @@ def census_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
 def suggested_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A city with posts for every look-up that finds none as typed."""
     return PN.suggested_lookups(T.read_table(spark, tables_dir, T.PROFILE_REQUESTS), _us(spark, tables_dir))
+
+
+def hashtag_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start, end and strength of the periods in which each hashtag was trending."""
+    return BU.hashtag_bursts(_us(spark, tables_dir, ["created_at"]))
+
+
+def weekly_authors_by_place(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store daily summaries of the authors; return who was active in each place in the week up to every date."""
+    store = TableStore(spark, new_work_dir(spark, "author-days"))
+    return AU.active_authors(AU.add_author_days(_us(spark, tables_dir, ["created_at", "user.id AS user_id"]), store, "all"))
+
+
+def place_metric_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every place's means with the interval that its authors leave open."""
+    return IV.metric_intervals(_us(spark, tables_dir, ["user.id AS user_id"]))
