@@ -23,6 +23,7 @@ from placelens.operators import frequencies as FQ
 from placelens.operators import intervals as IV
 from placelens.operators import metrics as M
 from placelens.operators import models as MO
+from placelens.operators import nearest as NE
 from placelens.operators import phrases as PH
 from placelens.operators import place_names as PN
 from placelens.operators import posts as P
@@ -573,3 +574,8 @@ def weekly_authors_by_place(spark: SparkSession, tables_dir: str) -> DataFrame:
 def place_metric_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every place's means with the interval that its authors leave open."""
     return IV.metric_intervals(_us(spark, tables_dir, ["user.id AS user_id"]))
+
+
+def located_posts_to_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest city for every post with coordinates but without a city."""
+    return NE.located_posts_to_cities(_raw(spark, tables_dir))
