@@ -8,6 +8,10 @@ from contextlib import contextmanager
 
 from pyarrow import NativeFile
 from pyarrow import fs
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+TASK_BYTES = 64_000_000
 
 
 def open_store(path: str) -> tuple[fs.FileSystem, str]:
@@ -29,3 +33,14 @@ def whole_file(path: str) -> Iterator[NativeFile]:
     with store.open_output_stream(part, compression=None) as out:
         yield out
     store.move(part, path)
+
+
+def spread(work: DataFrame, size: Column | str) -> DataFrame:
+    """Deal out rows that each stand for some bytes of a file, so that many tasks share the reading.
+
+    Rows that only name files are tiny themselves, and adaptive execution would
+    put them all in one task unless their number of tasks is given.
+    """
+    rows, total = work.agg(F.count("*"), F.sum(size)).first()
+    slots = work.sparkSession.sparkContext.defaultParallelism
+    return work.repartition(max(1, min(rows, max(slots, int(total or 0) // TASK_BYTES))))

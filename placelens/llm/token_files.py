@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from placelens.llm.files import open_store
+from placelens.llm.files import open_store, spread
 from placelens.session import new_work_dir
 
 BLOCK_TOKENS = 4_000_000
@@ -56,7 +56,7 @@ def scan_token_files(spark: SparkSession, path: str, separator: int, dtype: str
     last_block = F.floor((F.floor(F.col("length") / width) - 1) / block_tokens)
     blocks = files.select("path", "length", F.explode(F.sequence(F.lit(0).cast("long"), last_block)).alias("block"))
     folder = new_work_dir(spark, "token-files")
-    (blocks.repartition("path", "block")
+    (spread(blocks, F.lit(block_tokens * width))
      .mapInArrow(lambda batches: _block_ends(batches, separator, dtype, block_tokens), _ENDS).write.parquet(folder))
     ends = spark.read.parquet(folder)
 

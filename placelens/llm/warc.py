@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placelens.llm.files import open_store, whole_file
+from placelens.llm.files import open_store, spread, whole_file
 
 CAPTURES = ("response", "revisit", "resource")
 RECORD = ("record_id string, warc_type string, target_uri string, date string, concurrent_to array<string>, refers_to string, "
@@ -110,8 +110,8 @@ def read_warc(spark: SparkSession, folder: str, with_payload: bool = True) -> Da
     they come from the headers, as the payload is stored elsewhere.  Without
     ``with_payload``, the payload of captures is null.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder).select("path")
-    return files.repartition("path").mapInArrow(lambda b: _read(b, with_payload), RECORD)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder).select("path", "length")
+    return spread(files, "length").mapInArrow(lambda b: _read(b, with_payload), RECORD)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from placelens.llm.files import TASK_BYTES, spread
 from placelens.llm.jaccard import near_duplicates
 from placelens.llm.license_scan import scan_licenses
 from placelens.llm.maxent import CLASSES, SUBCLASSES, Model, score_texts
@@ -213,3 +214,15 @@ def test_archives_round_trip(spark, tmp_path):
     assert set(got) == {"c1", "c2"} and bytes(got["c1"].payload) == page[19:] and got["c1"].payload_bytes == 14
     assert got["c1"].request.record_id == "q1" and [m.record_id for m in got["c1"].metadata] == ["m1"]
     assert got["c2"].request is None and got["c2"].metadata == []
+
+
+def test_files_are_read_by_many_tasks(spark, tmp_path):
+    record = ([("WARC-Type", "response"), ("WARC-Record-ID", "c")], b"text")
+    records = spark.createDataFrame([record] * 16, "headers array<struct<name: string, value: string>>, block binary")
+    write_warc(records.repartition(16), f"{tmp_path}/w")
+    tasks = lambda frame: frame.select(F.spark_partition_id().alias("task")).distinct().count()
+    # As many as there are slots, also with adaptive execution, which would merge such small rows.
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    assert tasks(read_warc(spark, f"{tmp_path}/w")) == spark.sparkContext.defaultParallelism == 4
+    assert tasks(spread(spark.range(400), F.lit(TASK_BYTES // 10))) == 40
+    assert tasks(spread(spark.range(2), F.lit(1))) == 2 and spread(spark.range(0), F.lit(1)).count() == 0
