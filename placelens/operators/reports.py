@@ -124,24 +124,29 @@ def filter_cities(df: DataFrame, metric: str | None = None) -> DataFrame:
     return kept.where(F.col(metric).isNotNull()) if metric else kept
 
 
-def state_income_map(census_state: DataFrame) -> DataFrame:
-    """(region, income): 'US-' + the ASCII state code."""
+def _first(df: DataFrame, limit: int | None) -> DataFrame:
+    """The first ``limit`` rows by name, or all."""
+    return df if limit is None else df.orderBy(*df.columns).limit(limit)
+
+
+def state_income_map(census_state: DataFrame, limit: int | None = None) -> DataFrame:
+    """(region, income): 'US-' + the ASCII state code; all states, or the first ``limit``."""
     out = census_state.select(F.concat(F.lit("US-"), PF.ascii_only(F.col("state"))).alias("region"),
                               "income")
-    return out
+    return _first(out, limit)
 
 
-def city_income_list(census_city: DataFrame) -> DataFrame:
-    """(place, income, pop) for every census place, names in ASCII."""
+def city_income_list(census_city: DataFrame, limit: int | None = None) -> DataFrame:
+    """(place, income, pop) for every census place, or the first ``limit``, names in ASCII."""
     out = census_city.select(PF.ascii_only(F.col("place")).alias("place"), "income", "pop")
-    return out
+    return _first(out, limit)
 
 
-def city_grade_map(grades: DataFrame) -> DataFrame:
-    """(place, avg_grade) for graded city-shaped places, names in ASCII after the test."""
+def city_grade_map(grades: DataFrame, limit: int | None = None) -> DataFrame:
+    """(place, avg_grade) for graded city-shaped places, or the first ``limit``, names in ASCII after the test."""
     kept = filter_cities(grades, "avg_grade")
     out = kept.select(PF.ascii_only(F.col("place")).alias("place"), "avg_grade")
-    return out
+    return _first(out, limit)
 
 
 def overview_datasets(census_state: DataFrame, census_city: DataFrame,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placelens import functions as PF
-from placelens.operators.posts import split_by_geo
+from placelens.operators.posts import split_by_geo, us_posts
 from placelens.operators.text import with_grade
 
 #: Edge of a map cell in degrees, by zoom level.
@@ -45,15 +45,40 @@ def topic_incomes(topics: dict[str, DataFrame], census_city: DataFrame) -> DataF
                  (F.sum(F.col("freq") * F.col("income")) / F.sum("freq")).alias("avg_income")))
 
 
+def _posts_per_city(posts: DataFrame) -> DataFrame:
+    used = posts.where(F.col("id").isNotNull() & F.col("user_id").isNotNull() & PF.is_city(F.col("place")))
+    return used.select("user_id", "place", "id").distinct().groupBy("user_id", "place").agg(F.count("*").alias("n"))
+
+
+def _homes(per_place: DataFrame) -> DataFrame:
+    """Each author's city with most posts, the first by name of several, and their number ``n``."""
+    home = F.min(F.struct((-F.col("n")).alias("n"), "place")).alias("home")
+    return per_place.groupBy("user_id").agg(home).select("user_id", "home.place", (-F.col("home.n")).alias("n"))
+
+
+def posts_placed_by_author(raw: DataFrame) -> DataFrame:
+    """The home city of the author for every post without place and coordinates.
+
+    ``share`` tells how much of what the author posted with a place is from
+    there.  Each post counts once, as it was first collected.  ``city`` and
+    ``share`` are NULL for authors without a home city.
+    """
+    placed = raw.where("place.full_name is not null and id is not null and user.id is not null").select(F.col("user.id").alias("user_id"), "id")
+    totals = placed.distinct().groupBy("user_id").agg(F.count("*").alias("total"))
+    homes = _homes(_posts_per_city(us_posts(raw, ["user.id AS user_id"]))).join(totals, "user_id")
+    post = F.struct(F.col("user.id").alias("user_id"), (F.col("geo").isNull() & F.col("place.full_name").isNull()).alias("unplaced"))
+    first = raw.where("id is not null").groupBy("id").agg(F.min_by(post, "collected_at").alias("post")).select("id", "post.*")
+    return (first.where("unplaced and user_id is not null").join(homes, "user_id", "left")
+            .select("id", "user_id", F.col("place").alias("city"), (F.col("n") / F.col("total")).alias("share")))
+
+
 def residents_by_place(posts: DataFrame, census_city: DataFrame) -> DataFrame:
     """Authors by home city, the city of most of their posts, beside its population.
 
     ``posts`` has ``id``, ``user_id`` and ``place``.  Copies of a post count once.
     """
-    used = posts.where(F.col("id").isNotNull() & F.col("user_id").isNotNull() & PF.is_city(F.col("place")))
-    per_place = used.select("user_id", "place", "id").distinct().groupBy("user_id", "place").agg(F.count("*").alias("n"))
-    homes = (per_place.groupBy("user_id").agg(F.min(F.struct(-F.col("n"), "place")).alias("home"))
-             .groupBy(F.col("home.place").alias("place")).agg(F.count("*").alias("authors")))
+    per_place = _posts_per_city(posts)
+    homes = _homes(per_place).groupBy("place").agg(F.count("*").alias("authors"))
     authors = F.coalesce("authors", F.lit(0))
     return (per_place.select("place").distinct().join(homes, "place", "left")
             .join(census_city.select("place", "pop"), "place", "left")

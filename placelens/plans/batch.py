@@ -225,18 +225,21 @@ def run_from_lines(lines: DataFrame, stop_terms: DataFrame, suffix_lines: DataFr
 
 
 def run_from_folder(spark, tables_dir: str, out_dir: str, daily: bool = False,
-                    page_size: int | None = None) -> DataFrame:
-    """Run the batch job (or the daily upserts) on a folder of input tables.
+                    page_size: int | None = None, json_folder: str | None = None) -> DataFrame:
+    """Run the batch job (or the daily load) on a folder of input tables.
 
     ``tables_dir`` holds ``posts``, ``stop_terms`` and ``domain_suffixes`` as
-    Parquet; ``out_dir`` is the table store's root on shared storage.
+    Parquet; ``out_dir`` is the table store's root on shared storage.  With
+    ``json_folder``, the posts come from the collector's ``.jsonl`` files there.
     """
     from placelens.plans.daily import load_days
     from placelens.sources import tables as T
 
-    raw = T.read_posts_table(spark, tables_dir)
     stop = T.read_table(spark, tables_dir, T.STOP_TERMS)
     suffixes = T.read_table(spark, tables_dir, T.DOMAIN_SUFFIXES)
+    if json_folder:
+        return run_from_lines(J.read_line_files(spark, json_folder), stop, suffixes, out_dir)
+    raw = T.read_posts_table(spark, tables_dir)
     if daily:
         return load_days(raw, stop, suffixes, out_dir)
     return run_place_tables(raw, stop, suffixes, out_dir, page_size=page_size)
@@ -244,7 +247,7 @@ def run_from_folder(spark, tables_dir: str, out_dir: str, daily: bool = False,
 
 def main(argv: list[str] | None = None) -> None:
     """Command line: ``spark-submit placelens/plans/batch.py TABLES_DIR OUT_DIR [--daily]
-    [--page-size N]``."""
+    [--page-size N] [--json FOLDER]``."""
     import argparse
 
     from placelens.session import get_session
@@ -256,10 +259,11 @@ def main(argv: list[str] | None = None) -> None:
                         help="keep the tables of every collection day, and load only days with new posts")
     parser.add_argument("--page-size", type=int, default=None,
                         help="store the list tables as (place, page) rows of at most N items")
+    parser.add_argument("--json", help="take the posts from the collector's .jsonl files in this folder")
     args = parser.parse_args(argv)
     spark = get_session("placelens-place-tables")
-    result = run_from_folder(spark, args.tables_dir, args.out_dir, args.daily, args.page_size)
-    print(f"stored tables for {result.count()} places under {args.out_dir}")
+    result = run_from_folder(spark, args.tables_dir, args.out_dir, args.daily, args.page_size, args.json)
+    print(f"stored tables for {result.select('place').distinct().count()} places under {args.out_dir}")
 
 
 if __name__ == "__main__":

@@ -579,3 +579,8 @@ def place_metric_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def located_posts_to_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nearest city for every post with coordinates but without a city."""
     return NE.located_posts_to_cities(_raw(spark, tables_dir))
+
+
+def posts_placed_by_author(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The author's home city for every post that says nothing about where it was written."""
+    return TP.posts_placed_by_author(_raw(spark, tables_dir))

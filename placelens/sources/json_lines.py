@@ -9,7 +9,7 @@ NULL without hiding the rest of the post.  Everything stays in the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -190,3 +190,30 @@ def bad_line_report(lines: DataFrame) -> DataFrame:
             .groupBy("reason")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.count_distinct("file").alias("files")))
+
+
+# --- raw files ------------------------------------------------------------------
+
+FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.jsonl", "lineSep": "\n"}
+FILE_COLUMNS = ["value", "_metadata.file_path", "_metadata.file_block_start"]
+
+
+def read_line_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file``, ``line_no`` and ``line`` of all ``.jsonl`` files below a folder."""
+    return numbered_lines(spark.read.options(**FILE_OPTIONS).text(folder).select(*FILE_COLUMNS), folder)
+
+
+def numbered_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """``file`` (below ``folder``), ``line_no`` from 1 and ``line`` for lines with ``FILE_COLUMNS``.
+
+    Large files are read in blocks by several tasks.  One small row per block
+    tells how many lines stand before it.
+    """
+    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    root = lines.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath().rstrip("/") + "/"
+    placed = lines.select(F.substring(path, F.locate(root, path) + len(root), F.length(path)).alias("file"), F.col("file_block_start").alias("block"),
+                          F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (placed.groupBy("file", "block").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+              .select("file", "block", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
+    return placed.join(blocks, ["file", "block"]).select("file", (F.col("before") + F.col("place") - F.col("first") + 1).alias("line_no"), "line")

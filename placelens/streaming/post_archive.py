@@ -10,11 +10,11 @@ archive doesn't depend on the order in which files arrive.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from placelens.sources.json_lines import POST_LINE_SCHEMA, parse_post_lines, quarantine_rows
+from placelens.sources.json_lines import FILE_COLUMNS, FILE_OPTIONS, POST_LINE_SCHEMA, numbered_lines, parse_post_lines, quarantine_rows
 from placelens.sources.store import TableStore
 
 ARCHIVE, QUARANTINE = "archive", "quarantine"
@@ -27,25 +27,8 @@ _POST = [name for name in POST_LINE_SCHEMA.fieldNames() if name != "id"]
 def line_stream(spark: SparkSession, folder: str, files_at_once: int = 1000) -> DataFrame:
     """Lines of all ``.jsonl`` files below a folder, as they arrive; ``numbered_lines`` numbers them."""
     # Files that are older than the newest by more than this age would be passed over.
-    reader = (spark.readStream.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.jsonl").option("lineSep", "\n")
-              .option("maxFileAge", "36500d").option("maxFilesPerTrigger", files_at_once))
-    return reader.text(folder).select("value", "_metadata.file_path", "_metadata.file_block_start")
-
-
-def numbered_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """``file`` (below ``folder``), ``line_no`` from 1 and ``line`` of a batch of ``line_stream``.
-
-    Large files are read in blocks by several tasks.  One small row per block
-    tells how many lines stand before it.
-    """
-    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-    root = lines.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath().rstrip("/") + "/"
-    placed = lines.select(F.substring(path, F.locate(root, path) + len(root), F.length(path)).alias("file"), F.col("file_block_start").alias("block"),
-                          F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (placed.groupBy("file", "block").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-              .select("file", "block", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
-    return placed.join(blocks, ["file", "block"]).select("file", (F.col("before") + F.col("place") - F.col("first") + 1).alias("line_no"), "line")
+    reader = spark.readStream.options(**FILE_OPTIONS).option("maxFileAge", "36500d").option("maxFilesPerTrigger", files_at_once)
+    return reader.text(folder).select(*FILE_COLUMNS)
 
 
 def _merged(rows: DataFrame) -> DataFrame:

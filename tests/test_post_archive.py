@@ -7,6 +7,8 @@ import random
 
 import pytest
 
+from placelens.plans import batch
+from placelens.sources.json_lines import read_line_files
 from placelens.sources.store import TableStore
 from placelens.streaming import post_archive as A
 
@@ -94,9 +96,17 @@ def test_lines_of_files_read_in_blocks_are_numbered(spark, tmp_path):
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     try:
-        lines = spark.read.option("lineSep", "\n").text(str(folder)).select("value", "_metadata.file_path", "_metadata.file_block_start")
-        assert lines.rdd.getNumPartitions() > 5
-        rows = A.numbered_lines(lines, str(folder)).collect()
+        assert spark.read.text(str(folder)).rdd.getNumPartitions() > 5
+        rows = read_line_files(spark, str(folder)).collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert len(rows) == sum(sizes.values()) and all(int(r.line.split(" ")[0]) == r.line_no for r in rows)
+
+
+def test_place_tables_from_a_folder_of_raw_files(spark, tmp_path):
+    line = json.dumps({"id": 1, "text": "Hi #there", "geo": None, "place": {"country": "United States", "full_name": "Austin, TX"}, "user": {"followers_count": 4}})
+    put(tmp_path / "in", "a/0.jsonl", [line, "{"])
+    spark.createDataFrame([("the",)], "term string").write.parquet(f"{tmp_path}/lists/stop_terms.parquet")
+    spark.createDataFrame([(1, "com")], "line_no int, rule string").write.parquet(f"{tmp_path}/lists/domain_suffixes.parquet")
+    rows = batch.run_from_folder(spark, f"{tmp_path}/lists", f"{tmp_path}/out", json_folder=f"{tmp_path}/in").collect()
+    assert {(r.table_name, r.item, r.value) for r in rows} >= {("hashtags", "there", 1.0), ("avgfollowersbycity", None, 4.0)}

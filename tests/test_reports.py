@@ -65,3 +65,9 @@ def test_lookup_keys_are_exact(spark):
     assert got == {1: ("Fenburg, MA", True), 2: ("fenburg, MA", False),
                    3: ("Coeur d'Alene, ID", True), 4: ("Cañon City, CO", True),
                    5: (None, False), 6: (" Fenburg, MA", False), 7: ("Fenburg, MA", True)}
+
+
+def test_map_data_sets_take_a_number_of_rows(spark):
+    states = spark.createDataFrame([("TX", 2.0), ("AL", 1.0), ("CA", 3.0)], "state string, income double")
+    assert [r.region for r in R.state_income_map(states, limit=2).collect()] == ["US-AL", "US-CA"]
+    assert R.state_income_map(states).count() == 3
