@@ -10,9 +10,10 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from placelens.operators.authors import active_authors, add_author_days, authors_between
-from placelens.operators.bursts import burst_days, hashtag_bursts
+from placelens.operators.bursts import burst_runs, hashtag_bursts
 from placelens.operators.intervals import metric_intervals
 from placelens.operators.metrics import METRIC_COLUMNS, place_metrics
 from placelens.operators.posts import us_posts
@@ -30,10 +31,13 @@ def cheapest(gain, price):
     return min(itertools.product([False, True], repeat=len(gain)), key=cost)
 
 
-def test_burst_days_are_the_cheapest_states():
+def test_burst_days_are_the_cheapest_states(spark):
     rng = np.random.default_rng(6)
-    gain = np.round(rng.normal(0, 2, (150, 9)), 1)
-    assert (burst_days(gain, 1.5) == [cheapest(row, 1.5) for row in gain.tolist()]).all()
+    gains = np.round(rng.normal(0, 2, (150, 9)), 1).tolist() + [[2.0]]
+    rows = spark.createDataFrame([(g,) for g in gains], "gain array<double>").select("gain", burst_runs(F.col("gain"), F.lit(1.5)).alias("runs")).collect()
+    assert len(rows) == len(gains)
+    for row in rows:
+        assert tuple(any(r.first <= day <= r.last for r in row.runs) for day in range(len(row.gain))) == cheapest(row.gain, 1.5)
 
 
 def test_bursts_of_tags(spark):
