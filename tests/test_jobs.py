@@ -63,7 +63,7 @@ def test_daily_upserts_keep_last_batch_per_place(spark, d):
     stop = T.read_table(spark, d, T.STOP_TERMS)
     rules = T.read_table(spark, d, T.DOMAIN_SUFFIXES)
     out = tempfile.mkdtemp(prefix="daily-")
-    got = by_key(DL.load_days(raw, stop, rules, out), "place")
+    got = by_key(DL.newest_metrics(DL.load_days(raw, stop, rules, out)), "place")
     # Brute force: each place's values come from the last day it occurs in.
     rows = pq.read_table(f"{d}/posts.parquet").to_pylist()
     last_day = {}
@@ -84,10 +84,10 @@ def test_daily_upserts_keep_last_batch_per_place(spark, d):
             a, b = got[(place,)][c], want[c]
             assert (a is None and b is None) or math.isclose(a, b), (place, c)
     # Re-applying everything commits nothing new and changes nothing.
-    parts = TableStore(spark, out).parts(DL.METRICS)
-    again = by_key(DL.load_days(raw, stop, rules, out), "place")
+    versions = TableStore(spark, out).versions(DL.BY_DAY)
+    again = by_key(DL.newest_metrics(DL.load_days(raw, stop, rules, out)), "place")
     assert again == got
-    assert TableStore(spark, out).parts(DL.METRICS) == parts
+    assert TableStore(spark, out).versions(DL.BY_DAY) == versions
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 16])
