@@ -173,20 +173,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     docs = docs.select("doc_id", "text")
     signatures = stored(docs.mapInArrow(_signatures, "doc_id long, n_shingles long, set_key long, prefix array<long>"), "signatures")
-    classes = (signatures.where("doc_id is not null and n_shingles > 0").groupBy("set_key")
-               .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix")))
-
-    # Sets with too few shingles in common with any others have no partner.
-    first = classes.select("set_key", "doc_id", "n", F.explode("prefix").alias("shingle"))
-    in_others = F.count("*").over(Window.partitionBy("shingle")) > 1
-    suspects = (first.withColumn("elsewhere", in_others).where("elsewhere").groupBy("set_key", "doc_id", "n").count()
-                .where("count > floor(n / 25)").select("set_key", "doc_id"))
+    known = signatures.where("doc_id is not null and n_shingles > 0")
+
+    # Sets with too few shingles in common with any others have no partner.  A shingle that only one set has names
+    # that set as its least and its greatest, so shingles that many sets share never meet in one task.
+    unshared = (known.select("set_key", F.explode("prefix").alias("shingle"))
+                .groupBy("shingle").agg(F.min("set_key").alias("set_key"), F.max("set_key").alias("last")).where("set_key = last")
+                .groupBy("set_key").agg(F.count("*").alias("unshared")))
+    suspects = (known.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first(F.size("prefix")).alias("first"))
+                .join(unshared, "set_key", "left").where("first - coalesce(unshared, 0) > floor(n / 25)").select("set_key", "doc_id"))
     suspects = stored(suspects, "suspects")
     # The suspects grow with the documents, so the join is a shuffled one at every size.
     sets = stored(docs.join(suspects.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi").mapInArrow(_full_sets, "set_key long, shingles array<long>")
                   .join(suspects, "set_key", "left_semi").dropDuplicates(["set_key"]), "sets")
-    shared = (sets.select("set_key", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-              .withColumn("sets", F.count("*").over(Window.partitionBy("shingle"))).where("sets > 1")
+    shingles = sets.select("set_key", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    # The counts are stored, so that adaptive execution sees a plain join and can split the tasks of common shingles.
+    counts = stored(shingles.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1"), "counts")
+    shared = (shingles.join(counts, "shingle")
               .groupBy("set_key", "n").agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("shared"),
                                            F.avg("sets").alias("commonness"))
               .where(F.size("shared") * 100 >= MIN_PERCENT * F.col("n")))
@@ -211,7 +214,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     # Only classes of several documents, or with linked classes, need to be looked up.
     merged = components(links).select(F.col("node").alias("set_key"), "component")
-    groups = (signatures.where("doc_id is not null and n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("docs"))
+    groups = (known.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("docs"))
               .join(merged, "set_key", "left").where("docs > 1 or component is not null")
               .withColumn("component", F.coalesce("component", "set_key")))
     least = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
