@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placelens.llm.jaccard import near_duplicates
 from placelens.llm.packing import pack_documents
-from placelens.llm.pseudonyms import pseudonymize
+from placelens.llm.pseudonyms import pseudonymize, secret_key
 from placelens.llm.quality import judge_quality
 from placelens.llm.tiling import benchmark_leaks
 from placelens.session import new_work_dir
@@ -52,8 +52,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms."""
-    return pseudonymize(docs, key=os.environ.get("PSEUDONYM_KEY", "corpus"))
+    """Replace personal data by pseudonyms, which only the holder of the key can reverse."""
+    return pseudonymize(docs, key=secret_key())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Format-preserving pseudonyms for personal data in text.
 
-Phone, card and social-security numbers, IPv4 addresses, dates and the local
-parts of e-mail addresses are found by pattern and checked for validity.  Each
+Phone, card, bank-account (IBAN) and social-security numbers, IP addresses,
+dates and the local parts of e-mail addresses are found by pattern and checked
+for validity.  Each
 value is then replaced by another valid value of the same format.  A keyed
 Feistel network over the value's digits chooses it, so the replacement is a
 permutation: equal values get equal pseudonyms in every document, different
@@ -10,6 +11,9 @@ values never share one, and whoever has the key can reverse it.
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +21,22 @@ from placelens.llm.expressions import let
 
 ROUNDS = 10
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+_HEX = "[0-9A-Fa-f]{1,4}"
+_DAY = "(?:0?[1-9]|[12][0-9]|3[01])"
 #: Patterns of the values, each starting and ending where no longer number or name goes on.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "phone": r"(?<![0-9A-Za-z(+.-])(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z]|[.-][0-9])",
     "ssn": r"(?<![0-9A-Za-z.-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9A-Za-z]|[.-][0-9])",
     "ipv4": r"(?<![0-9A-Za-z.-])" + _OCTET + r"(?:\." + _OCTET + r"){3}(?![0-9A-Za-z]|[.-][0-9])",
-    "date": r"(?<![0-9A-Za-z.-])(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9A-Za-z]|[.-][0-9])",
+    "date": r"(?<![0-9A-Za-z.-])(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?:(?=[Tt][0-9])|(?![0-9A-Za-z]|[.-][0-9]))",
+    "slashed date": r"(?<![0-9A-Za-z./-])" + _DAY + "/" + _DAY + r"/(?:19|20)[0-9]{2}(?![0-9A-Za-z/]|[.-][0-9])",
+    "plain phone": r"(?<![0-9A-Za-z(+./=#_-])(?:\+1)?[2-9][0-9]{2}[2-9][0-9]{6}(?![0-9A-Za-z_]|[.-][0-9])",
+    "foreign phone": r"(?<![0-9A-Za-z+.-])\+[2-9](?:[ .-]?\(?[0-9]\)?){7,14}(?![0-9A-Za-z]|[.-][0-9])",
+    "iban": r"(?<![0-9A-Za-z.-])[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}(?: ?(?=[A-Z]{0,3}[0-9])[A-Z0-9]{4}){1,6}(?: ?[0-9][A-Z0-9]{0,2})?(?![0-9A-Za-z])",
+    # Shortened addresses must begin like those in use, as "::" also stands in program code.
+    "ipv6": f"(?<![0-9A-Za-z:.])(?:(?:{_HEX}:){{7}}{_HEX}|(?:[23][0-9A-Fa-f]{{3}}|[Ff][C-Ec-e][0-9A-Fa-f]{{2}})(?::{_HEX}){{0,5}}::"
+            f"(?:{_HEX}(?::{_HEX}){{0,5}})?)(?![0-9A-Za-z:])",
 }
 ANY = "|".join(PATTERNS.values())
 #: Other numbers may stand right before and after a card number, but a year before it isn't part of it.
@@ -142,12 +155,82 @@ def _ipv4(value: Column, key: str) -> Column:
     return F.array_join(permute(octets, F.array(*[F.lit(256)] * 4), key, "ipv4").cast("array<string>"), ".")
 
 
-def _date(value: Column, key: str) -> Column:
+def _ipv6(value: Column, key: str) -> Column:
+    # Written out in full, so that an address gets one pseudonym however it was shortened.
+    groups = lambda part: F.filter(F.split(part, ":"), lambda g: g != "")
+    head, tail = groups(F.substring_index(value, "::", 1)), F.when(value.contains("::"), groups(F.substring_index(value, "::", -1))).otherwise(F.array())
+    every = let(F.struct(head.alias("h"), tail.alias("t")), lambda p: F.concat(
+        p["h"], F.array_repeat(F.lit("0"), 8 - F.size(p["h"]) - F.size(p["t"])), p["t"]))
+    numbers = F.transform(every, lambda g: F.conv(g, 16, 10).cast("int"))
+    return let(numbers, lambda n: F.when(F.size(n) == 8, F.array_join(F.transform(
+        permute(n, F.array(*[F.lit(65536)] * 8), key, "ipv6"), lambda g: F.lower(F.hex(g))), ":")).otherwise(value))
+
+
+def _moved(day: Column, key: str) -> Column:
+    """Another day for a number of days since ``FIRST_DAY``."""
     major, minor = DAY_PARTS
-    day = F.datediff(value.try_cast("date"), F.lit(FIRST_DAY).cast("date"))
-    new = permute(F.array(F.floor(day / minor).cast("int"), day % minor), F.array(F.lit(major), F.lit(minor)), key, "date")
-    moved = let(new, lambda n: F.date_add(F.lit(FIRST_DAY).cast("date"), n[0] * minor + n[1]).cast("string"))
-    return F.when(day.isNull(), value).otherwise(moved)
+    return let(permute(F.array(F.floor(day / minor).cast("int"), day % minor), F.array(F.lit(major), F.lit(minor)), key, "date"),
+               lambda n: n[0] * minor + n[1])
+
+
+def _day(date: Column) -> Column:
+    return F.datediff(date.try_cast("date"), F.lit(FIRST_DAY).cast("date"))
+
+
+def _date_of(day: Column) -> Column:
+    return F.date_add(F.lit(FIRST_DAY).cast("date"), day)
+
+
+def _date(value: Column, key: str) -> Column:
+    return let(_day(value), lambda day: F.when(day.isNull(), value).otherwise(_date_of(_moved(day, key)).cast("string")))
+
+
+def _slashed_date(value: Column, key: str) -> Column:
+    """A date with the month first or, if that is no month, the day first.
+
+    Such a day-first date moves on until it is one again, so that no
+    month-first date can get the same pseudonym.
+    """
+    parts = F.split(value, "/")
+    day_first = parts[0].cast("int") > 12
+    iso = F.when(day_first, F.concat_ws("-", parts[2], parts[1], parts[0])).otherwise(F.concat_ws("-", parts[2], parts[0], parts[1]))
+    late = lambda day: F.dayofmonth(_date_of(day)) > 12
+    walked = lambda day: F.aggregate(F.sequence(F.lit(1), F.lit(64)), _moved(day, key), lambda d, _: F.when(late(d), d).otherwise(_moved(d, key)))
+    new = lambda day: F.when(day_first, walked(day)).otherwise(_moved(day, key))
+    padded = F.length(value) == 10
+    written = lambda date: (F.when(day_first & padded, F.date_format(date, "dd/MM/yyyy")).when(day_first, F.date_format(date, "d/M/yyyy"))
+                            .when(padded, F.date_format(date, "MM/dd/yyyy")).otherwise(F.date_format(date, "M/d/yyyy")))
+    return let(_day(iso), lambda day: F.when(day.isNull(), value).otherwise(let(_date_of(new(day)), written)))
+
+
+def _foreign_phone(value: Column, key: str) -> Column:
+    # Country codes have up to three digits.
+    def new(digits: Column) -> Column:
+        numbers = _numbers(F.substring(digits, F.lit(4), F.length(digits)))
+        return F.concat(F.substring(digits, 1, 3), _joined(permute(numbers, F.transform(numbers, lambda _: F.lit(10)), key, "foreign phone")))
+    return _put_digits(value, let(_digits(value), new))
+
+
+def _mod97(account: Column) -> Column:
+    """Remainder by 97 of a text in which the letters A to Z stand for 10 to 35."""
+    return F.aggregate(F.split(account, ""), F.lit(0), lambda a, c: F.when(c.rlike("[0-9]"), a * 10 + F.ascii(c) - 48).otherwise(a * 100 + F.ascii(c) - 55) % 97)
+
+
+def _iban(value: Column, key: str) -> Column:
+    """Another valid account number of the same country with the same letters.
+
+    What only looks like one may hold a card number.
+    """
+    account = F.regexp_replace(value, " ", "")
+    country, rest = F.substring(account, 1, 2), F.substring(account, F.lit(5), F.length(account))
+
+    def new(digits: Column) -> Column:
+        numbers = _numbers(digits)
+        return let(_joined(permute(numbers, F.transform(numbers, lambda _: F.lit(10)), key, "iban")), lambda d: F.concat(
+            F.lpad((98 - _mod97(F.concat(_put_digits(rest, d), country, F.lit("00")))).cast("string"), 2, "0"), d))
+    inner = F.substring(value, F.lit(5), F.length(value))
+    return (F.when(_mod97(F.concat(rest, country, F.substring(account, 3, 2))) == 1, _put_digits(value, let(_digits(rest), new)))
+            .when(F.length(_digits(inner)) >= 13, F.concat(F.substring(value, 1, 4), _card(inner, key))).otherwise(value))
 
 
 def _email(value: Column, key: str) -> Column:
@@ -165,12 +248,21 @@ def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value found in a text; an invalid card number or date stays as it is."""
     return (F.when(value.contains("@"), _email(value, key))
             .when(value.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), _date(value, key))
+            .when(value.contains("/"), _slashed_date(value, key))
+            .when(value.contains(":"), _ipv6(value, key))
+            .when(value.rlike("^[A-Z]{2}"), _iban(value, key))
+            .when(value.rlike("^[+][2-9]"), _foreign_phone(value, key))
             .when(value.rlike("^[0-9]{3}-[0-9]{2}-[0-9]{4}$"), _ssn(value, key))
             .when(value.rlike(r"^[0-9]{1,3}(\.[0-9]{1,3}){3}$"), _ipv4(value, key))
             .when(F.length(_digits(value)) >= 13, _card(value, key))
             .otherwise(_phone(value, key)))
 
 
+def secret_key() -> str:
+    """The key in the environment variable ``PSEUDONYM_KEY``; without it, a new random one that nobody can look up."""
+    return os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
+
+
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by pseudonyms under ``key``.
 

@@ -11,7 +11,7 @@ from placelens.llm.jaccard import near_duplicates
 from placelens.llm.license_scan import scan_licenses
 from placelens.llm.maxent import score_texts
 from placelens.llm.packing import pack_documents
-from placelens.llm.pseudonyms import pseudonymize
+from placelens.llm.pseudonyms import pseudonymize, secret_key
 from placelens.llm.quality import judge_quality
 from placelens.llm.shuffle import shuffle_into_shards
 from placelens.llm.tiling import benchmark_leaks
@@ -42,7 +42,7 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with their personal data replaced by linked pseudonyms."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", F.col("text").alias("original"), "text")
-    return pseudonymize(docs, key="corpus").select("doc_id", "text", (F.col("text") != F.col("original")).alias("changed"))
+    return pseudonymize(docs, key=secret_key()).select("doc_id", "text", (F.col("text") != F.col("original")).alias("changed"))
 
 
 def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
