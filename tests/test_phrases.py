@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from placelens.operators import phrases
 from placelens.operators.phrases import recurring_phrases
 
 STOPS = ["the", "of", "big apple pie recipe", " It's "]
@@ -44,3 +45,17 @@ def test_phrases_match_a_plain_count(spark):
 def test_copies_of_a_post_do_not_recur(spark):
     assert found(spark, [(1, "A", "good morning riverside")] * 5 + [(2, "A", "good morning")]) == (set(), 0)
     assert found(spark, []) == (set(), 0)
+
+
+def test_long_phrases_and_their_parts(spark):
+    words = [f"w{i}" for i in range(24)]
+    posts = [(i, "AB"[i % 2], " ".join(words)) for i in range(3)] + [(i, "C", " ".join(words[5:16] + words[5:9])) for i in range(3, 5)]
+    want = plain(posts, 3)
+    assert found(spark, posts) == (want, len(want)) and {n for _, n, _, _ in want} == {11, 24}
+
+
+def test_one_shuffle_counts_phrases_of_many_lengths(spark):
+    lines = spark.createDataFrame([(1, 1, "a b c d e f")], "id long, place long, chunks string")
+    beginnings = phrases._beginnings(lines, 2, 8, 2).repartition("key")
+    plan = phrases._count_phrases(beginnings, 2, 3)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 2  # by post, then by first words
