@@ -3,33 +3,111 @@
 The authors of a place are resampled: in each of many replicates, every author
 counts as often as a Poisson number with mean 1 says, with all posts.  The
 spread of the replicates' means gives the interval.  The numbers are hashes of
-author and replicate, so all replicates are sums in one aggregate, and a task
-that runs again gives the same.
+author and replicate, so a task that runs again gives the same.
+
+The authors are sorted by place, and each task sums up all replicates of the
+places it has whole.  Only places that lie in several tasks, such as those of
+very many authors, send on their sums.
 """
 
 from __future__ import annotations
 
 import math
-from functools import reduce
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelens.operators import metrics as M
 
 REPLICATES = 400
 _PREFIXES = dict(zip(M.METRIC_COLUMNS, ["grade", "length", "followers", "statuses"]))
+_SUMS = [f"{p}_{part}" for p in _PREFIXES.values() for part in ("sum", "n")]
+_SCALE = np.array([10.0, 1.0, 1.0, 1.0])  #: grades are summed in tenths
 _MOST = 12  #: a Poisson number with mean 1 is larger once in 60 billion times
+_LIMITS = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(_MOST)])
+_POINTS = (0.025, 0.975)
+_BLOCK = 128  #: authors drawn at once, so that the numbers stay in the processor's cache
+
+
+def _hashes(seeds: np.ndarray, replicates: int) -> np.ndarray:
+    """What ``F.xxhash64(..., replicate)`` gives, from the hashes of the columns before it; a row per seed."""
+    p1, p2, p3, p5 = (np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5))
+    h = (seeds[:, None] + (p5 + np.uint64(4))) ^ (np.arange(1, replicates + 1, dtype=np.uint64) * p1)
+    h = ((h << np.uint64(23)) | (h >> np.uint64(41))) * p2 + p3
+    h = (h ^ (h >> np.uint64(33))) * p2
+    h = (h ^ (h >> np.uint64(29))) * p3
+    return h ^ (h >> np.uint64(32))
+
+
+def _draws(seeds: np.ndarray, replicates: int) -> np.ndarray:
+    """How often each author counts in each replicate."""
+    times = np.zeros((len(seeds), replicates))
+    for start in range(0, len(seeds), _BLOCK):
+        chance = (_hashes(seeds[start:start + _BLOCK], replicates) >> np.uint64(11)) / float(2 ** 53)
+        for limit in _LIMITS:
+            above = chance >= limit
+            if not above.any():
+                break
+            times[start:start + _BLOCK] += above
+    return times
+
+
+def _bounds(totals: np.ndarray) -> np.ndarray:
+    """The outer points of the replicates' means, of totals by place, replicate and sum; NaN where no replicate has a mean."""
+    n = totals[:, :, 1::2]
+    means = np.sort(np.where(n > 0, totals[:, :, 0::2] / np.maximum(n * _SCALE, 1), np.nan), axis=1)
+    last = np.maximum((n > 0).sum(axis=1) - 1, 0)
+    found = []
+    for point in _POINTS:
+        at = last * point
+        low, high = np.floor(at).astype(int), np.ceil(at).astype(int)
+        below, above = (np.take_along_axis(means, k[:, None, :], axis=1)[:, 0] for k in (low, high))
+        found.append(np.where(below == above, below, (high - at) * below + (at - low) * above))
+    return np.stack(found, axis=2)
+
+
+def _resample(batches: Iterator[pa.RecordBatch], replicates: int) -> Iterator[pa.RecordBatch]:
+    """Bounds of each place that lies between others, and sums per replicate of the first and last place."""
+    def sums(place: str, total: np.ndarray) -> pa.RecordBatch:
+        columns = [pa.array(total[:, k].astype(np.int64)) for k in range(len(_SUMS))]
+        return pa.record_batch([pa.array([place] * replicates, pa.string()), pa.array(np.arange(1, replicates + 1, dtype=np.int32)), *columns,
+                                pa.nulls(replicates, pa.list_(pa.float64()))], names=["place", "replicate", *_SUMS, "bounds"])
 
+    def bounds(whole: list[tuple[str, np.ndarray]]) -> pa.RecordBatch:
+        found = _bounds(np.stack([total for _, total in whole])).reshape(len(whole), -1)
+        return pa.record_batch([pa.array([place for place, _ in whole], pa.string()), pa.nulls(len(whole), pa.int32()), *[pa.nulls(len(whole), pa.int64())] * len(_SUMS),
+                                pa.array(list(found), pa.list_(pa.float64()))], names=["place", "replicate", *_SUMS, "bounds"])
 
-def _poisson(*of: Column) -> Column:
-    """A Poisson number with mean 1 that depends on the given columns only."""
-    chance = F.shiftrightunsigned(F.xxhash64(*of), 11) / float(2 ** 53)
-    below, limits = 0.0, []
-    for k in range(_MOST):
-        below += math.exp(-1) / math.factorial(k)
-        limits.append(below)
-    return reduce(lambda c, k: c.when(chance < limits[k], k), range(_MOST), F).otherwise(_MOST)
+    place, total, is_first = None, None, True
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        places = np.array(batch.column("place").to_pylist(), dtype=object)
+        values = np.stack([batch.column(c).fill_null(0).to_numpy(zero_copy_only=False).astype(float) for c in _SUMS], axis=1)
+        times = _draws(batch.column("seed").to_numpy(zero_copy_only=False).view(np.uint64), replicates)
+        starts = [0, *(np.flatnonzero(places[1:] != places[:-1]) + 1), len(places)]
+        whole = []
+        for a, b in zip(starts, starts[1:]):
+            part = times[a:b].T @ values[a:b]
+            if total is not None and places[a] == place:
+                total += part
+                continue
+            if total is not None and is_first:
+                yield sums(place, total)
+                is_first = False
+            elif total is not None:
+                whole.append((place, total))
+            if len(whole) == 200:
+                yield bounds(whole)
+                whole = []
+            place, total = places[a], part
+        if whole:
+            yield bounds(whole)
+    if total is not None:
+        yield sums(place, total)
 
 
 def metric_intervals(posts: DataFrame, replicates: int = REPLICATES) -> DataFrame:
@@ -41,15 +119,20 @@ def metric_intervals(posts: DataFrame, replicates: int = REPLICATES) -> DataFram
     """
     alone = F.when(F.col("user_id").isNull(), F.monotonically_increasing_id())
     by_author = M.place_partials(M.with_post_measures(posts.withColumn("alone", alone)), ["place", "user_id", "alone"])
-    sums = [f"{p}_{part}" for p in _PREFIXES.values() for part in ("sum", "n")]
 
-    drawn = by_author.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-    drawn = drawn.withColumn("times", _poisson(F.col("user_id"), F.col("alone"), F.col("replicate"))).where("times > 0")
-    means = (drawn.groupBy("place", "replicate").agg(*[F.sum(F.col(c) * F.col("times")).alias(c) for c in sums])
-             .select("place", *M.means_from_partials()))
-    bounds = means.groupBy("place").agg(*[F.percentile(c, F.array(F.lit(0.025), F.lit(0.975))).alias(f"{c}_bounds") for c in M.METRIC_COLUMNS])
+    authors = by_author.select("place", F.xxhash64("user_id", "alone").alias("seed"), *_SUMS)
+    schema = f"place string, replicate int, {', '.join(f'{c} long' for c in _SUMS)}, bounds array<double>"
+    drawn = (authors.repartitionByRange("place", "seed").sortWithinPartitions("place")
+             .mapInArrow(lambda batches: _resample(batches, replicates), schema))
+    means = (drawn.groupBy("place", "replicate").agg(*[F.sum(c).alias(c) for c in _SUMS], F.any_value("bounds", True).alias("bounds"))
+             .select("place", "bounds", *M.means_from_partials()))
+    # A place has either bounds already or a mean per replicate.
+    ready = lambda k: F.nanvl(F.get("ready", F.lit(k)), F.lit(None))
+    bounds = (means.groupBy("place").agg(F.any_value("bounds", True).alias("ready"), *[F.percentile(c, F.array(*map(F.lit, _POINTS))).alias(c) for c in M.METRIC_COLUMNS])
+              .select("place", *[F.when(F.col("ready").isNull(), F.col(c)).otherwise(F.array(ready(2 * k), ready(2 * k + 1))).alias(f"{c}_bounds")
+                                 for k, c in enumerate(M.METRIC_COLUMNS)]))
 
-    known = (by_author.groupBy("place").agg(*[F.sum(c).alias(c) for c in sums], *[F.count_if(F.col(f"{p}_n") > 0).alias(f"{p}_authors") for p in _PREFIXES.values()])
+    known = (by_author.groupBy("place").agg(*[F.sum(c).alias(c) for c in _SUMS], *[F.count_if(F.col(f"{p}_n") > 0).alias(f"{p}_authors") for p in _PREFIXES.values()])
              .select("place", *M.means_from_partials(), *[f"{p}_{part}" for p in _PREFIXES.values() for part in ("n", "authors")]))
     rows = F.array(*[F.struct(F.lit(c).alias("metric"), F.col(f"{p}_n").alias("posts"), F.col(f"{p}_authors").alias("authors"), F.col(c).alias("mean"),
                               F.col(f"{c}_bounds").alias("bounds")) for c, p in _PREFIXES.items()])

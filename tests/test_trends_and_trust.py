@@ -9,12 +9,13 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from placelens.operators.authors import active_authors, add_author_days, authors_between
 from placelens.operators.bursts import burst_runs, hashtag_bursts
-from placelens.operators.intervals import metric_intervals
+from placelens.operators.intervals import _SUMS, _resample, metric_intervals
 from placelens.operators.metrics import METRIC_COLUMNS, place_metrics
 from placelens.operators.posts import us_posts
 from placelens.sources.store import TableStore
@@ -109,3 +110,13 @@ def test_intervals_hold_the_true_mean(spark):
     posts = spark.createDataFrame(rows, "place string, user_id long, followers_count long").selectExpr("*", "'Hi.' as text", "0L as statuses_count")
     found = [r.low <= 10_000 <= r.high for r in metric_intervals(posts).where("metric = 'avg_followers'").collect()]
     assert 0.88 <= np.mean(found) <= 0.99
+
+
+def test_a_place_within_a_task_sends_only_its_bounds():
+    def authors(places):
+        columns = {"place": places, "seed": range(len(places)), **{c: [1] * len(places) for c in _SUMS}}
+        return pa.record_batch({name: pa.array(values) for name, values in columns.items()})
+
+    rows = pa.Table.from_batches(_resample(iter([authors(["A", "B", "B"]), authors(["B", "C", "D"])]), 50)).to_pylist()
+    assert [(p, sum(r["place"] == p for r in rows)) for p in "ABCD"] == [("A", 50), ("B", 1), ("C", 1), ("D", 50)]
+    assert all(r["bounds"] == [0.1, 0.1, 1, 1, 1, 1, 1, 1] for r in rows if r["place"] in "BC")
