@@ -8,6 +8,7 @@ where Spark supports it.  Every function takes and returns a ``Column``.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,22 +16,11 @@ from pyspark.sql import functions as F
 # Characters above U+007F; deleted, not transliterated ('Café' -> 'Caf').
 NON_ASCII = r"[^\x00-\x7F]"
 
-# Sentence ends for the grade: a run of . ! ? followed by white space or the
-# end, in the ASCII form of the text.  The run is possessive, so matching needs
-# no stack space, however long it is.
-SENTENCE_END = r"(?<![.!?])[.!?]++(?:[ \t\r\n]|\z)"
-WORD = r"[a-z0-9]+"
-VOWEL_RUN = r"[aeiouy]+"
-# A word ending in 'e' after a character other than a, e, i, o, u, y, l.
-SILENT_E = r"[b-df-hj-kmnp-tv-xz0-9]e\b"
-# Words counted as 0 syllables before the minimum of 1 applies: words with no
-# vowel at all, and words whose only vowel run is a silent final 'e'.
-ZERO_SYLLABLE_WORD = r"\b(?:[b-df-hj-np-tv-xz0-9]+|[b-df-hj-np-tv-xz0-9]*[b-df-hj-kmnp-tv-xz0-9]e)\b"
-
-# What ends a term chunk: a link up to the next white space, or a run of
-# characters other than letters, digits and spaces.  Apostrophes are left out
-# of the run here because they are deleted, not broken at, in the next step.
-LINK_OR_BREAK = r"https?://[^ \t\r\n]*|[^a-z0-9 ']+"
+LETTERS_AND_DIGITS = frozenset("abcdefghijklmnopqrstuvwxyz0123456789")
+WHITE_SPACE = frozenset(" \t\r\n")
+
+# A link ends a term chunk; it reaches up to the next white space.
+LINK = r"https?://[^ \t\r\n]*"
 CHUNK_MARK = "|"
 
 
@@ -44,6 +34,22 @@ def ascii_lower(c: Column) -> Column:
     return F.lower(ascii_only(c))
 
 
+def _recode(ascii_text: Column, code: Callable[[str], str]) -> Column:
+    """Put ``code(x)``, one character or '', in place of every character x.
+
+    Replacing single characters takes a small part of the time that a pattern
+    with many matches per post takes.
+    """
+    # Characters to delete come last: ``translate`` deletes those without a counterpart.
+    changed = sorted(((code(x), x) for x in map(chr, range(128)) if code(x) != x), reverse=True)
+    return F.translate(ascii_text, "".join(x for _, x in changed), "".join(y for y, _ in changed))
+
+
+def _pairs(c: Column, pair: str) -> Column:
+    """How often two given, different characters stand side by side."""
+    return (F.length(c) - F.length(F.replace(c, F.lit(pair), F.lit(pair[0])))).cast("long")
+
+
 def has_non_ascii(c: Column) -> Column:
     return F.coalesce(c.rlike(NON_ASCII), F.lit(False))
 
@@ -54,43 +60,47 @@ def text_length(c: Column) -> Column:
 
 
 def words_only(text: Column) -> Column:
-    """Lower-case a-z, 0-9 and white space only: the string words are counted on.
-
-    Deleting every character other than A-Z, a-z, 0-9 and the four white
-    space characters, then lower-casing, equals deleting non-ASCII
-    characters, lower-casing and deleting the rest, in one pass.
-    """
-    return F.lower(F.regexp_replace(text, r"[^A-Za-z0-9 \t\r\n]", ""))
-
-
-def _count(c: Column, pattern: str) -> Column:
-    return F.regexp_count(c, F.lit(pattern)).cast("long")
+    """Lower-case a-z, 0-9 and white space only: the string words are counted on."""
+    return _recode(ascii_only(text), lambda x: x.lower() if x.lower() in LETTERS_AND_DIGITS | WHITE_SPACE else "")
 
 
 def word_count(text: Column) -> Column:
     """Number of a-z0-9 runs after every other non-space character is deleted."""
-    return _count(words_only(text), WORD).cast("int")
+    return word_total(words_only(text)).cast("int")
 
 
 def sentence_count(text: Column) -> Column:
-    """Sentence ends in the ASCII form of the text, at least 1."""
-    return F.greatest(_count(ascii_only(text), SENTENCE_END), F.lit(1).cast("long"))
+    """Runs of . ! ? before white space or the end, in the ASCII form of the text, at least 1."""
+    ends = _recode(ascii_only(text), lambda x: "." if x in "!?" else " " if x in WHITE_SPACE else x)
+    return F.greatest(_pairs(F.concat(ends, F.lit(" ")), ". "), F.lit(1).cast("long"))
+
+
+def _sounds(words: Column) -> Column:
+    """A ``words_only`` string with 'a' for vowels that sound, 'b' for other letters and digits, and outer spaces.
+
+    A final 'e' after a character other than a, e, i, o, u, y, l is silent and left out.
+    """
+    kinds = _recode(words, lambda x: " " if x in WHITE_SPACE else x if x in "ael" else "a" if x in "iouy" else "b")
+    spoken = F.replace(F.concat(F.lit(" "), kinds, F.lit(" ")), F.lit("be "), F.lit("b "))
+    return F.translate(spoken, "el", "ab")
 
 
 def word_total(words: Column) -> Column:
     """W: the number of words in a ``words_only`` string."""
-    return _count(words, WORD)
+    sounds = _sounds(words)
+    return _pairs(sounds, " a") + _pairs(sounds, " b")
 
 
 def syllable_total(words: Column) -> Column:
     """Y: syllables summed over the words of a ``words_only`` string.
 
-    A word's syllables are its vowel runs, minus one for a silent final 'e',
-    and at least one, so Y is summed over the whole text with four counts
-    instead of a per-word loop.
+    A word's syllables are its runs of sounding vowels, and at least one, so Y
+    is all such runs plus the number of words without any.
     """
-    return (_count(words, VOWEL_RUN) - _count(words, SILENT_E)
-            + _count(words, ZERO_SYLLABLE_WORD))
+    sounds = _sounds(words)
+    runs = _pairs(sounds, " a") + _pairs(sounds, "ba")
+    with_vowel = _pairs(F.replace(sounds, F.lit("b"), F.lit("")), " a")
+    return runs + word_total(words) - with_vowel
 
 
 def grade_from_counts(w: Column, s: Column, y: Column) -> Column:
@@ -151,16 +161,13 @@ def term_chunks(lower_text: Column, stop_pattern: str | None) -> Column:
     collapsed and empty chunks dropped.  The clean-up runs once over the whole
     text rather than once per chunk.
     """
-    # Links and breaks become marks in one pass; deleting the apostrophes
-    # afterwards can only join marks, which gives the same chunks as deleting
-    # them before the breaks are marked.
-    t = F.regexp_replace(lower_text, LINK_OR_BREAK, CHUNK_MARK)
-    t = F.translate(t, "'", "")
+    t = F.regexp_replace(lower_text, LINK, CHUNK_MARK)
+    t = _recode(t, lambda x: x if x == " " or x in LETTERS_AND_DIGITS else "" if x == "'" else CHUNK_MARK)
     if stop_pattern:
         t = F.regexp_replace(t, stop_pattern, CHUNK_MARK)
-    # Single spaces first: looking for marks after each of many spaces would take quadratic time.
+    # With single spaces only, at most one is left on either side of a mark.
     t = F.regexp_replace(t, " {2,}+", " ")
-    t = F.regexp_replace(t, r" ?\|[ |]*+", CHUNK_MARK)
+    t = F.replace(F.replace(t, F.lit(" |"), F.lit(CHUNK_MARK)), F.lit("| "), F.lit(CHUNK_MARK))
     t = F.btrim(t, F.lit(" |"))
     return F.filter(F.split(t, r"\|"), lambda c: c != "")
 

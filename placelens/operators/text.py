@@ -88,8 +88,8 @@ def with_terms(df: DataFrame, stop_pattern: str | None, out: str = "terms",
     tmp = [f"__{out}_{k}" for k in ("c", "ps", "ws", "pst", "wst")]
     chunks, p_sorted, w_sorted, p_starts, w_starts = (F.col(c) for c in tmp)
     staged = (df.withColumn(tmp[0], PF.term_chunks(PF.ascii_lower(F.col(text_col)), stop_pattern))
-              .withColumn(tmp[1], F.array_sort(F.filter(chunks, lambda c: F.instr(c, " ") > 0)))
-              .withColumn(tmp[2], F.array_sort(F.flatten(F.transform(
+              .withColumn(tmp[1], F.sort_array(F.filter(chunks, lambda c: F.instr(c, " ") > 0)))
+              .withColumn(tmp[2], F.sort_array(F.flatten(F.transform(
                   chunks, lambda c: F.split(c, " ")))))
               .withColumn(tmp[3], PF.run_starts(p_sorted))
               .withColumn(tmp[4], PF.run_starts(w_sorted)))

@@ -74,3 +74,9 @@ def test_term_chain_is_built_once(spark, name):
     df = getattr(jobs, name)(spark, tables_dir("sf0.001"))
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     assert optimized.count("(?<![a-z0-9])") == 1
+
+
+@pytest.mark.parametrize("name", ["post_grades", "post_word_counts"])
+def test_counts_list_no_matches(spark, name):
+    # Listing every word, vowel run and sentence end of a post only to count them takes most of a load's time.
+    assert "regexp_extract_all" not in plan(getattr(jobs, name)(spark, tables_dir("sf0.001")))
