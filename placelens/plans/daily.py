upsert_place_tables_by_batch: read the day totals fewer times, compute stored groups once

Symptom: The daily load read its table of totals again and again. Finding the places without keywords or hashtags took an anti-join with all list entries, and storing the days computed all ranked entries twice, first only to sample ranges.
Evidence: On 103,200 posts the load read 3,836,842 rows and moved 49 MB into and 62 MB out of shuffles, with 17 exchanges and 2 sort-merge joins in the last plans.
Fix: Both lists come from one scan. An empty entry of every place is ranked with the lists and stays only if it comes first, so the anti-join is gone. Groups are stored by a rebalance, which adaptive execution splits by size; sampled ranges remain for sessions without it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2097 -> 1375 s, shuffle 3.56 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 2.30 GB, longest task 93 -> 60 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 8504 -> 7845 s, shuffle 18.57 -> 17.37 GB, spill 0.00 -> 0.00 GB, read 19.03 -> 12.80 GB, longest task 100 -> 130 s, peak JVM execution memory of a task 505 -> 503 MB; with hot keys, at 1 GB of input CPU 1859 -> 1774 s, shuffle 3.56 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 2.30 GB, longest task 76 -> 79 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -67,11 +67,14 @@ def day_tables(raw: DataFrame, stop_terms: DataFrame, suffix_lines: DataFrame) -
     hosts = totals.where(table == _HOSTS).select("day", "place", F.col("item").alias("host"), F.col("total").alias("n"))
     domains = (D.resolve_domains(hosts, D.suffix_rules(suffix_lines)).groupBy("day", "place", F.col("domain").alias("item"))
                .agg(F.sum("n").alias("freq")).withColumn("table_name", F.lit(DOMAINS)))
-    counts = totals.select(*keys, "item", F.col("total").alias("freq"))
-    lists = TX.remove_stop_terms(counts.where(table == KEYWORDS), stop_terms).union(counts.where(table == HASHTAGS))
-    places = totals.where(table == "avggradebycity").select("day", F.explode(F.array(F.lit(KEYWORDS), F.lit(HASHTAGS))).alias("table_name"), "place")
-    empty = places.join(lists, keys, "left_anti").withColumns({"item": F.lit(""), "freq": F.lit(0).cast("long")})
-    ranked = rank_frequencies(lists.unionByName(empty).unionByName(domains), keys=keys)
+    # Only keywords are held against the stop list; hashtags have no term there, so they all stay.
+    counts = totals.where(table.isin(KEYWORDS, HASHTAGS)).select(
+        *keys, F.when(table == KEYWORDS, F.col("item")).alias("item"), F.col("item").alias("entry"), F.col("total").alias("freq"))
+    lists = TX.remove_stop_terms(counts, stop_terms).select(*keys, F.col("entry").alias("item"), "freq")
+    # Every place gets an empty entry. With count 0 it is ranked last, so it is the first only of a list without items.
+    empty = totals.where(table == "avggradebycity").select(
+        "day", F.explode(F.array(F.lit(KEYWORDS), F.lit(HASHTAGS))).alias("table_name"), "place", F.lit("").alias("item"), F.lit(0).cast("long").alias("freq"))
+    ranked = rank_frequencies(lists.unionByName(empty).unionByName(domains), keys=keys).where("freq > 0 or rank = 1")
     return means.union(ranked.select(*keys, "rank", "item", F.col("freq").cast("double")))
 
 

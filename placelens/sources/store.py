@@ -135,7 +135,12 @@ class TableStore:
         existing = self.versions(table)
         number = (existing[-1].number + 1) if existing else 1
         path = f"{self.table_dir(table)}/v-{number:08d}" + (f"__{tag}" if tag else "")
-        (df.withColumn("group", F.col(group)).repartitionByRange(group, *sort_by).sortWithinPartitions(group, *sort_by)
+        df = df.withColumn("group", F.col(group))
+        # Ranges are found from a sample, for which all of df is computed once more.  Adaptive execution needs none:
+        # it shares a large group out over several tasks by size.
+        adaptive = df.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        spread = df.hint("rebalance", "group") if adaptive else df.repartitionByRange("group", *sort_by)
+        (spread.sortWithinPartitions("group", *sort_by)
          .write.mode("errorifexists").partitionBy("group").parquet(path))
         return Version(number, tag, path, True)
 

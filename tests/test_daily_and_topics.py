@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from placelens.operators import frequencies as FQ
 from placelens.operators import topics as TP
 from placelens.plans import batch as B
 from placelens.plans import daily as DL
@@ -80,6 +82,26 @@ def test_a_failed_load_changes_no_table(spark, lists):
     assert means(DL.load_days(frame(spark, [post(2, 3, "#c")]), *lists, out)) == {"Riverside, CA": (dt.date(2026, 3, 3), 2.0)}
 
 
+def test_lists_without_items_have_one_empty_entry(spark, lists, monkeypatch):
+    # Made-up posts: one without items, one whose only phrase is a stop term, one with a bare '#', one with both lists.
+    posts = [post(1, 2, "no"), post(2, 2, "red car #a", "Austin, TX"), post(3, 2, "#", "Waco, TX"), post(4, 2, "blue car #b", "Reno, NV"),
+             post(5, 3, "blue car", "Reno, NV"), post(6, 3, None, "Reno, NV")]
+    stop = spark.createDataFrame([("red car",), ("a",), (" The ",)], "term string")
+    ranked = []
+    monkeypatch.setattr(DL, "rank_frequencies", lambda freq, **more: ranked.append(freq) or FQ.rank_frequencies(freq, **more))
+    days = DL.day_tables(frame(spark, posts), stop, lists[1])
+    got = sorted((r["day"].day, r["place"], r["table_name"], r["rank"], r["item"], r["value"]) for r in days.where("rank > 0").collect())
+    assert got == [
+        (2, "Austin, TX", "hashtags", 1, "a", 1.0), (2, "Austin, TX", "keywords", 1, "", 0.0),
+        (2, "Reno, NV", "hashtags", 1, "b", 1.0), (2, "Reno, NV", "keywords", 1, "blue car", 1.0),
+        (2, "Riverside, CA", "hashtags", 1, "", 0.0), (2, "Riverside, CA", "keywords", 1, "", 0.0),
+        (2, "Waco, TX", "hashtags", 1, "", 1.0), (2, "Waco, TX", "keywords", 1, "", 0.0),
+        (3, "Reno, NV", "hashtags", 1, "", 0.0), (3, "Reno, NV", "keywords", 1, "blue car", 1.0)]
+    # Totals are read once for the hosts, once for both lists and once for the places.
+    plan = ranked[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Relation \[day", plan)) == 3
+
+
 def test_no_posts_give_no_days(spark, lists):
     out = tempfile.mkdtemp(prefix="daily-")
     assert DL.load_days(frame(spark, []), *lists, out).count() == 0

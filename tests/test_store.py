@@ -99,3 +99,18 @@ def test_json_posts_inferred_schema(spark):
     df = read_posts_json(spark, folder, infer=True)
     row = df.collect()[0]
     assert row["id"] == 1 and row["entities"]["urls"][0]["expanded_url"] == "http://a.com"
+
+
+def test_groups_are_computed_once_to_be_stored(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def row(i):
+        computed.add(1)
+        return (None if i % 10 == 9 else i % 3, i, f"item {i}")
+
+    df = spark.createDataFrame(spark.sparkContext.range(0, 1000, numSlices=4).map(row), "day int, id long, item string")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.replace_groups(df, "t", "day", ["id"])
+    assert computed.value == 1000
+    stored = {(r["day"], r["id"], r["item"]) for r in store.read_groups("t").collect()}
+    assert stored == {(None if i % 10 == 9 else i % 3, i, f"item {i}") for i in range(1000)}
