@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placelens.llm.graph import components
@@ -65,8 +65,9 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # By the size of the prefix, partners share over 5 % of the set within it.
             prefix = np.minimum(n, n - _least_overlap(n) + 1 + n // 20)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id")[first:first + len(n)], pa.array(n), pa.array(keys.view(np.int64)), _take(hashes, bounds, prefix)],
-                ["doc_id", "n_shingles", "set_key", "prefix"])
+                [batch.column("doc_id")[first:first + len(n)], batch.column("text_hash")[first:first + len(n)], pa.array(n),
+                 pa.array(keys.view(np.int64)), _take(hashes, bounds, prefix)],
+                ["doc_id", "text_hash", "n_shingles", "set_key", "prefix"])
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,6 +115,11 @@ class Index:
         return found[100 * shared >= MIN_PERCENT * union]
 
 
+def _parts(shingles: Column) -> Column:
+    """The number of parts for so many shingles."""
+    return F.ceil(shingles / PART_SHINGLES).cast("int")
+
+
 def _search_cell(rows: pa.Table) -> pa.Table:
     """Links between the queries and the indexed sets of one cell.
 
@@ -141,15 +147,13 @@ def _search(indexed: DataFrame, queries: DataFrame) -> DataFrame:
     """Near-duplicate links (``a`` a query, ``b`` indexed) between sets of the same cluster.
 
     Both sides are cut into parts of bounded size, and each pair of parts
-    within a cluster is one cell, however large the cluster is.
+    within a cluster is one cell, however large the cluster is.  Every set has
+    the numbers of parts of its cluster: ``rows`` of indexed sets, ``columns`` of queries.
     """
-    parts = lambda df, name: df.groupBy("cluster").agg(F.ceil(F.sum(F.size("shingles")) / PART_SHINGLES).cast("int").alias(name))
-    grid = parts(indexed, "rows").join(parts(queries, "columns"), "cluster")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    placed = lambda df: look_up(df.select("cluster", "set_key", "shingles"), grid, "cluster").where("rows is not null")
     own = lambda n: F.pmod(F.xxhash64("set_key"), F.col(n)).cast("int")
-    cells = (placed(indexed).withColumn("row", own("rows")).withColumn("column", every("columns")).withColumn("is_query", F.lit(False))
-             .unionByName(placed(queries).withColumn("column", own("columns")).withColumn("row", every("rows")).withColumn("is_query", F.lit(True))))
+    cells = (indexed.select("*", own("rows").alias("row"), F.lit(False).alias("is_query")).withColumn("column", every("columns"))
+             .unionByName(queries.select("*", own("columns").alias("column"), F.lit(True).alias("is_query")).withColumn("row", every("rows"))))
     return (cells.select("cluster", "row", "column", "set_key", "shingles", "is_query")
             .groupBy("cluster", "row", "column").applyInArrow(_search_cell, "a long, b long"))
 
@@ -171,8 +175,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    docs = docs.select("doc_id", "text")
-    signatures = stored(docs.mapInArrow(_signatures, "doc_id long, n_shingles long, set_key long, prefix array<long>"), "signatures")
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    signatures = stored(docs.mapInArrow(_signatures, "doc_id long, text_hash long, n_shingles long, set_key long, prefix array<long>"), "signatures")
     known = signatures.where("doc_id is not null and n_shingles > 0")
 
     # Sets with too few shingles in common with any others have no partner.  A shingle that only one set has names
@@ -180,12 +184,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     unshared = (known.select("set_key", F.explode("prefix").alias("shingle"))
                 .groupBy("shingle").agg(F.min("set_key").alias("set_key"), F.max("set_key").alias("last")).where("set_key = last")
                 .groupBy("set_key").agg(F.count("*").alias("unshared")))
-    suspects = (known.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first(F.size("prefix")).alias("first"))
-                .join(unshared, "set_key", "left").where("first - coalesce(unshared, 0) > floor(n / 25)").select("set_key", "doc_id"))
+    suspects = (known.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.min_by("text_hash", "doc_id").alias("text_hash"),
+                                               F.first("n_shingles").alias("n"), F.first(F.size("prefix")).alias("first"))
+                .join(unshared, "set_key", "left").where("first - coalesce(unshared, 0) > floor(n / 25)").select("doc_id", "text_hash"))
     suspects = stored(suspects, "suspects")
-    # The suspects grow with the documents, so the join is a shuffled one at every size.
-    sets = stored(docs.join(suspects.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi").mapInArrow(_full_sets, "set_key long, shingles array<long>")
-                  .join(suspects, "set_key", "left_semi").dropDuplicates(["set_key"]), "sets")
+    # The suspects grow with the documents, so the join is a shuffled one at every size.  Each names one text of its set,
+    # so once repeated rows are dropped, which that shuffle has brought together, no set comes twice.
+    text = ["doc_id", "text_hash"]
+    sets = stored(docs.join(suspects.hint("shuffle_hash"), text, "left_semi").dropDuplicates(text).select("text")
+                  .mapInArrow(_full_sets, "set_key long, shingles array<long>"), "sets")
     shingles = sets.select("set_key", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     # The counts are stored, so that adaptive execution sees a plain join and can split the tasks of common shingles.
     counts = stored(shingles.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1"), "counts")
@@ -196,21 +203,27 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     # In order of frequency, partners share one of the first shingles; those of no other set come before all others.
     spare = F.size("shared") - F.ceil(F.col("n") * MIN_PERCENT / 100).cast("int") + 1
-    rare = stored(shared.select("set_key", "commonness", F.slice("shared", F.lit(1), spare)["shingle"].alias("rare")), "rare")
+    rare = stored(shared.select("set_key", "n", "commonness", F.slice("shared", F.lit(1), spare)["shingle"].alias("rare")), "rare")
     lists = rare.select("set_key", F.explode("rare").alias("shingle"))
     heads = lists.groupBy("shingle").agg(F.min("set_key").alias("head"), F.count("*").alias("sets")).where("sets > 1")
     # Each set hangs on its least head, and so do its other heads, of which large clusters share most.
     stars = (look_up(lists, heads, "shingle").where("head is not null").select("set_key", "head").distinct()
              .withColumn("least", F.min("head").over(Window.partitionBy("set_key"))))
     clusters = components(stars.select(F.explode(F.array("set_key", "head")).alias("a"), F.col("least").alias("b")).distinct())
-    members = stored(sets.join(rare.select("set_key", "commonness"), "set_key")
-                     .join(clusters.select(F.col("node").alias("set_key"), F.col("component").alias("cluster")), "set_key"), "members")
+    clustered = rare.select("set_key", "n", "commonness").join(clusters.select(F.col("node").alias("set_key"), F.col("component").alias("cluster")), "set_key")
 
     # The set with the most common shingles is likely what the others are copies of; only those it misses are compared further.
-    centres = members.groupBy("cluster").agg(F.max_by("set_key", F.struct("commonness", "set_key")).alias("set_key"))
-    links = stored(_search(members, members.join(centres.select("set_key"), "set_key", "left_semi")), "centre-links")
+    # What the search must know of a cluster is joined to the keys, before the shingles are.
+    common = F.struct("commonness", "set_key")
+    about = clustered.groupBy("cluster").agg(F.max_by("set_key", common).alias("centre"), _parts(F.sum("n")).alias("rows"),
+                                             _parts(F.max_by("n", common)).alias("columns"))
+    placed = stored(look_up(clustered.select("set_key", "cluster"), about, "cluster"), "placed")
+    members = stored(sets.join(placed, "set_key"), "members")
+    links = stored(_search(members, members.where("set_key = centre")), "centre-links")
     missed = stored(members.join(links.select(F.col("b").alias("set_key")).distinct(), "set_key", "left_anti"), "missed")
-    links = stored(links.union(_search(members, missed)), "links")
+    columns = missed.groupBy("cluster").agg(_parts(F.sum(F.size("shingles"))).alias("columns"))
+    compared = lambda df: look_up(df.select("cluster", "set_key", "shingles", "rows"), columns, "cluster").where("columns is not null")
+    links = stored(links.union(_search(compared(members), compared(missed))), "links")
 
     # Only classes of several documents, or with linked classes, need to be looked up.
     merged = components(links).select(F.col("node").alias("set_key"), "component")

@@ -15,6 +15,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from placelens.llm.files import TASK_BYTES, spread
 from placelens.llm.jaccard import near_duplicates
@@ -58,6 +59,24 @@ def test_near_duplicates_match_brute_force(spark, docs):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_shuffle_texts_and_sets_once(spark, monkeypatch):
+    plans, write = {}, DataFrameWriter.parquet
+
+    def noted(self, path, *args, **more):
+        plans[os.path.basename(path)] = self._df._jdf.queryExecution().executedPlan().toString()
+        return write(self, path, *args, **more)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    # Made-up rows: one that comes three times, and the same id with other texts, one of them with an equal set.
+    more = [(1, TEXTS[1]), (1, TEXTS[1]), (1, TEXTS[1].title()), (1, TEXTS[4]), (None, TEXTS[1])]
+    rows = spark.createDataFrame([*TEXTS.items(), *more], "doc_id long, text string")
+    got = Counter((r.doc_id, r.n_shingles, r.component_id) for r in near_duplicates(rows).collect())
+    assert (got[1, 96, 1], got[2, 96, 1], got[4, 96, 1], got[None, 96, None]) == (5, 1, 1, 1)
+    # Texts meet the suspects in one shuffle, and the first search deals out the sets in one.
+    assert plans["sets"].count("Exchange hashpartitioning") == 2
+    assert plans["centre-links"].count("Exchange hashpartitioning") == 1
+
+
 def test_packing_keeps_every_token_once(spark, docs):
     from tokenizers import Tokenizer
 
