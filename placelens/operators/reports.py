stored_city_profiles: compute each place's newest means once per run

Symptom: City look-ups computed the newest means of every place twice, once for the profiles and once only for their date, and read all stored domains to show ten.
Evidence: Spark's event log over 103,200 posts shows 3,561,042 rows read and 48.2 MB written to shuffles, daily load included.
Fix: The profiles carry the date along, so the second pass and its join are gone. Domains are filtered by their stored rank when they are read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1509 -> 1680 s, shuffle 3.61 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 2.38 GB, longest task 70 -> 70 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7131 -> 6639 s, shuffle 18.75 -> 17.45 GB, spill 0.00 -> 0.00 GB, read 19.33 -> 13.09 GB, longest task 77 -> 93 s, peak JVM execution memory of a task 539 -> 503 MB; with hot keys, at 1 GB of input CPU 1675 -> 1486 s, shuffle 3.61 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 2.38 GB, longest task 60 -> 68 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -34,17 +34,17 @@ def lookup_place(requests: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def city_profiles(requests: DataFrame, metrics: DataFrame, census_city: DataFrame,
-                  top_labels: DataFrame) -> DataFrame:
+                  top_labels: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """One row per request with the place's metrics, census and top domains.
 
     Unknown places keep typed NULLs.  The three per-place tables are joined on
-    the exact key.
+    the exact key.  ``extra`` names more columns of ``metrics``, which follow the place.
     """
     keys = request_keys(requests)
     out = (keys.join(metrics, "place", "left")
            .join(census_city.select("place", "income", "pop"), "place", "left")
            .join(top_labels.select("place", F.col("labels").alias("top_domains")), "place", "left"))
-    return out.select("request_id", "place", "avg_grade", "income", "pop", "avg_followers",
+    return out.select("request_id", "place", *(extra or []), "avg_grade", "income", "pop", "avg_followers",
                       "avg_statuses", "avg_tweet_length", "top_domains")
 
 

@@ -525,12 +525,10 @@ def place_tables_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stored_city_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer every look-up from the stored tables of the daily load, with the day of its figures."""
     days = place_tables_by_day(spark, tables_dir)
-    metrics = DL.newest_metrics(days)
-    top = FQ.label_top_items(FQ.top_k_by_place(DL.newest_items(days, B.DOMAINS), 10))
-    profiles = R.city_profiles(T.read_table(spark, tables_dir, T.PROFILE_REQUESTS), metrics.drop("batch_date"),
-                               CE.census_by_city(_tracts(spark, tables_dir)), top)
-    return profiles.join(metrics.select("place", "batch_date"), "place", "left").select(
-        "request_id", "place", "batch_date", *profiles.columns[2:])
+    # The stored ranks say which rows can be among the first ten.
+    top = FQ.label_top_items(FQ.top_k_by_place(DL.newest_items(days.where("rank <= 10"), B.DOMAINS), 10))
+    return R.city_profiles(T.read_table(spark, tables_dir, T.PROFILE_REQUESTS), DL.newest_metrics(days),
+                           CE.census_by_city(_tracts(spark, tables_dir)), top, extra=["batch_date"])
 
 
 def read_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:

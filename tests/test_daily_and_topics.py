@@ -15,6 +15,7 @@ from placelens.operators import frequencies as FQ
 from placelens.operators import topics as TP
 from placelens.plans import batch as B
 from placelens.plans import daily as DL
+from placelens.plans import jobs
 from placelens.sources.store import TableStore
 from placelens.sources.tables import POST_SCHEMA
 
@@ -102,6 +103,25 @@ def test_lists_without_items_have_one_empty_entry(spark, lists, monkeypatch):
     assert len(re.findall(r"Relation \[day", plan)) == 3
 
 
+def test_look_ups_read_the_stored_days_once_per_table(spark, monkeypatch):
+    folder, date = tempfile.mkdtemp(prefix="look-ups-"), dt.date
+    # Made-up entries: Reno has no domains on its newest day; Waco has no grade and more domains than are shown.
+    entries = [(date(2026, 3, day), name, "Reno, NV", 0, None, float(day)) for day in (2, 3) for name in B.METRIC_TABLES]
+    entries += [(date(2026, 3, 2), B.DOMAINS, "Reno, NV", 1, "alpha", 4.0), (date(2026, 3, 2), "avggradebycity", "Waco, TX", 0, None, None)]
+    entries += [(date(2026, 3, 2), B.DOMAINS, "Waco, TX", i + 1, f"d{i:02d}", 1.0) for i in range(12)]
+    spark.createDataFrame(entries, DL.ENTRY).write.parquet(f"{folder}/days")
+    requests = [(1, "Reno", "NV"), (2, "Reno", "NV"), (3, "Waco", "TX"), (4, "Nowhere", "TX"), (5, None, "TX")]
+    spark.createDataFrame(requests, "request_id long, city string, state string").write.parquet(f"{folder}/profile_requests.parquet")
+    spark.createDataFrame([(1, "Reno, NV", 2, 50.0, 7)], "tract_id long, place string, households long, income double, pop long").write.parquet(f"{folder}/census_tracts.parquet")
+    monkeypatch.setattr(jobs, "place_tables_by_day", lambda *_: spark.read.parquet(f"{folder}/days"))
+    profiles = jobs.stored_city_profiles(spark, folder)
+    reno = ("Reno, NV", date(2026, 3, 3), 3.0, 50.0, 7, 3.0, 3.0, 3.0, ["alpha -- 4"])
+    waco = ("Waco, TX", date(2026, 3, 2), *[None] * 6, [f"d{i:02d} -- 1" for i in range(10)])
+    assert sorted(map(tuple, profiles.collect())) == [(1, *reno), (2, *reno), (3, *waco), (4, "Nowhere, TX", *[None] * 8), (5, *[None] * 9)]
+    # One scan for the means, and two for the domains: one finds the newest day.
+    assert len(re.findall(r"Relation \[day", profiles._jdf.queryExecution().optimizedPlan().toString())) == 3
+
+
 def test_no_posts_give_no_days(spark, lists):
     out = tempfile.mkdtemp(prefix="daily-")
     assert DL.load_days(frame(spark, []), *lists, out).count() == 0
